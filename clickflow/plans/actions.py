@@ -20,7 +20,8 @@ from clickflow.functions.columns import (
 from clickflow.functions.text import normalised_keyword
 from clickflow.operators.ranking import top_n
 from clickflow.operators.sequences import gap_sessions
-from clickflow.plans.clickstream import IS_CLICK, action_kind
+from clickflow.plans import reference_sql as _r
+from clickflow.plans.clickstream import action_kind, is_click
 from clickflow.session import scratch_dir
 from clickflow.sinks.files import write_table
 from clickflow.sources.tables import USER_VISIT_ACTION, read_table
@@ -172,7 +173,7 @@ def normalised_gender(c: str | Column = "gender") -> Column:
 
 def gender_category_clicks(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Category clicks per normalised gender of the clicking user (unknown users: 'unknown')."""
-    clicks = actions.where(IS_CLICK).select("user_id", F.col("click_category_id").cast("string").alias("category_id"))
+    clicks = actions.where(is_click()).select("user_id", F.col("click_category_id").cast("string").alias("category_id"))
     genders = users.select("user_id", "gender")
     joined = clicks.join(genders, "user_id", "left")
     return (joined.groupBy("category_id", normalised_gender().alias("gender"))
@@ -189,7 +190,7 @@ def product_channel(extend_info: str | Column = "extend_info") -> Column:
 
 def product_channel_clicks(actions: DataFrame, products: DataFrame) -> DataFrame:
     """Clicks per (day, product channel), products missing from the catalog as 'unknown'."""
-    clicks = (actions.where(IS_CLICK & is_strict_action_time("action_time"))
+    clicks = (actions.where(is_click() & is_strict_action_time("action_time"))
               .select(action_day("action_time").alias("day"), F.col("click_product_id").alias("product_id")))
     channels = products.select("product_id", product_channel().alias("channel"))
     joined = clicks.join(channels, "product_id", "left")
@@ -294,3 +295,85 @@ def gender_category_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_channel_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_channel_clicks(_actions(spark, data_dir), read_table(spark, data_dir, "product_info"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------------------------------------
+
+_STRICT = _r.strict_time("action_time")
+_TS = "strptime(action_time, '%Y-%m-%d %H:%M:%S')"
+
+INGEST_USER_VISIT_ACTION_SQL = f"""
+SELECT CAST(substr(action_time, 1, 10) AS DATE) AS action_day, date AS load_date, user_id, session_id, page_id,
+       {_TS} AS action_time, search_keyword, coalesce(click_category_id, -1) AS click_category_id,
+       click_product_id, {_r.java_split('order_category_ids')} AS order_category_ids,
+       {_r.java_split('order_product_ids')} AS order_product_ids,
+       {_r.java_split('pay_category_ids')} AS pay_category_ids,
+       {_r.java_split('pay_product_ids')} AS pay_product_ids, city_id
+FROM user_visit_action WHERE {_STRICT}"""
+
+ACTION_QUALITY_REPORT_SQL = f"""
+SELECT 'action_time_null' AS check_name, count(*) FILTER (WHERE action_time IS NULL OR action_time = '') AS bad_rows FROM user_visit_action
+UNION ALL SELECT 'action_time_format', count(*) FILTER (WHERE action_time <> '' AND NOT {_STRICT}) FROM user_visit_action
+UNION ALL SELECT 'date_mismatch', count(*) FILTER (WHERE {_STRICT} AND date <> substr(action_time, 1, 10)) FROM user_visit_action
+UNION ALL SELECT 'page_id_null', count(*) FILTER (WHERE page_id IS NULL) FROM user_visit_action
+UNION ALL SELECT 'city_id_null', count(*) FILTER (WHERE city_id IS NULL) FROM user_visit_action
+UNION ALL SELECT 'click_category_id_null', count(*) FILTER (WHERE click_category_id IS NULL) FROM user_visit_action
+UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
+          FROM (SELECT count(*) AS n FROM user_visit_action GROUP BY date, user_id, session_id, page_id, action_time, search_keyword, click_category_id, click_product_id, order_category_ids, order_product_ids, pay_category_ids, pay_product_ids, city_id)"""
+
+DEDUPE_ACTIONS_SQL = "SELECT DISTINCT * FROM user_visit_action"
+
+SESSION_SUMMARY_SQL = f"""
+SELECT session_id, min(user_id) AS user_id, min({_TS}) AS first_action, max({_TS}) AS last_action,
+       CAST(epoch(max({_TS})) - epoch(min({_TS})) AS BIGINT) AS duration_s, count(*) AS actions,
+       count(DISTINCT page_id) AS distinct_pages,
+       count(*) FILTER (WHERE {_r.KIND} = 'click') AS clicks,
+       count(*) FILTER (WHERE {_r.KIND} = 'order') AS orders,
+       count(*) FILTER (WHERE {_r.KIND} = 'pay') AS pays,
+       count(search_keyword) AS searches
+FROM user_visit_action WHERE {_STRICT} GROUP BY session_id"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+SELECT CAST(substr(action_time, 1, 10) AS DATE) AS day, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT session_id) AS sessions, count(*) AS actions
+FROM user_visit_action WHERE {_STRICT} GROUP BY 1"""
+
+SESSIONIZE_BY_GAP_SQL = f"""
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS actions
+FROM (SELECT user_id, ts, sum(new) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT user_id, ts,
+                   CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
+                          OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE
+                        THEN 1 ELSE 0 END AS new
+            FROM (SELECT user_id, {_TS} AS ts FROM user_visit_action WHERE {_STRICT})))
+GROUP BY user_id, sid"""
+
+GENDER_CATEGORY_CLICKS_SQL = f"""
+SELECT CAST(a.click_category_id AS VARCHAR) AS category_id,
+       CASE WHEN lower(trim(u.gender)) IN ('m', 'male') THEN 'male'
+            WHEN lower(trim(u.gender)) IN ('f', 'female') THEN 'female' ELSE 'unknown' END AS gender,
+       count(*) AS clicks
+FROM user_visit_action a LEFT JOIN user_info u ON a.user_id = u.user_id
+WHERE {_r.IS_CLICK.replace('click_category_id', 'a.click_category_id')} GROUP BY 1, 2"""
+
+PRODUCT_CHANNEL_CLICKS_SQL = f"""
+SELECT CAST(substr(a.action_time, 1, 10) AS DATE) AS day,
+       coalesce(CASE WHEN json_valid(p.extend_info) AND json_type(p.extend_info) = 'OBJECT'
+                      AND json_type(p.extend_info, '$.channel') = 'VARCHAR'
+                     THEN json_extract_string(p.extend_info, '$.channel') END, 'unknown') AS channel,
+       count(*) AS clicks
+FROM user_visit_action a LEFT JOIN product_info p ON a.click_product_id = p.product_id
+WHERE {_r.IS_CLICK.replace('click_category_id', 'a.click_category_id')} AND {_r.strict_time('a.action_time')}
+GROUP BY 1, 2"""
+
+LOAD_DIMENSION_TABLES_SQL = """
+SELECT 'user_info' AS table_name, count(*) FILTER (WHERE ok) AS rows_written, count(*) FILTER (WHERE NOT ok) AS rows_rejected
+FROM (SELECT user_id IS NOT NULL AND count(*) OVER (PARTITION BY user_id) = 1 AS ok FROM user_info)
+UNION ALL
+SELECT 'product_info', count(*) FILTER (WHERE ok), count(*) FILTER (WHERE NOT ok)
+FROM (SELECT product_id IS NOT NULL AND count(*) OVER (PARTITION BY product_id) = 1 AS ok FROM product_info)
+UNION ALL
+SELECT 'city_info', count(*) FILTER (WHERE ok), count(*) FILTER (WHERE NOT ok)
+FROM (SELECT city_id IS NOT NULL AND count(*) OVER (PARTITION BY city_id) = 1 AS ok FROM city_info)"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.columns import all_digits, epoch_millis_to_day, floor_timestamp
 from clickflow.operators.ranking import top_n_per_group
 from clickflow.operators.sequences import running_ordinal
+from clickflow.plans import reference_sql as _r
 from clickflow.sources.tables import read_table
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -244,3 +245,72 @@ def approx_daily_ad_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_ad_reach(valid_clicks(_feed(spark, data_dir)))
 
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs return with default parameters
+# ---------------------------------------------------------------------------------------------
+
+_V = _r.VALID_CLICKS
+
+PARSE_AD_CLICK_FEED_SQL = f"""
+SELECT kafka_partition, kafka_offset, arrival_ts, event_ts, day, area, city, user_id, ad_id FROM {_V}"""
+
+AD_CLICK_ORDINAL_SQL = f"""
+SELECT kafka_partition, kafka_offset, day, user_id, ad_id,
+       row_number() OVER (PARTITION BY day, user_id, ad_id ORDER BY event_ts, kafka_partition, kafka_offset) AS ordinal
+FROM {_V}"""
+
+PUBLISH_AD_CLICKS_SQL = f"""
+SELECT kafka_partition, kafka_offset, array_to_string(fields[1:5], ' ') AS value FROM {_V}"""
+
+AD_CLICK_TOTALS_SQL = f"""
+SELECT day, area, city, ad_id, count(*) AS clicks FROM {_V} GROUP BY 1, 2, 3, 4"""
+
+AD_STATE_KEY_EXPORT_SQL = f"""
+SELECT 'date:area:city:ads' AS store_key,
+       strftime(day, '%Y-%m-%d') || '_' || area || '_' || city || '_' || ad_id AS field,
+       CAST(count(*) AS VARCHAR) AS value
+FROM {_V} WHERE NOT contains(area, '_') AND NOT contains(city, '_') GROUP BY day, area, city, ad_id"""
+
+AD_OFFENDING_KEYS_SQL = f"""
+SELECT day, user_id, ad_id, count(*) AS clicks FROM {_V} GROUP BY 1, 2, 3 HAVING count(*) >= 100"""
+
+AREA_AD_TOTALS_SQL = f"""
+SELECT day, area, ad_id, count(*) AS clicks FROM {_V} GROUP BY 1, 2, 3"""
+
+AREA_ADS_TOP3_SQL = f"""
+SELECT day, area,
+       '{{' || string_agg('"' || ad_id || '":' || CAST(clicks AS VARCHAR), ',' ORDER BY rk) || '}}' AS top_ads_json
+FROM (SELECT day, area, ad_id, clicks,
+             row_number() OVER (PARTITION BY day, area ORDER BY clicks DESC, ad_id) AS rk
+      FROM (SELECT day, area, ad_id, count(*) AS clicks FROM {_V} GROUP BY 1, 2, 3)
+      QUALIFY rk <= 3)
+GROUP BY day, area"""
+
+AD_CLICK_TREND_SQL = f"""
+WITH b AS (SELECT make_timestamp((epoch_ms(event_ts) // 10000) * 10000 * 1000) AS bucket, count(*) AS clicks
+           FROM {_V} GROUP BY 1)
+SELECT b.bucket + INTERVAL (k * 10) SECOND AS window_end, b.bucket, b.clicks
+FROM b, range(1, 7) AS r(k)"""
+
+AD_BLACKLIST_STATEFUL_SQL = f"""
+SELECT DISTINCT user_id FROM (SELECT day, user_id, ad_id FROM {_V} GROUP BY 1, 2, 3 HAVING count(*) >= 51)"""
+
+AD_BLACKLIST_COUNTERS_SQL = f"""
+SELECT DISTINCT user_id FROM (SELECT day, user_id, ad_id FROM {_V} GROUP BY 1, 2, 3 HAVING count(*) >= 100)"""
+
+AD_LATE_CLICK_REPORT_SQL = f"""
+SELECT day, band, count(*) AS clicks, CAST(max(lateness_s) AS BIGINT) AS max_lateness_s
+FROM (SELECT day, epoch_us(arrival_ts) - epoch_us(event_ts) AS us,
+             CASE WHEN us < 60000000 THEN 'under_1m' WHEN us < 3600000000 THEN '1m_to_1h'
+                  WHEN us < 86400000000 THEN '1h_to_1d' ELSE 'over_1d' END AS band,
+             floor(us / 1000000) AS lateness_s
+      FROM {_V})
+GROUP BY 1, 2"""
+
+AD_CLICKS_HOURLY_ON_TIME_SQL = f"""
+SELECT date_trunc('hour', event_ts) AS hour, ad_id,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_ts) <= 3600000000) AS on_time_clicks,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_ts) > 3600000000) AS late_clicks
+FROM {_V} GROUP BY 1, 2"""

@@ -26,6 +26,7 @@ from clickflow.functions.columns import (
 from clickflow.operators.joins import join_bounded, semi_join_bounded
 from clickflow.operators.ranking import top_n, top_n_per_group
 from clickflow.operators.sequences import with_next
+from clickflow.plans import reference_sql as _r
 from clickflow.sources.tables import read_table
 
 #: Page flow used when none is given: pages 1 to 7 in order.
@@ -33,9 +34,11 @@ DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 #: Run id used by the ``*_job`` entry points when the caller passes none.
 DEFAULT_TASK_ID = "manual"
 
-IS_CLICK = F.col("click_category_id").isNotNull() & (F.col("click_category_id") != -1)
-IS_ORDER = ~IS_CLICK & F.col("order_category_ids").isNotNull()
-IS_PAY = ~IS_CLICK & F.col("order_category_ids").isNull() & F.col("pay_category_ids").isNotNull()
+
+
+def is_click() -> Column:
+    """A click: ``click_category_id`` neither null nor -1."""
+    return F.col("click_category_id").isNotNull() & (F.col("click_category_id") != -1)
 
 
 def _blank(v: str | None) -> bool:
@@ -58,13 +61,13 @@ def in_time_range(actions: DataFrame, start: str | None = None, end: str | None
 
 def action_kind() -> Column:
     """``'click'``, ``'order'``, ``'pay'`` or null under the one-kind-per-row rule."""
-    return (F.when(IS_CLICK, F.lit("click"))
+    return (F.when(is_click(), F.lit("click"))
             .when(F.col("order_category_ids").isNotNull(), F.lit("order"))
             .when(F.col("pay_category_ids").isNotNull(), F.lit("pay")))
 
 
 def _category_ids() -> Column:
-    return (F.when(IS_CLICK, F.array(F.col("click_category_id").cast("string")))
+    return (F.when(is_click(), F.array(F.col("click_category_id").cast("string")))
             .when(F.col("order_category_ids").isNotNull(),
                   split_dropping_trailing("order_category_ids", ","))
             .when(F.col("pay_category_ids").isNotNull(),
@@ -89,8 +92,10 @@ def _count_kinds(events: DataFrame, keys: Sequence[str]) -> DataFrame:
                  F.count_if(F.col("kind") == "pay").alias("pay_count")))
 
 
-RANK_ORDER = [F.col("click_count").desc(), F.col("order_count").desc(),
-              F.col("pay_count").desc(), F.col("category_id").asc()]
+def rank_order() -> list[Column]:
+    """Clicks, then orders, then payments descending; category id ascending as text."""
+    return [F.col("click_count").desc(), F.col("order_count").desc(),
+            F.col("pay_count").desc(), F.col("category_id").asc()]
 
 
 def category_counts(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -110,7 +115,7 @@ def category_top10(actions: DataFrame, start: str | None = None, end: str | None
     ``task_id`` stamps every row with one run id (a fresh UUID when not given).
     """
     run_id = task_id if task_id is not None else str(uuid.uuid4())
-    ranked = top_n(category_counts(actions, start, end), RANK_ORDER, n)
+    ranked = top_n(category_counts(actions, start, end), rank_order(), n)
     return ranked.select(F.lit(run_id).alias("task_id"), F.col("rank").cast("int"),
                          "category_id", "click_count", "order_count", "pay_count")
 
@@ -120,7 +125,7 @@ def _top_category_ids(actions: DataFrame, start: str | None, end: str | None, n:
 
 
 def _clicks(actions: DataFrame) -> DataFrame:
-    return actions.where(IS_CLICK).withColumn("category_id", F.col("click_category_id").cast("string"))
+    return actions.where(is_click()).withColumn("category_id", F.col("click_category_id").cast("string"))
 
 
 def category_session_top10(actions: DataFrame, start: str | None = None, end: str | None = None,
@@ -151,8 +156,8 @@ def click_filter_counts(actions: DataFrame, start: str | None = None, end: str |
     in_range = in_time_range(actions, start, end)
     top = _top_category_ids(actions, start, end, n).withColumn("_top", F.lit(True))
     tagged = join_bounded(
-        in_range.select(IS_CLICK.alias("_click"),
-                        F.when(IS_CLICK, F.col("click_category_id").cast("string")).alias("category_id")),
+        in_range.select(is_click().alias("_click"),
+                        F.when(is_click(), F.col("click_category_id").cast("string")).alias("category_id")),
         top, "category_id", "left", max_rows=n)
     return tagged.agg(F.count("*").alias("rows_in_range"),
                       F.count_if(F.col("_click")).alias("click_rows"),
@@ -185,7 +190,7 @@ def daily_category_top10(actions: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` categories of each day (day of a well-formed ``action_time``)."""
     timed = actions.where(is_strict_action_time("action_time")).withColumn("day", action_day("action_time"))
     counts = _count_kinds(category_events(timed, keep=("day",)), ["day"])
-    ranked = top_n_per_group(counts, ["day"], RANK_ORDER, n)
+    ranked = top_n_per_group(counts, ["day"], rank_order(), n)
     return ranked.select("day", F.col("rank").cast("int"), "category_id", "click_count", "order_count", "pay_count")
 
 
@@ -203,14 +208,14 @@ def area_category_top10(actions: DataFrame, cities: DataFrame, n: int = 10) -> D
     city_area = cities.select("city_id", normalised_area().alias("area"))
     located = actions.join(city_area, "city_id", "inner")
     counts = _count_kinds(category_events(located, keep=("area",)), ["area"])
-    ranked = top_n_per_group(counts, ["area"], RANK_ORDER, n)
+    ranked = top_n_per_group(counts, ["area"], rank_order(), n)
     return ranked.select("area", F.col("rank").cast("int"), "category_id", "click_count", "order_count", "pay_count")
 
 
 def area_products_top3(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most clicked products of each area, with their names."""
     city_area = cities.select("city_id", normalised_area().alias("area"))
-    clicks = (actions.where(IS_CLICK).select("city_id", F.col("click_product_id").alias("product_id"))
+    clicks = (actions.where(is_click()).select("city_id", F.col("click_product_id").alias("product_id"))
               .join(city_area, "city_id", "inner"))
     counts = clicks.groupBy("area", "product_id").agg(F.count("*").alias("clicks"))
     ranked = top_n_per_group(counts, ["area"], [F.col("clicks").desc(), F.col("product_id").asc_nulls_last()], n)
@@ -396,3 +401,113 @@ def page_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def actions_in_range_job(spark: SparkSession, data_dir: str, start: str | None = None,
                          end: str | None = None) -> DataFrame:
     return in_time_range(_actions(spark, data_dir), start, end)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return with default parameters
+# ---------------------------------------------------------------------------------------------
+
+
+_EVENTS = _r.category_events_from("user_visit_action", "session_id, user_id, action_time")
+_COUNTS = f"(SELECT {_r.kind_counts('category_id')} FROM {_r.category_events_from('user_visit_action', '')} GROUP BY category_id)"
+_TOP = f"(SELECT * FROM {_COUNTS} QUALIFY row_number() OVER (ORDER BY {_r.RANK_ORDER}) <= 10)"
+
+CATEGORY_EVENTS_SQL = f"SELECT session_id, user_id, action_time, kind, category_id FROM {_EVENTS}"
+
+CATEGORY_COUNTS_SQL = f"SELECT * FROM {_COUNTS}"
+
+CATEGORY_TOP10_SQL = f"""
+SELECT 'manual' AS task_id, CAST(row_number() OVER (ORDER BY {_r.RANK_ORDER}) AS INTEGER) AS rank,
+       category_id, click_count, order_count, pay_count
+FROM {_COUNTS} QUALIFY rank <= 10"""
+
+CATEGORY_SESSION_TOP10_SQL = f"""
+SELECT 'manual' AS task_id, category_id,
+       CAST(row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS INTEGER) AS rank,
+       session_id, click_count
+FROM (SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, count(*) AS click_count
+      FROM user_visit_action WHERE {_r.IS_CLICK}
+        AND CAST(click_category_id AS VARCHAR) IN (SELECT category_id FROM {_TOP})
+      GROUP BY 1, 2)
+QUALIFY rank <= 10"""
+
+CLICK_FILTER_COUNTS_SQL = f"""
+SELECT count(*) AS rows_in_range, count(*) FILTER (WHERE {_r.IS_CLICK}) AS click_rows,
+       count(*) FILTER (WHERE {_r.IS_CLICK} AND CAST(click_category_id AS VARCHAR) IN (SELECT category_id FROM {_TOP}))
+         AS top_category_click_rows
+FROM user_visit_action"""
+
+CATEGORY_PRODUCTS_TOP10_SQL = f"""
+SELECT category_id,
+       CAST(row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, product_id) AS INTEGER) AS rank,
+       product_id, clicks
+FROM (SELECT CAST(click_category_id AS VARCHAR) AS category_id, click_product_id AS product_id, count(*) AS clicks
+      FROM user_visit_action WHERE {_r.IS_CLICK}
+        AND CAST(click_category_id AS VARCHAR) IN (SELECT category_id FROM {_TOP})
+      GROUP BY 1, 2)
+QUALIFY rank <= 10"""
+
+CATEGORY_CONVERSION_RATES_SQL = f"""
+SELECT category_id, click_count, order_count, pay_count,
+       CASE WHEN click_count = 0 THEN NULL ELSE order_count / click_count END AS order_rate,
+       CASE WHEN order_count = 0 THEN NULL ELSE pay_count / order_count END AS pay_rate
+FROM {_COUNTS}"""
+
+DAILY_CATEGORY_TOP10_SQL = f"""
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY {_r.RANK_ORDER}) AS INTEGER) AS rank,
+       category_id, click_count, order_count, pay_count
+FROM (SELECT {_r.kind_counts('day, category_id')}
+      FROM {_r.category_events_from(
+          f"(SELECT *, CAST(substr(action_time, 1, 10) AS DATE) AS day FROM user_visit_action WHERE {_r.strict_time('action_time')})",
+          'day')}
+      GROUP BY day, category_id)
+QUALIFY rank <= 10"""
+
+AREA_CATEGORY_TOP10_SQL = f"""
+SELECT area, CAST(row_number() OVER (PARTITION BY area ORDER BY {_r.RANK_ORDER}) AS INTEGER) AS rank,
+       category_id, click_count, order_count, pay_count
+FROM (SELECT {_r.kind_counts('area, category_id')}
+      FROM {_r.category_events_from(
+          "(SELECT a.*, lower(trim(c.area)) AS area FROM user_visit_action a JOIN city_info c ON a.city_id = c.city_id)",
+          'area')}
+      GROUP BY area, category_id)
+QUALIFY rank <= 10"""
+
+AREA_PRODUCTS_TOP3_SQL = f"""
+SELECT t.area, CAST(t.rank AS INTEGER) AS rank, t.product_id, p.product_name, t.clicks
+FROM (SELECT area, product_id, clicks,
+             row_number() OVER (PARTITION BY area ORDER BY clicks DESC, product_id) AS rank
+      FROM (SELECT lower(trim(c.area)) AS area, a.click_product_id AS product_id, count(*) AS clicks
+            FROM user_visit_action a JOIN city_info c ON a.city_id = c.city_id
+            WHERE {_r.IS_CLICK} GROUP BY 1, 2)
+      QUALIFY rank <= 3) t
+LEFT JOIN product_info p ON t.product_id = p.product_id"""
+
+ACTIONS_IN_RANGE_SQL = "SELECT * FROM user_visit_action"
+
+SESSION_HOPS_SQL = f"""
+SELECT session_id, action_time, page_id AS from_page, next_page_id AS to_page
+FROM {_r.SESSION_STEPS} WHERE next_page_id IS NOT NULL"""
+
+ACTION_DWELL_SQL = f"SELECT * FROM {_r.DWELL}"
+
+PAGE_AVG_DWELL_SQL = f"""
+SELECT page_id, CAST(sum(dwell_ms) // count(*) AS BIGINT) AS avg_dwell_ms FROM {_r.DWELL} GROUP BY page_id"""
+
+PAGE_AVG_DWELL_DAILY_SQL = f"""
+SELECT CAST(substr(action_time, 1, 10) AS DATE) AS day, page_id, count(*) AS dwell_count,
+       CAST(sum(dwell_ms) // count(*) AS BIGINT) AS avg_dwell_ms
+FROM {_r.DWELL} GROUP BY 1, 2"""
+
+_HOP_COUNTS = (f"(SELECT page_id AS from_page, next_page_id AS to_page, count(*) AS hops "
+               f"FROM {_r.SESSION_STEPS} WHERE next_page_id IS NOT NULL GROUP BY 1, 2)")
+_VISITS = f"(SELECT page_id AS from_page, count(*) AS visits FROM {_r.SEQUENCED} GROUP BY 1)"
+
+PAGE_CONVERSION_SQL = f"""
+SELECT h.from_page, h.to_page, h.hops, v.visits, h.hops / v.visits AS conversion_rate
+FROM {_HOP_COUNTS} h JOIN {_VISITS} v ON h.from_page = v.from_page
+WHERE h.from_page BETWEEN 1 AND 6 AND h.to_page = h.from_page + 1"""
+
+PAGE_TRANSITION_MATRIX_SQL = f"""
+SELECT h.from_page, h.to_page, h.hops, v.visits, h.hops / v.visits AS conversion_rate
+FROM {_HOP_COUNTS} h JOIN {_VISITS} v ON h.from_page = v.from_page"""

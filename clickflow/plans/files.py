@@ -68,3 +68,21 @@ def unpack_packed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_small_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_files(_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------------------------------------
+
+_PACKABLE = ("(SELECT path, content FROM small_files "
+             "WHERE NOT starts_with(regexp_extract(path, '[^/]*$'), '.') "
+             "AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_'))")
+
+PACK_SMALL_FILES_SQL = f"SELECT path, content FROM {_PACKABLE} ORDER BY path"
+
+UNPACK_PACKED_FILES_SQL = f"SELECT path, CAST(octet_length(content) AS BIGINT) AS length, md5(content) AS content_md5 FROM {_PACKABLE}"
+
+DUPLICATE_SMALL_FILES_SQL = """
+SELECT md5(content) AS content_md5, CAST(octet_length(content) AS BIGINT) AS length, count(*) AS file_count,
+       min(path) AS first_path
+FROM small_files GROUP BY content HAVING count(*) >= 2"""

@@ -14,6 +14,7 @@ from clickflow.functions.columns import split_dropping_trailing
 from clickflow.functions.text import casefolded_words
 from clickflow.operators.ranking import top_n
 from clickflow.operators.sketches import heavy_hitters
+from clickflow.plans import reference_sql as _r
 from clickflow.sources.tables import read_table
 
 
@@ -66,3 +67,16 @@ def word_count_casefold_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------------------------------------
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_r.java_split('line', "' '")}) AS word FROM word_lines)
+GROUP BY word"""
+
+LINE_TOKENS_SQL = f"""
+SELECT path, line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS token
+FROM (SELECT path, line_no, {_r.java_split('line', "' '")} AS t FROM word_lines)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import split_dropping_trailing
 from clickflow.operators.ranking import top_n
+from clickflow.plans import reference_sql as _r
 from clickflow.sources.tables import read_table
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -73,3 +74,25 @@ def parse_flow_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_flow_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return phone_flow_top10(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------------------------------------
+
+_PARSED = f"""(
+SELECT source_file, f[2] AS phone, CAST(f[len(f) - 2] AS BIGINT) AS up_bytes, CAST(f[len(f) - 1] AS BIGINT) AS down_bytes
+FROM (SELECT source_file, {_r.java_split('line', 'chr(9)')} AS f FROM flow_log_lines)
+WHERE len(f) >= 6 AND regexp_full_match(f[len(f) - 2], '[+-]?[0-9]+') AND regexp_full_match(f[len(f) - 1], '[+-]?[0-9]+')
+  AND TRY_CAST(f[len(f) - 2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[len(f) - 1] AS BIGINT) IS NOT NULL)"""
+
+PARSE_FLOW_LINES_SQL = f"SELECT * FROM {_PARSED}"
+
+PHONE_FLOW_SQL = f"""
+SELECT phone, CAST(sum(up_bytes) AS BIGINT) AS up_flow, CAST(sum(down_bytes) AS BIGINT) AS down_flow,
+       CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS sum_flow
+FROM {_PARSED} GROUP BY phone"""
+
+PHONE_FLOW_TOP10_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sum_flow DESC, phone) AS INTEGER) AS rank, phone, up_flow, down_flow, sum_flow
+FROM ({PHONE_FLOW_SQL}) QUALIFY rank <= 10"""
