@@ -51,9 +51,10 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_fields", fields).withColumn("_valid", F.coalesce(_validity(F.col("_fields")), F.lit(False)))
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
+def _typed(parsed: DataFrame, keep_value: bool = False) -> DataFrame:
     ms = F.get(F.col("_fields"), 0).cast("bigint")
     return parsed.select(
+        *(["value"] if keep_value else []),
         "kafka_partition", "kafka_offset", "arrival_ts",
         F.timestamp_millis(ms).alias("event_ts"),
         epoch_millis_to_day(ms).alias("day"),
@@ -68,11 +69,11 @@ def unique_positions(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(POSITION)
 
 
-def valid_clicks(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def valid_clicks(feed: DataFrame, dedupe: bool = True, keep_value: bool = False) -> DataFrame:
     """Typed rows of the valid messages, each position once when ``dedupe`` is set."""
     source = unique_positions(feed) if dedupe else feed
     parsed = parse_messages(source)
-    return _typed(parsed.where("_valid"))
+    return _typed(parsed.where("_valid"), keep_value)
 
 
 def quarantined_messages(feed: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -314,3 +315,18 @@ SELECT date_trunc('hour', event_ts) AS hour, ad_id,
        count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_ts) <= 3600000000) AS on_time_clicks,
        count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_ts) > 3600000000) AS late_clicks
 FROM {_V} GROUP BY 1, 2"""
+
+AD_CLICK_INCREMENTS_SQL = AD_CLICK_TOTALS_SQL
+
+AD_FEED_DEDUPE_STREAM_SQL = f"""
+SELECT kafka_partition, kafka_offset, arrival_ts, event_ts, day, area, city, user_id, ad_id FROM {_V}
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY arrival_ts, kafka_partition, kafka_offset) = 1"""
+
+AD_CLICK_USER_SESSIONS_SQL = f"""
+SELECT user_id, min(event_ts) AS first_click, max(event_ts) AS last_click, count(*) AS clicks,
+       count(DISTINCT ad_id) AS distinct_ads
+FROM (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 300 SECOND
+                           THEN 1 ELSE 0 END AS new
+            FROM {_V} WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)))
+GROUP BY user_id, sid"""

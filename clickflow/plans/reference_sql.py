@@ -61,7 +61,7 @@ DWELL = ("(SELECT session_id, page_id, action_time, "
          f"FROM {SESSION_STEPS} WHERE next_page_id IS NOT NULL)")
 
 VALID_CLICKS = """(
-SELECT kafka_partition, kafka_offset, timezone('UTC', arrival_ts) AS arrival_ts,
+SELECT value, kafka_partition, kafka_offset, timezone('UTC', arrival_ts) AS arrival_ts,
        epoch_ms(CAST(f[1] AS BIGINT)) AS event_ts, CAST(epoch_ms(CAST(f[1] AS BIGINT)) AS DATE) AS day,
        f[2] AS area, f[3] AS city, f[4] AS user_id, f[5] AS ad_id, f AS fields
 FROM (SELECT *, string_split(value, ' ') AS f
