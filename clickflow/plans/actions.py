@@ -377,3 +377,5 @@ FROM (SELECT product_id IS NOT NULL AND count(*) OVER (PARTITION BY product_id)
 UNION ALL
 SELECT 'city_info', count(*) FILTER (WHERE ok), count(*) FILTER (WHERE NOT ok)
 FROM (SELECT city_id IS NOT NULL AND count(*) OVER (PARTITION BY city_id) = 1 AS ok FROM city_info)"""
+
+STREAM_INGEST_ACTIONS_SQL = INGEST_USER_VISIT_ACTION_SQL

@@ -511,3 +511,5 @@ WHERE h.from_page BETWEEN 1 AND 6 AND h.to_page = h.from_page + 1"""
 PAGE_TRANSITION_MATRIX_SQL = f"""
 SELECT h.from_page, h.to_page, h.hops, v.visits, h.hops / v.visits AS conversion_rate
 FROM {_HOP_COUNTS} h JOIN {_VISITS} v ON h.from_page = v.from_page"""
+
+CATEGORY_COUNTS_STREAMING_SQL = CATEGORY_COUNTS_SQL
