@@ -322,6 +322,50 @@ def page_transition_matrix(actions: DataFrame) -> DataFrame:
                          (F.col("hops") / F.col("visits")).alias("conversion_rate"))
 
 
+# ---------------------------------------------------------------------------------------------
+# Approximate reports: bounded memory per task, mergeable partial results
+# ---------------------------------------------------------------------------------------------
+
+def approx_distinct_users_per_category(actions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketched distinct clicking users per category (HLL, about 0.8% standard error).
+
+    The sketch starts as an exact list of hashed users, so small counts come out exact.
+    """
+    clicks = _clicks(actions)
+    return clicks.groupBy("category_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("approx_users"))
+
+
+def approx_dwell_quantiles(actions: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Exact dwell count and approximate 50th, 90th and 99th percentile dwell per page.
+
+    Each percentile is an observed dwell whose rank is within ``1 / accuracy`` of the
+    requested rank (Greenwald-Khanna summaries merged across tasks).
+    """
+    dwell = action_dwell(actions)
+    q = F.percentile_approx("dwell_ms", [0.5, 0.9, 0.99], accuracy)
+    return (dwell.groupBy("page_id").agg(F.count("*").alias("dwell_count"), q.alias("_q"))
+            .select("page_id", "dwell_count", F.col("_q")[0].alias("p50_ms"),
+                    F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms")))
+
+
+def approx_category_session_top10(actions: DataFrame, n: int = 10, capacity: int = 1000) -> DataFrame:
+    """Top sessions of each top category from a one-pass Misra-Gries summary.
+
+    Each task keeps at most ``capacity`` session counters per category, so each estimate is
+    at most ``clicks of the category / (capacity + 1)`` below the exact count and every
+    session clearly above the tenth is kept. The top categories themselves are exact.
+    """
+    from clickflow.operators.sketches import heavy_hitters
+
+    top = _top_category_ids(actions, None, None, n)
+    clicks = semi_join_bounded(_clicks(actions).select("category_id", "session_id"), top, "category_id", max_rows=n)
+    counts = heavy_hitters(clicks, "session_id", ["category_id"], capacity=capacity)
+    ranked = top_n_per_group(counts, ["category_id"],
+                             [F.col("approx_count").desc(), F.col("session_id").asc()], n)
+    return ranked.select("category_id", "session_id", F.col("approx_count").alias("approx_clicks"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points reading the tables from a folder
 # ---------------------------------------------------------------------------------------------
@@ -398,6 +442,18 @@ def page_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_transition_matrix(_actions(spark, data_dir))
 
 
+def approx_distinct_users_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_distinct_users_per_category(_actions(spark, data_dir))
+
+
+def approx_dwell_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_dwell_quantiles(_actions(spark, data_dir))
+
+
+def approx_category_session_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_category_session_top10(_actions(spark, data_dir))
+
+
 def actions_in_range_job(spark: SparkSession, data_dir: str, start: str | None = None,
                          end: str | None = None) -> DataFrame:
     return in_time_range(_actions(spark, data_dir), start, end)
