@@ -100,9 +100,10 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, split: Colu
     starts = with_prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
 
-    # Latest session start at or before each row: inside the piece, else carried from earlier pieces.
+    # Latest session start at or before each row: inside the piece, else carried from earlier
+    # pieces. A range frame gives rows with equal times the same value whatever their order.
     running = starts.withColumn("_run", F.max("_start").over(
-        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     piece_starts = starts.groupBy(key, piece).agg(F.max("_start").alias("_piece_start"))
     carried = piece_starts.withColumn("_carry", F.max("_piece_start").over(
         w_pieces.rowsBetween(Window.unboundedPreceding, -1)))

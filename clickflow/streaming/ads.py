@@ -190,11 +190,11 @@ def _ban_counter(min_clicks: int):
             for _ in batches:
                 pass
             return
-        totals = pd.Series(list(counts), index=pd.MultiIndex.from_arrays([list(days), list(ads)]),
-                           dtype="int64") if len(days) else pd.Series(dtype="int64")
+        index = pd.MultiIndex.from_arrays([list(days), list(ads)], names=["day_num", "ad_id"])
+        totals = pd.Series(list(counts), index=index, dtype="int64")
         for chunk in batches:
             per_key = chunk.groupby(["day_num", "ad_id"]).size()
-            totals = per_key if totals.empty else totals.add(per_key, fill_value=0)
+            totals = totals.add(per_key, fill_value=0)
         if len(totals) and int(totals.max()) >= min_clicks:
             state.update(([], [], [], True))
             yield pd.DataFrame({"user_id": [key[0]]})
