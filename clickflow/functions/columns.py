@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The only accepted shape of an action time: ``yyyy-MM-dd HH:mm:ss`` with ASCII digits.
-ACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ACTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 MILLIS_PER_DAY = 86_400_000
@@ -27,14 +27,16 @@ def split_dropping_trailing(c: str | Column, sep: str) -> Column:
 
     Leading and inner empty pieces are kept and trailing empty pieces dropped; an empty string
     gives one empty piece and a string of only separators gives none. Null stays null.
+    Callers that use the pieces several times should project the array once and refer to
+    it, so the split runs once per row.
     """
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     c = _col(c)
-    pattern = re.escape(sep)
-    trimmed = F.regexp_replace(c, f"(?:{pattern})+$", "")
-    return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
-            .when(c == "", F.array(F.lit("")))
+    trimmed = F.rtrim(c, F.lit(sep))
+    return (F.when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, pattern, -1)))
+            .otherwise(F.split(trimmed, re.escape(sep), -1)))
 
 
 def is_strict_action_time(c: str | Column) -> Column:
@@ -77,7 +79,7 @@ def epoch_day(ts: str | Column) -> Column:
 
 def all_digits(c: str | Column) -> Column:
     """True when ``c`` is one or more ASCII digits."""
-    return F.coalesce(_col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def md5_hex(c: str | Column) -> Column:

@@ -26,29 +26,27 @@ STATEFUL_MIN_CLICKS = 51
 COUNTER_MIN_CLICKS = 100
 
 
-def _fields(value: Column) -> Column:
-    return F.split(value, " ", -1)
+#: A valid message: digits, two non-empty fields, digits, digits, single spaces between them,
+#: and optionally more fields after a space. ``(?s)`` and ``\z`` make it exact to the end.
+VALID_MESSAGE = r"(?s)^[0-9]+ [^ ]+ [^ ]+ [0-9]+ [0-9]+(?: .*)?\z"
 
 
-def _validity(fields: Column) -> Column:
-    n = F.size(fields)
-    field = [F.get(fields, i) for i in range(5)]
-    first_five = F.lit(True)
-    for f in field:
-        first_five = first_five & (F.coalesce(f, F.lit("")) != "")
-    return (F.coalesce(n >= 5, F.lit(False)) & first_five & all_digits(field[0])
-            & all_digits(field[3]) & all_digits(field[4])
-            & field[0].try_cast("bigint").isNotNull())
+def _validity(value: Column) -> Column:
+    first = F.substring_index(value, " ", 1)
+    fits = (F.length(first) <= 18) | first.try_cast("bigint").isNotNull()
+    return F.coalesce(value.rlike(VALID_MESSAGE) & fits, F.lit(False))
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    """Split each message and mark it valid or not; adds ``_valid`` and ``_fields``.
+    """Mark each message valid or not (``_valid``) and split it once (``_fields``).
 
-    Valid: at least five fields, none of the first five empty, the first (epoch ms), fourth
-    (user) and fifth (ad) all ASCII digits. Fields after the fifth are ignored.
+    Valid: at least five fields on single spaces, none of the first five empty, the first
+    (epoch ms), fourth (user) and fifth (ad) all ASCII digits; later fields are ignored.
+    Validity is one anchored regular expression over the text, so filtering on it never
+    re-runs the split.
     """
-    fields = _fields(F.col("value"))
-    return feed.withColumn("_fields", fields).withColumn("_valid", F.coalesce(_validity(F.col("_fields")), F.lit(False)))
+    return (feed.withColumn("_valid", _validity(F.col("value")))
+            .withColumn("_fields", F.split(F.col("value"), " ", 6)))
 
 
 def _typed(parsed: DataFrame, keep_value: bool = False) -> DataFrame:
@@ -154,7 +152,8 @@ def click_ordinals(clicks: DataFrame) -> DataFrame:
 def canonical_lines(feed: DataFrame) -> DataFrame:
     """Valid messages re-written as their first five fields joined by single spaces."""
     parsed = parse_messages(unique_positions(feed)).where("_valid")
-    return parsed.select(*POSITION, F.array_join(F.slice("_fields", 1, 5), " ").alias("value"))
+    head = F.substring_index(F.col("value"), " ", 5)
+    return parsed.select(*POSITION, head.alias("value"))
 
 
 def state_key_export(totals: DataFrame) -> DataFrame:

@@ -16,35 +16,43 @@ from clickflow.operators.ranking import top_n
 from clickflow.plans import reference_sql as _r
 from clickflow.sources.tables import read_table
 
-_INTEGER = r"^[+-]?[0-9]+$"
+#: A used line once trailing tabs are dropped: three or more fields, two integers, and a last
+#: non-empty field. Up to 18 digits always fits a bigint; longer numbers are checked by a cast.
+_USED_SHORT = r"(?s)^(?:[^\t]*\t){3,}[+-]?[0-9]{1,18}\t[+-]?[0-9]{1,18}\t[^\t]+\z"
+_USED_ANY = r"(?s)^(?:[^\t]*\t){3,}([+-]?[0-9]+)\t([+-]?[0-9]+)\t[^\t]+\z"
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    fields = split_dropping_trailing("line", "\t")
-    n = F.size(fields)
-    up_text = F.try_element_at(fields, n - 2)
-    down_text = F.try_element_at(fields, n - 1)
-    up = F.when(up_text.rlike(_INTEGER), up_text.try_cast("bigint"))
-    down = F.when(down_text.rlike(_INTEGER), down_text.try_cast("bigint"))
-    return lines.select("*", F.get(fields, 1).alias("phone"), up.alias("up_bytes"),
-                        down.alias("down_bytes"), (n >= 6).alias("_wide"))
+def _trimmed() -> F.Column:
+    return F.rtrim(F.col("line"), F.lit("\t"))
 
 
 def _used() -> F.Column:
-    return (F.coalesce(F.col("_wide"), F.lit(False)) & F.col("up_bytes").isNotNull()
-            & F.col("down_bytes").isNotNull())
+    t = _trimmed()
+    long_numbers = (t.rlike(_USED_ANY)
+                    & F.regexp_extract(t, _USED_ANY, 1).try_cast("bigint").isNotNull()
+                    & F.regexp_extract(t, _USED_ANY, 2).try_cast("bigint").isNotNull())
+    return F.coalesce(t.rlike(_USED_SHORT) | long_numbers, F.lit(False))
+
+
+def _typed(used_lines: DataFrame) -> DataFrame:
+    # The field array is projected once; the typed columns are read from it.
+    fields = used_lines.select("*", split_dropping_trailing("line", "\t").alias("_f"))
+    n = F.size("_f")
+    return fields.select("*", F.get("_f", 1).alias("phone"),
+                         F.element_at("_f", n - 2).cast("bigint").alias("up_bytes"),
+                         F.element_at("_f", n - 1).cast("bigint").alias("down_bytes")).drop("_f")
 
 
 def parse_flow_lines(lines: DataFrame) -> DataFrame:
     """Typed rows (source_file, phone, up_bytes, down_bytes) of the used lines."""
-    return _split(lines).where(_used()).select("source_file", "phone", "up_bytes", "down_bytes")
+    return _typed(lines.where(_used())).select("source_file", "phone", "up_bytes", "down_bytes")
 
 
 def rejected_flow_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be used, with their source file and a reason."""
-    split = _split(lines).where(~_used())
-    reason = F.when(~F.coalesce(F.col("_wide"), F.lit(False)), "too_few_fields").otherwise("bad_byte_count")
-    return split.select("source_file", "line", reason.alias("reason"))
+    fields = F.size(split_dropping_trailing("line", "\t"))
+    reason = F.when(F.coalesce(fields, F.lit(0)) < 6, "too_few_fields").otherwise("bad_byte_count")
+    return lines.where(~_used()).select("source_file", "line", reason.alias("reason"))
 
 
 def phone_flow(lines: DataFrame) -> DataFrame:
