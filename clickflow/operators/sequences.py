@@ -4,7 +4,8 @@ A plain ``lead`` over ``Window.partitionBy(session)`` sends a whole session to o
 crawler session can hold a large share of all rows, so here the session is cut into pieces by
 a split column that never decreases along the sort order (for action times, the minute). The
 lead is taken inside each piece, and only the last row of a piece looks up the first row of
-the next non-empty piece, found from a per-piece aggregate that is tiny next to the data.
+the next non-empty piece; those first rows are marked in the same window pass and form a
+per-piece table that is tiny next to the data.
 """
 
 from __future__ import annotations
@@ -40,15 +41,15 @@ def with_next(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str
     inner = pieced
     for c in carry:
         inner = inner.withColumn(prefix + c, F.lead(c).over(w))
-    inner = inner.withColumn("_inner_next", F.lead(F.lit(True)).over(w).isNotNull())
+    inner = (inner.withColumn("_inner_next", F.lead(F.lit(True)).over(w).isNotNull())
+             .withColumn("_is_first", F.lag(F.lit(True)).over(w).isNull()))
 
-    # First row of every piece, then the first row of the following piece of the same partition.
-    first = (pieced.groupBy(*parts, piece)
-             .agg(F.min(F.struct(*[F.col(c) for c in order_by],
-                                 *[F.col(c).alias("_v_" + c) for c in carry])).alias("_first")))
+    # First row of every piece (marked in the same window pass, so the shuffle is shared),
+    # then the first row of the following piece of the same partition.
+    first = inner.where("_is_first").select(*parts, piece, *[F.col(c).alias("_v_" + c) for c in carry])
     w_piece = Window.partitionBy(*parts).orderBy(piece)
-    following = (first.withColumn("_following", F.lead("_first").over(w_piece))
-                 .select(*parts, piece, "_following"))
+    following = first.select(*parts, piece, F.lead(F.struct(*[F.col("_v_" + c) for c in carry]))
+                             .over(w_piece).alias("_following"))
 
     joined = inner.join(following, [*parts, piece], "left")
     out = joined
@@ -56,7 +57,7 @@ def with_next(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str
         out = out.withColumn(prefix + c, F.when(F.col("_inner_next"), F.col(prefix + c))
                              .otherwise(F.col("_following")["_v_" + c]))
     out = out.withColumn("has_next", F.col("_inner_next") | F.col("_following").isNotNull())
-    return out.drop(piece, "_inner_next", "_following")
+    return out.drop(piece, "_inner_next", "_is_first", "_following")
 
 
 def running_ordinal(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],

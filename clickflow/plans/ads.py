@@ -108,19 +108,36 @@ def ranked_ads_json(area_ad_totals: DataFrame, n: int = 3) -> DataFrame:
     return ranked.groupBy("day", "area").agg(F.to_json(as_map).alias("top_ads_json"))
 
 
+def bucket_counts(clicks: DataFrame, bucket_seconds: int = 10) -> DataFrame:
+    """Clicks per event-time bucket (event time floored to ``bucket_seconds``)."""
+    return (clicks.groupBy(floor_timestamp("event_ts", bucket_seconds).alias("bucket"))
+            .agg(F.count("*").alias("clicks")))
+
+
+def windows_of_buckets(buckets: DataFrame, window_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
+    """Spread bucket counts over the sliding windows that contain each bucket.
+
+    Windows cover ``[window_end - window, window_end)`` and end at multiples of the slide, so
+    a bucket ``b`` belongs to the windows ending in ``(b, b + window]``: a fixed small number
+    per bucket, generated per row without any join.
+    """
+    step = slide_seconds * 1_000_000
+    first_end = F.timestamp_micros((F.floor(F.unix_micros("bucket") / F.lit(step)) + 1) * F.lit(step))
+    last_end = F.timestamp_micros(
+        F.floor((F.unix_micros("bucket") + F.lit(window_seconds * 1_000_000)) / F.lit(step)) * F.lit(step))
+    ends = F.sequence(first_end, last_end, F.expr(f"INTERVAL {slide_seconds} SECONDS"))
+    return buckets.select(F.explode(ends).alias("window_end"), "bucket", "clicks")
+
+
 def click_trend(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
                 bucket_seconds: int = 10) -> DataFrame:
     """Clicks per (window_end, bucket) for sliding windows over event time.
 
     Windows cover ``[window_end - window, window_end)`` and end at every multiple of the
     slide; buckets are event times floored to ``bucket_seconds``. Empty buckets give no row.
+    Counting happens once per bucket; the windows are derived from the bucket counts.
     """
-    bucketed = clicks.withColumn("bucket", floor_timestamp("event_ts", bucket_seconds))
-    per_bucket = bucketed.groupBy("bucket").agg(F.count("*").alias("clicks"))
-    windowed = per_bucket.groupBy(
-        F.window("bucket", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "bucket"
-    ).agg(F.sum("clicks").alias("clicks"))
-    return windowed.select(F.col("window.end").alias("window_end"), "bucket", "clicks")
+    return windows_of_buckets(bucket_counts(clicks, bucket_seconds), window_seconds, slide_seconds)
 
 
 def day_user_ad_counts(clicks: DataFrame) -> DataFrame:

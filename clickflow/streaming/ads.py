@@ -12,6 +12,7 @@ final store content.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -117,32 +118,38 @@ def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, c
 # --- sliding trend ---------------------------------------------------------------------------
 
 def trend_store(root: str) -> KeyedStore:
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
-                           T.StructField("bucket", T.TimestampType()),
+    """Click counts per event-time bucket; the trend windows are derived from them."""
+    schema = T.StructType([T.StructField("bucket", T.TimestampType()),
                            T.StructField("clicks", T.LongType())])
-    return KeyedStore(root, schema, ("window_end", "bucket"), ("clicks",), UPSERT)
+    return KeyedStore(root, schema, ("bucket",), ("clicks",), UPSERT)
+
+
+def read_trend(spark: SparkSession, store: KeyedStore, window_seconds: int = 60,
+               slide_seconds: int = 10) -> DataFrame:
+    """The trend: clicks per (window_end, bucket) from the stored bucket counts."""
+    return batch.windows_of_buckets(store.read(spark), window_seconds, slide_seconds)
 
 
 def start_click_trend(clicks: DataFrame, store: KeyedStore, checkpoint: str,
                       window_seconds: int = 60, slide_seconds: int = 10, bucket_seconds: int = 10,
                       show_rows: int = 0, trigger: dict | None = None) -> StreamingQuery:
-    """Clicks per bucket for every sliding window, on event time, no click dropped as late.
+    """Running clicks per event-time bucket, no click dropped as late.
 
-    Each micro-batch upserts the changed (window, bucket) counts; with ``show_rows`` it also
-    prints the updated buckets newest first, as a console view of the trend.
+    State holds one count per bucket, not one per (window, bucket): every window a bucket
+    falls in is a fixed function of the bucket. Each micro-batch upserts the changed buckets;
+    with ``show_rows`` it also prints the windows those buckets touch, newest first, as the
+    console view of the trend.
     """
     store.initialise(clicks.sparkSession)
-    bucketed = clicks.withColumn("bucket", floor_timestamp("event_ts", bucket_seconds))
-    trend = (bucketed.groupBy(F.window("bucket", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "bucket")
-             .agg(F.count("*").alias("clicks"))
-             .select(F.col("window.end").alias("window_end"), "bucket", "clicks"))
+    per_bucket = batch.bucket_counts(clicks, bucket_seconds)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         store.write_batch(df, batch_id)
         if show_rows:
-            df.orderBy(F.col("window_end").desc(), F.col("bucket").desc()).show(show_rows, truncate=False)
+            (batch.windows_of_buckets(df, window_seconds, slide_seconds)
+             .orderBy(F.col("window_end").desc(), F.col("bucket").desc()).show(show_rows, truncate=False))
 
-    return _start(trend, checkpoint, publish, "update", trigger or {"availableNow": True})
+    return _start(per_bucket, checkpoint, publish, "update", trigger or {"availableNow": True})
 
 
 # --- blacklist with counters in a readable store ---------------------------------------------
@@ -183,25 +190,22 @@ _BAN_STATE = "days array<int>, ads array<string>, counts array<bigint>, banned b
 def _ban_counter(min_clicks: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            days, ads, counts, banned = state.get
+            days, ads_, counts, banned = state.get
         else:
-            days, ads, counts, banned = [], [], [], False
+            days, ads_, counts, banned = [], [], [], False
         if banned:
             for _ in batches:
                 pass
             return
-        index = pd.MultiIndex.from_arrays([list(days), list(ads)], names=["day_num", "ad_id"])
-        totals = pd.Series(list(counts), index=index, dtype="int64")
+        totals = Counter(dict(zip(zip(days, ads_), counts)))
         for chunk in batches:
-            per_key = chunk.groupby(["day_num", "ad_id"]).size()
-            totals = totals.add(per_key, fill_value=0)
-        if len(totals) and int(totals.max()) >= min_clicks:
+            totals.update(zip(chunk["day_num"].tolist(), chunk["ad_id"].tolist()))
+        if totals and max(totals.values()) >= min_clicks:
             state.update(([], [], [], True))
             yield pd.DataFrame({"user_id": [key[0]]})
         else:
-            state.update(([int(d) for d in totals.index.get_level_values(0)],
-                          [str(a) for a in totals.index.get_level_values(1)],
-                          [int(c) for c in totals.values], False))
+            keys = list(totals)
+            state.update(([k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys], False))
     return update
 
 
@@ -343,7 +347,7 @@ def ad_click_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ad_click_trend")
     store = trend_store(f"{root}/trend")
     _run(start_click_trend(click_stream(_feed_stream(spark, data_dir)), store, f"{root}/checkpoint"))
-    return store.read(spark)
+    return read_trend(spark, store)
 
 
 def ad_blacklist_counters_job(spark: SparkSession, data_dir: str,

@@ -211,7 +211,7 @@ def test_totals_top3_and_trend(spark, feed_dir):
                    ("2019-01-02", "north", '{"2":1}')]
     trend = sads.trend_store(f"{root}/trend")
     _run(sads.start_click_trend(_stream(spark, feed_dir), trend, f"{root}/cp-trend"))
-    minute = trend.read(spark).where(F.col("window_end") == F.lit(dt.datetime(2019, 1, 1, 0, 1, 0)))
+    minute = sads.read_trend(spark, trend).where(F.col("window_end") == F.lit(dt.datetime(2019, 1, 1, 0, 1, 0)))
     got = sorted(((r.bucket.second, r.clicks) for r in minute.collect()), reverse=True)
     assert got == [(20, 4), (10, 2), (0, 3)]
 
