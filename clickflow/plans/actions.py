@@ -172,12 +172,18 @@ def normalised_gender(c: str | Column = "gender") -> Column:
 
 
 def gender_category_clicks(actions: DataFrame, users: DataFrame) -> DataFrame:
-    """Category clicks per normalised gender of the clicking user (unknown users: 'unknown')."""
-    clicks = actions.where(is_click()).select("user_id", F.col("click_category_id").cast("string").alias("category_id"))
+    """Category clicks per normalised gender of the clicking user (unknown users: 'unknown').
+
+    Clicks are first counted per (user, category), so the join with the user table sees one
+    row per pair instead of one per click, and a very active user is no longer a hot key.
+    """
+    per_user = (actions.where(is_click())
+                .groupBy("user_id", F.col("click_category_id").cast("string").alias("category_id"))
+                .agg(F.count("*").alias("n")))
     genders = users.select("user_id", "gender")
-    joined = clicks.join(genders, "user_id", "left")
+    joined = per_user.join(genders, "user_id", "left")
     return (joined.groupBy("category_id", normalised_gender().alias("gender"))
-            .agg(F.count("*").alias("clicks")))
+            .agg(F.sum("n").alias("clicks")))
 
 
 def product_channel(extend_info: str | Column = "extend_info") -> Column:
@@ -189,13 +195,17 @@ def product_channel(extend_info: str | Column = "extend_info") -> Column:
 
 
 def product_channel_clicks(actions: DataFrame, products: DataFrame) -> DataFrame:
-    """Clicks per (day, product channel), products missing from the catalog as 'unknown'."""
-    clicks = (actions.where(is_click() & is_strict_action_time("action_time"))
-              .select(action_day("action_time").alias("day"), F.col("click_product_id").alias("product_id")))
+    """Clicks per (day, product channel), products missing from the catalog as 'unknown'.
+
+    Clicks are counted per (day, product) before the join with the product table.
+    """
+    per_product = (actions.where(is_click() & is_strict_action_time("action_time"))
+                   .groupBy(action_day("action_time").alias("day"), F.col("click_product_id").alias("product_id"))
+                   .agg(F.count("*").alias("n")))
     channels = products.select("product_id", product_channel().alias("channel"))
-    joined = clicks.join(channels, "product_id", "left")
+    joined = per_product.join(channels, "product_id", "left")
     return (joined.groupBy("day", F.coalesce("channel", F.lit("unknown")).alias("channel"))
-            .agg(F.count("*").alias("clicks")))
+            .agg(F.sum("n").alias("clicks")))
 
 
 def keyed_split(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

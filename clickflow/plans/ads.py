@@ -225,7 +225,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_click_feed")
 
 
-def parse_ad_click_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_ad_click_feed_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed clicks of the feed table read in one batch."""
     return valid_clicks(_feed(spark, data_dir)).select(*PARSED_COLUMNS)
 
 
@@ -270,7 +271,7 @@ def approx_daily_ad_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _V = _r.VALID_CLICKS
 
-PARSE_AD_CLICK_FEED_SQL = f"""
+PARSE_AD_CLICK_FEED_BATCH_SQL = f"""
 SELECT kafka_partition, kafka_offset, arrival_ts, event_ts, day, area, city, user_id, ad_id FROM {_V}"""
 
 AD_CLICK_ORDINAL_SQL = f"""
@@ -346,3 +347,5 @@ FROM (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOU
                            THEN 1 ELSE 0 END AS new
             FROM {_V} WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)))
 GROUP BY user_id, sid"""
+
+PARSE_AD_CLICK_FEED_SQL = PARSE_AD_CLICK_FEED_BATCH_SQL

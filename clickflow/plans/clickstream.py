@@ -203,11 +203,14 @@ def normalised_area(c: str | Column = "area") -> Column:
 def area_category_top10(actions: DataFrame, cities: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` categories of each sales area; actions in unknown cities are ignored.
 
-    The city table is joined without a hint: Spark broadcasts it after checking its size.
+    Counts are taken per (city, category) first, so the city join sees one row per pair; the
+    city table is joined without a hint and broadcast only after Spark checks its size.
     """
     city_area = cities.select("city_id", normalised_area().alias("area"))
-    located = actions.join(city_area, "city_id", "inner")
-    counts = _count_kinds(category_events(located, keep=("area",)), ["area"])
+    per_city = _count_kinds(category_events(actions, keep=("city_id",)), ["city_id"])
+    located = per_city.join(city_area, "city_id", "inner")
+    counts = located.groupBy("area", "category_id").agg(
+        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
     ranked = top_n_per_group(counts, ["area"], rank_order(), n)
     return ranked.select("area", F.col("rank").cast("int"), "category_id", "click_count", "order_count", "pay_count")
 
@@ -215,9 +218,11 @@ def area_category_top10(actions: DataFrame, cities: DataFrame, n: int = 10) -> D
 def area_products_top3(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most clicked products of each area, with their names."""
     city_area = cities.select("city_id", normalised_area().alias("area"))
-    clicks = (actions.where(is_click()).select("city_id", F.col("click_product_id").alias("product_id"))
-              .join(city_area, "city_id", "inner"))
-    counts = clicks.groupBy("area", "product_id").agg(F.count("*").alias("clicks"))
+    per_city = (actions.where(is_click())
+                .groupBy("city_id", F.col("click_product_id").alias("product_id"))
+                .agg(F.count("*").alias("n")))
+    counts = (per_city.join(city_area, "city_id", "inner")
+              .groupBy("area", "product_id").agg(F.sum("n").alias("clicks")))
     ranked = top_n_per_group(counts, ["area"], [F.col("clicks").desc(), F.col("product_id").asc_nulls_last()], n)
     names = products.select("product_id", "product_name")
     return (join_bounded(ranked, names, "product_id", "left", max_rows=None)

@@ -15,6 +15,7 @@ from clickflow.functions.text import casefolded_words
 from clickflow.operators.ranking import top_n
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.plans import reference_sql as _r
+from clickflow.sinks.files import write_tsv
 from clickflow.sources.tables import read_table
 
 
@@ -49,6 +50,11 @@ def approx_top_words(lines: DataFrame, k: int = 100, capacity: int = 10_000,
     return ranked.select(F.col("rank").cast("int"), "word", "approx_count")
 
 
+def write_word_count(counts: DataFrame, path: str) -> None:
+    """``word TAB count`` lines, unquoted, sorted by word in byte order."""
+    write_tsv(counts.select("word", "count"), path, ["word"])
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_lines")
 

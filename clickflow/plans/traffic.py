@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clickflow.functions.columns import split_dropping_trailing
 from clickflow.operators.ranking import top_n
 from clickflow.plans import reference_sql as _r
+from clickflow.session import scratch_dir
+from clickflow.sinks.files import write_tsv
 from clickflow.sources.tables import read_table
 
 #: A used line once trailing tabs are dropped: three or more fields, two integers, and a last
@@ -77,7 +79,15 @@ def phone_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_flow_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_flow_lines(_lines(spark, data_dir))
+    """Write rejected lines to a fresh quarantine folder and return the typed used lines."""
+    lines = _lines(spark, data_dir)
+    rejected_flow_lines(lines).write.mode("overwrite").parquet(scratch_dir(spark, "flow_quarantine"))
+    return parse_flow_lines(lines)
+
+
+def write_phone_flow(totals: DataFrame, path: str) -> None:
+    """``phone TAB up TAB down TAB sum`` lines sorted by phone."""
+    write_tsv(totals.select("phone", "up_flow", "down_flow", "sum_flow"), path, ["phone"])
 
 
 def phone_flow_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:

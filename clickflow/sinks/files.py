@@ -67,3 +67,8 @@ def read_sequence_file(spark, path: str) -> DataFrame:
     rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text",
                                           "org.apache.hadoop.io.BytesWritable")
     return spark.createDataFrame(rdd.map(lambda kv: (kv[0], bytes(kv[1]))), "path string, content binary")
+
+
+def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
+    """Write one text line per row from ``column`` (no header, no quoting)."""
+    df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)

@@ -61,7 +61,18 @@ def _start(df: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], N
 # --- running totals --------------------------------------------------------------------------
 
 def totals_store(root: str) -> KeyedStore:
-    return counts_store(root, TOTAL_KEYS, "clicks", UPSERT)
+    """Absolute clicks per (day, area, city, ad), partitioned by day inside each batch."""
+    return counts_store(root, TOTAL_KEYS, "clicks", UPSERT, partition_by=("day",))
+
+
+def counters_store(root: str) -> KeyedStore:
+    """Per-batch click counts per (day, user, ad), partitioned by day inside each batch."""
+    return counts_store(root, COUNTER_KEYS, "clicks", INCREMENT, partition_by=("day",))
+
+
+def _days_of(df: DataFrame) -> list:
+    """The distinct days of a micro-batch: a handful of values, used to prune store reads."""
+    return [r[0] for r in df.select("day").distinct().collect()]
 
 
 def start_click_totals(clicks: DataFrame, store: KeyedStore, checkpoint: str,
@@ -107,8 +118,8 @@ def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, c
     def publish(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         totals.write_batch(df, batch_id)
-        days = df.select("day").distinct()
-        current = totals.read(spark, before_batch=batch_id + 1).join(days, "day", "left_semi")
+        days = _days_of(df)
+        current = totals.read(spark, before_batch=batch_id + 1, where=F.col("day").isin(days))
         top.write_batch(batch.ranked_ads_json(batch.area_totals(current), n), batch_id)
         df.unpersist()
 
@@ -173,7 +184,8 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
         kept = df.join(banned_before, "user_id", "left_anti")
         counts = batch.day_user_ad_counts(kept).persist()
         counters.write_batch(counts, batch_id)
-        touched = counters.read(spark, before_batch=batch_id + 1, keys_like=counts)
+        touched = counters.read(spark, before_batch=batch_id + 1, keys_like=counts,
+                                where=F.col("day").isin(_days_of(counts)))
         new_bans = (touched.where(F.col("clicks") >= min_clicks).select("user_id").distinct()
                     .join(banned_before, "user_id", "left_anti"))
         blacklist.write_batch(new_bans, batch_id)
@@ -308,6 +320,33 @@ def read_deduplicated(spark: SparkSession, store: KeyedStore) -> DataFrame:
     return _first_delivery(store.log(spark).drop("batch_id")).select(*PARSED_COLUMNS)
 
 
+# --- parsing with a quarantine --------------------------------------------------------------
+
+def start_feed_parse(feed: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                     redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Parse the feed stream into typed clicks, setting invalid messages aside.
+
+    Each micro-batch appends its valid clicks to ``table_path`` and its null, empty or
+    malformed messages (with the raw value and a reason) to ``quarantine_path``, both under a
+    ``batch_id`` folder that a retry overwrites, so nothing is written twice.
+    """
+    spark = feed.sparkSession
+    unique = (feed.withWatermark("arrival_ts", redelivery_window)
+              .dropDuplicatesWithinWatermark(POSITION))
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        batch.valid_clicks(df, dedupe=False).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        (batch.quarantined_messages(df, dedupe=False)
+         .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
+        df.unpersist()
+
+    spark.createDataFrame([], batch.valid_clicks(feed, dedupe=False).schema) \
+        .write.mode("overwrite").parquet(f"{table_path}/batch_id=-1")
+    return _start(unique, checkpoint, publish, "append", trigger or {"availableNow": True})
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points: replay the feed table as a stream to its end and return the final result
 # ---------------------------------------------------------------------------------------------
@@ -322,6 +361,14 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def parse_ad_click_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the feed as a stream into a fresh table and quarantine; return the typed clicks."""
+    root = scratch_dir(spark, "parse_ad_click_feed")
+    _run(start_feed_parse(_feed_stream(spark, data_dir), f"{root}/clicks", f"{root}/quarantine",
+                          f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/clicks").select(*PARSED_COLUMNS)
+
+
 def ad_click_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ad_click_totals")
     store = totals_store(f"{root}/totals")
@@ -331,7 +378,7 @@ def ad_click_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_click_increments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ad_click_increments")
-    store = counts_store(f"{root}/counters", TOTAL_KEYS, "clicks", INCREMENT)
+    store = counts_store(f"{root}/counters", TOTAL_KEYS, "clicks", INCREMENT, partition_by=("day",))
     _run(start_click_increments(click_stream(_feed_stream(spark, data_dir)), store, f"{root}/checkpoint"))
     return store.read(spark)
 
@@ -353,7 +400,7 @@ def ad_click_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_blacklist_counters_job(spark: SparkSession, data_dir: str,
                               min_clicks: int = batch.COUNTER_MIN_CLICKS) -> DataFrame:
     root = scratch_dir(spark, "ad_blacklist_counters")
-    counters = counts_store(f"{root}/counters", COUNTER_KEYS, "clicks", INCREMENT)
+    counters = counters_store(f"{root}/counters")
     blacklist = set_store(f"{root}/blacklist", "user_id")
     _run(start_blacklist_with_counters(click_stream(_feed_stream(spark, data_dir)), counters, blacklist,
                                        f"{root}/checkpoint", min_clicks))

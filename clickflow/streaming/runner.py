@@ -23,11 +23,12 @@ def ad_stores(root: str) -> dict[str, KeyedStore]:
     """The keyed stores of the ad jobs below ``root``."""
     return {
         "totals": ads.totals_store(f"{root}/stores/totals"),
-        "increments": counts_store(f"{root}/stores/increments", ads.TOTAL_KEYS, "clicks", INCREMENT),
+        "increments": counts_store(f"{root}/stores/increments", ads.TOTAL_KEYS, "clicks", INCREMENT,
+                                   partition_by=("day",)),
         "top_totals": ads.totals_store(f"{root}/stores/top_totals"),
         "top3": ads.top_ads_store(f"{root}/stores/top3"),
         "trend": ads.trend_store(f"{root}/stores/trend"),
-        "counters": counts_store(f"{root}/stores/counters", ads.COUNTER_KEYS, "clicks", INCREMENT),
+        "counters": ads.counters_store(f"{root}/stores/counters"),
         "blacklist": set_store(f"{root}/stores/blacklist", "user_id"),
         "stateful_blacklist": set_store(f"{root}/stores/stateful_blacklist", "user_id"),
     }

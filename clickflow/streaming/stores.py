@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,9 @@ class KeyedStore:
     """A log-structured keyed table at ``root``.
 
     ``keys`` identify a row, ``values`` are folded by ``kind`` (``upsert``, ``increment`` or
-    ``set``; a set store has keys only).
+    ``set``; a set store has keys only). With ``partition_by`` (for example the day), each
+    batch folder is partitioned by those key columns, so readers that filter on them only
+    open the matching folders.
     """
 
     root: str
@@ -37,6 +39,7 @@ class KeyedStore:
     keys: tuple[str, ...]
     values: tuple[str, ...]
     kind: str
+    partition_by: tuple[str, ...] = ()
 
     @property
     def batches(self) -> str:
@@ -48,11 +51,14 @@ class KeyedStore:
 
     def initialise(self, spark: SparkSession) -> None:
         """Create the log with an empty batch ``-1`` so readers work before any data."""
-        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.batches}/batch_id=-1")
+        self.write_batch(spark.createDataFrame([], self.schema), -1)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Replace micro-batch ``batch_id``'s rows (idempotent for retries)."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.batches}/batch_id={batch_id}")
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.batches}/batch_id={batch_id}")
 
     def log(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
@@ -67,11 +73,12 @@ class KeyedStore:
             *[F.max_by(v, "batch_id").alias(v) for v in self.values])
 
     def read(self, spark: SparkSession, before_batch: int | None = None,
-             keys_like: DataFrame | None = None) -> DataFrame:
-        """Current content, optionally as of before ``before_batch`` and only for ``keys_like``'s keys.
+             keys_like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """Current content, optionally as of before ``before_batch``, restricted to the keys of
+        ``keys_like`` and to rows matching ``where``.
 
-        The batch bound is a partition filter, so earlier batches are read without listing or
-        scanning later ones.
+        The batch bound, and a ``where`` on the ``partition_by`` columns, are partition
+        filters: only the matching folders are opened.
         """
         rows = self.log(spark)
         if before_batch is not None:
@@ -79,13 +86,15 @@ class KeyedStore:
         upto = self._latest_snapshot(spark, before_batch)
         if upto is not None:
             rows = rows.where(F.col("batch_id") > upto).unionByName(self._snapshot(spark, upto))
+        if where is not None:
+            rows = rows.where(where)
         if keys_like is not None:
             rows = rows.join(keys_like.select(*self.keys).distinct(), list(self.keys), "left_semi")
         return self._fold(rows)
 
     def _snapshot(self, spark: SparkSession, upto: int) -> DataFrame:
         return (spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={upto}")
-                .withColumn("batch_id", F.lit(upto).cast("long")))
+                .select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(upto).cast("long")))
 
     def _latest_snapshot(self, spark: SparkSession, before_batch: int | None) -> int | None:
         jvm = spark.sparkContext._jvm
@@ -112,14 +121,19 @@ def compact(spark: SparkSession, store: KeyedStore, upto_batch: int) -> str:
     """
     folded = store.read(spark, before_batch=upto_batch + 1)
     path = f"{store.snapshots}/upto={upto_batch}"
-    folded.select(*store.schema.fieldNames()).write.mode("overwrite").parquet(path)
+    writer = folded.select(*store.schema.fieldNames()).write.mode("overwrite")
+    if store.partition_by:
+        writer = writer.partitionBy(*store.partition_by)
+    writer.parquet(path)
     return path
 
 
-def counts_store(root: str, keys: Sequence[tuple[str, T.DataType]], value: str, kind: str) -> KeyedStore:
+def counts_store(root: str, keys: Sequence[tuple[str, T.DataType]], value: str, kind: str,
+                 partition_by: Sequence[str] = ()) -> KeyedStore:
     """A store of one ``bigint`` count per key."""
     fields = [T.StructField(k, t) for k, t in keys] + [T.StructField(value, T.LongType())]
-    return KeyedStore(root, T.StructType(fields), tuple(k for k, _ in keys), (value,), kind)
+    return KeyedStore(root, T.StructType(fields), tuple(k for k, _ in keys), (value,), kind,
+                      tuple(partition_by))
 
 
 def set_store(root: str, key: str, key_type: T.DataType = T.StringType()) -> KeyedStore:

@@ -13,7 +13,7 @@ from clickflow.plans import actions as act
 from clickflow.plans import ads, clickstream, files, text, traffic
 from clickflow.sources.tables import AD_CLICK_FEED, USER_VISIT_ACTION
 from clickflow.streaming import ads as sads
-from clickflow.streaming.stores import INCREMENT, compact, counts_store, set_store
+from clickflow.streaming.stores import compact, set_store
 
 # Made-up actions: (session, page, time, click category, order list, pay list)
 ACTIONS = [
@@ -178,7 +178,7 @@ def _run(q):
 
 def test_blacklist_feedback_and_counters(spark, feed_dir):
     root = tempfile.mkdtemp(prefix="bl-")
-    counters = counts_store(f"{root}/counters", sads.COUNTER_KEYS, "clicks", INCREMENT)
+    counters = sads.counters_store(f"{root}/counters")
     blacklist = set_store(f"{root}/blacklist", "user_id")
     _run(sads.start_blacklist_with_counters(_stream(spark, feed_dir), counters, blacklist,
                                             f"{root}/cp", min_clicks=3))
