@@ -199,7 +199,7 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
 _BAN_STATE = "days array<int>, ads array<string>, counts array<bigint>, banned boolean"
 
 
-def _ban_counter(min_clicks: int):
+def _ban_counter(min_clicks: int, retain_days: int | None = None):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             days, ads_, counts, banned = state.get
@@ -217,24 +217,30 @@ def _ban_counter(min_clicks: int):
             yield pd.DataFrame({"user_id": [key[0]]})
         else:
             keys = list(totals)
+            if retain_days is not None and keys:
+                newest = max(k[0] for k in keys)
+                keys = [k for k in keys if k[0] > newest - retain_days]
             state.update(([k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys], False))
     return update
 
 
 def start_blacklist_stateful(clicks: DataFrame, blacklist: KeyedStore, checkpoint: str,
-                             min_clicks: int = batch.STATEFUL_MIN_CLICKS,
+                             min_clicks: int = batch.STATEFUL_MIN_CLICKS, retain_days: int | None = None,
                              trigger: dict | None = None) -> StreamingQuery:
     """Ban users with at least ``min_clicks`` clicks on one ad in a day; counts in stream state.
 
     State is kept per user: its (day, ad) counts until the ban, then only the ban flag, so a
     banned user's later clicks are dropped without being counted. Each micro-batch adds the
     users it banned to ``blacklist``. Per user, a micro-batch's rows are folded chunk by chunk,
-    never held at once.
+    never held at once. Counts are kept for ever by default, so a click however late still
+    counts; ``retain_days`` bounds the state by forgetting a user's counts for days more than
+    that many days before the newest day seen for the user.
     """
     blacklist.initialise(clicks.sparkSession)
     keyed = clicks.select("user_id", F.datediff("day", F.lit("1970-01-01").cast("date")).alias("day_num"), "ad_id")
     bans = keyed.groupBy("user_id").applyInPandasWithState(
-        _ban_counter(min_clicks), "user_id string", _BAN_STATE, "append", GroupStateTimeout.NoTimeout)
+        _ban_counter(min_clicks, retain_days), "user_id string", _BAN_STATE, "append",
+        GroupStateTimeout.NoTimeout)
     return _start(bans, checkpoint, blacklist.write_batch, "append", trigger or {"availableNow": True})
 
 
