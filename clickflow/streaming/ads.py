@@ -119,7 +119,7 @@ def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, c
         df = df.persist()
         totals.write_batch(df, batch_id)
         days = _days_of(df)
-        current = totals.read(spark, before_batch=batch_id + 1, where=F.col("day").isin(days))
+        current = totals.read_with(spark, df, batch_id, where=F.col("day").isin(days))
         top.write_batch(batch.ranked_ads_json(batch.area_totals(current), n), batch_id)
         df.unpersist()
 
@@ -184,8 +184,8 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
         kept = df.join(banned_before, "user_id", "left_anti")
         counts = batch.day_user_ad_counts(kept).persist()
         counters.write_batch(counts, batch_id)
-        touched = counters.read(spark, before_batch=batch_id + 1, keys_like=counts,
-                                where=F.col("day").isin(_days_of(counts)))
+        touched = counters.read_with(spark, counts, batch_id, keys_like=counts,
+                                     where=F.col("day").isin(_days_of(counts)))
         new_bans = (touched.where(F.col("clicks") >= min_clicks).select("user_id").distinct()
                     .join(banned_before, "user_id", "left_anti"))
         blacklist.write_batch(new_bans, batch_id)

@@ -92,6 +92,29 @@ class KeyedStore:
             rows = rows.join(keys_like.select(*self.keys).distinct(), list(self.keys), "left_semi")
         return self._fold(rows)
 
+    def read_with(self, spark: SparkSession, pending: DataFrame, batch_id: int,
+                  keys_like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """Content as of ``batch_id`` when ``pending`` holds that batch's rows.
+
+        Folds the earlier batches with the in-memory rows of the current one, so a batch never
+        reads back what it has just written; on a fresh store (batch 0, no snapshot) no files
+        are read at all.
+        """
+        rows = pending.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if where is not None:
+            rows = rows.where(where)
+        if batch_id > 0 or self._latest_snapshot(spark, batch_id) is not None:
+            earlier = self.log(spark).where(F.col("batch_id") < batch_id)
+            upto = self._latest_snapshot(spark, batch_id)
+            if upto is not None:
+                earlier = earlier.where(F.col("batch_id") > upto).unionByName(self._snapshot(spark, upto))
+            if where is not None:
+                earlier = earlier.where(where)
+            rows = earlier.unionByName(rows)
+        if keys_like is not None:
+            rows = rows.join(keys_like.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._fold(rows)
+
     def _snapshot(self, spark: SparkSession, upto: int) -> DataFrame:
         return (spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={upto}")
                 .select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(upto).cast("long")))
