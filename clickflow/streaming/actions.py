@@ -17,6 +17,7 @@ from clickflow.plans.actions import rejected_actions, typed_actions
 from clickflow.plans.clickstream import _count_kinds, category_events
 from clickflow.session import scratch_dir
 from clickflow.sources.tables import read_stream_table
+from clickflow.streaming.ads import publish_non_empty
 from clickflow.streaming.stores import UPSERT, KeyedStore
 
 
@@ -46,7 +47,7 @@ def start_category_counts(actions: DataFrame, store: KeyedStore, checkpoint: str
     """Running per-category counts in checkpointed state; changed counts upserted per batch."""
     store.initialise(actions.sparkSession)
     counts = _count_kinds(category_events(actions, keep=()), [])
-    return (counts.writeStream.outputMode("update").foreachBatch(store.write_batch)
+    return (counts.writeStream.outputMode("update").foreachBatch(publish_non_empty(store.write_batch))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 

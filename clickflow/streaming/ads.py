@@ -49,9 +49,26 @@ def click_stream(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WI
     return batch.valid_clicks(unique, dedupe=False, keep_value=keep_value)
 
 
+def publish_non_empty(publish: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch publisher: cache the batch once, skip it when it is empty.
+
+    Batches without new rows (for example the ones that only advance a watermark) then cost
+    one cheap check instead of a round of store writes and reads; the batch's plan, which
+    may include stateful operators, runs once however many writes use it.
+    """
+    def run(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                publish(df, batch_id)
+        finally:
+            df.unpersist()
+    return run
+
+
 def _start(df: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None],
            mode: str, trigger: dict, name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(publish)
+    writer = (df.writeStream.outputMode(mode).foreachBatch(publish_non_empty(publish))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
         writer = writer.queryName(name)
@@ -116,12 +133,10 @@ def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, c
     top.initialise(spark)
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         totals.write_batch(df, batch_id)
         days = _days_of(df)
         current = totals.read_with(spark, df, batch_id, where=F.col("day").isin(days))
         top.write_batch(batch.ranked_ads_json(batch.area_totals(current), n), batch_id)
-        df.unpersist()
 
     return _start(batch.click_totals(clicks), checkpoint, publish, "update", trigger or {"availableNow": True})
 
@@ -342,11 +357,9 @@ def start_feed_parse(feed: DataFrame, table_path: str, quarantine_path: str, che
               .dropDuplicatesWithinWatermark(POSITION))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         batch.valid_clicks(df, dedupe=False).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
         (batch.quarantined_messages(df, dedupe=False)
          .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
-        df.unpersist()
 
     spark.createDataFrame([], batch.valid_clicks(feed, dedupe=False).schema) \
         .write.mode("overwrite").parquet(f"{table_path}/batch_id=-1")
