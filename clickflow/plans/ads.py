@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import all_digits, epoch_millis_to_day, floor_timestamp
+from clickflow.functions.columns import epoch_millis_to_day, floor_timestamp
 from clickflow.operators.ranking import top_n_per_group
 from clickflow.operators.sequences import running_ordinal
 from clickflow.plans import reference_sql as _r

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans import actions as act
-from clickflow.plans import ads, clickstream, files, text, traffic
+from clickflow.plans import clickstream, files, text, traffic
 from clickflow.sources.tables import AD_CLICK_FEED, USER_VISIT_ACTION
 from clickflow.streaming import ads as sads
 from clickflow.streaming.stores import compact, set_store
