@@ -124,9 +124,14 @@ def top_ads_store(root: str) -> KeyedStore:
 
 
 def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, checkpoint: str,
-                       n: int = 3, trigger: dict | None = None) -> StreamingQuery:
+                       n: int = 3, compact_every: int | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Running totals, then for the days a micro-batch touched, the top ``n`` ads of each area
-    re-ranked from the stored totals and upserted per (day, area)."""
+    re-ranked from the stored totals and upserted per (day, area).
+
+    Each batch reads back earlier totals of the days it touched; ``compact_every`` folds the
+    totals log into a snapshot every that many batches so those reads stay short.
+    """
     spark = clicks.sparkSession
     totals.initialise(spark)
     top.initialise(spark)
@@ -136,6 +141,7 @@ def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, c
         days = _days_of(df)
         current = totals.read_with(spark, df, batch_id, where=F.col("day").isin(days))
         top.write_batch(batch.ranked_ads_json(batch.area_totals(current), n), batch_id)
+        totals.maybe_compact(spark, batch_id, compact_every)
 
     return _start(batch.click_totals(clicks), checkpoint, publish, "update", trigger or {"availableNow": True})
 
@@ -181,13 +187,14 @@ def start_click_trend(clicks: DataFrame, store: KeyedStore, checkpoint: str,
 
 def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, blacklist: KeyedStore,
                                   checkpoint: str, min_clicks: int = batch.COUNTER_MIN_CLICKS,
+                                  compact_every: int | None = None,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Ban users reaching ``min_clicks`` on one ad in a day, counters kept in ``counters``.
 
     Micro-batch N drops clicks of users banned by batches before N, writes its own
     per-(day, user, ad) counts, totals the keys it touched from the counter store and adds
     newly banned users to ``blacklist``. Reading only batches before N makes a replay of N
-    give the same result.
+    give the same result. ``compact_every`` folds the counter log every that many batches.
     """
     spark = clicks.sparkSession
     counters.initialise(spark)
@@ -204,6 +211,7 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
                     .join(banned_before, "user_id", "left_anti"))
         blacklist.write_batch(new_bans, batch_id)
         counts.unpersist()
+        counters.maybe_compact(spark, batch_id, compact_every)
 
     return _start(clicks, checkpoint, publish, "append", trigger or {"availableNow": True})
 

@@ -51,7 +51,13 @@ class KeyedStore:
 
     def initialise(self, spark: SparkSession) -> None:
         """Create the log with an empty batch ``-1`` so readers work before any data."""
-        self.write_batch(spark.createDataFrame([], self.schema), -1)
+        if not _exists(spark, self.batches):
+            self.write_batch(spark.createDataFrame([], self.schema), -1)
+
+    def maybe_compact(self, spark: SparkSession, batch_id: int, every: int | None) -> None:
+        """Fold the log into a snapshot after every ``every``-th batch (never when ``None``)."""
+        if every and batch_id > 0 and batch_id % every == 0:
+            compact(spark, self, batch_id)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Replace micro-batch ``batch_id``'s rows (idempotent for retries)."""
@@ -121,9 +127,8 @@ class KeyedStore:
 
     def _latest_snapshot(self, spark: SparkSession, before_batch: int | None) -> int | None:
         jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = path.getFileSystem(conf)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return None
         found = []
@@ -136,6 +141,12 @@ class KeyedStore:
         return max(found) if found else None
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def compact(spark: SparkSession, store: KeyedStore, upto_batch: int) -> str:
     """Fold batches up to ``upto_batch`` into snapshot ``upto=<upto_batch>``; returns its path.
 

@@ -181,7 +181,7 @@ def test_blacklist_feedback_and_counters(spark, feed_dir):
     counters = sads.counters_store(f"{root}/counters")
     blacklist = set_store(f"{root}/blacklist", "user_id")
     _run(sads.start_blacklist_with_counters(_stream(spark, feed_dir), counters, blacklist,
-                                            f"{root}/cp", min_clicks=3))
+                                            f"{root}/cp", min_clicks=3, compact_every=1))
     assert [r.user_id for r in blacklist.read(spark).collect()] == ["1"]
     got = sorted((str(r.day), r.user_id, r.ad_id, r.clicks) for r in counters.read(spark).collect())
     assert got == [("2019-01-01", "1", "1", 4), ("2019-01-01", "2", "2", 2), ("2019-01-01", "3", "1", 1),
