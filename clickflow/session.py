@@ -56,3 +56,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/clickflow/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors that do not have it installed.
+
+    Jobs that run Python on executors (the Unicode normalisers, the Misra-Gries summaries,
+    the ban state, the file containers) import ``clickflow`` there. On a cluster, install the
+    package on the executors or pass it with ``--py-files``; this helper does the latter from
+    a running session by zipping the package and registering it with ``addPyFile``, once per
+    SparkContext.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    context = spark.sparkContext
+    if id(context) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="clickflow-code-"), "clickflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    context.addPyFile(archive)
+    _SHIPPED.add(id(context))
