@@ -59,7 +59,7 @@ def ingest_actions(actions: DataFrame, table_path: str, quarantine_path: str) ->
     Re-running replaces exactly the days it loads (dynamic partition overwrite), so rows are
     never doubled; rejected rows are appended to the quarantine with their reason.
     """
-    write_table(typed_actions(actions), table_path, partition_by=["action_day"])
+    write_table(typed_actions(actions), table_path, partition_by=["action_day"], mode="overwrite")
     write_table(rejected_actions(actions), quarantine_path, mode="append")
 
 

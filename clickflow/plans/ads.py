@@ -140,6 +140,24 @@ def click_trend(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int
     return windows_of_buckets(bucket_counts(clicks, bucket_seconds), window_seconds, slide_seconds)
 
 
+def click_trend_by_arrival(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
+                           bucket_seconds: int = 10) -> DataFrame:
+    """Clicks per (window_end, bucket) with windows on arrival time and buckets on event time.
+
+    A click belongs to the windows whose span ``[window_end - window, window_end)`` contains
+    its arrival time, and to the bucket of its event time: the trend a consumer sees as
+    clicks arrive, late ones landing in old buckets of a recent window.
+    """
+    step = slide_seconds * 1_000_000
+    arrival = F.unix_micros("arrival_ts")
+    first_end = F.timestamp_micros((F.floor(arrival / F.lit(step)) + 1) * F.lit(step))
+    last_end = F.timestamp_micros(F.floor((arrival + F.lit(window_seconds * 1_000_000)) / F.lit(step)) * F.lit(step))
+    ends = F.sequence(first_end, last_end, F.expr(f"INTERVAL {slide_seconds} SECONDS"))
+    placed = clicks.select(F.explode(ends).alias("window_end"),
+                           floor_timestamp("event_ts", bucket_seconds).alias("bucket"))
+    return placed.groupBy("window_end", "bucket").agg(F.count("*").alias("clicks"))
+
+
 def day_user_ad_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("day", "user_id", "ad_id").agg(F.count("*").alias("clicks"))
 
@@ -251,6 +269,10 @@ def area_ad_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_totals(click_totals(valid_clicks(_feed(spark, data_dir))))
 
 
+def ad_click_trend_by_arrival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return click_trend_by_arrival(valid_clicks(_feed(spark, data_dir)))
+
+
 def ad_late_click_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_click_report(valid_clicks(_feed(spark, data_dir)))
 
@@ -349,3 +371,22 @@ FROM (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOU
 GROUP BY user_id, sid"""
 
 PARSE_AD_CLICK_FEED_SQL = PARSE_AD_CLICK_FEED_BATCH_SQL
+
+AD_CLICK_TREND_BY_ARRIVAL_SQL = f"""
+WITH c AS (SELECT epoch_us(arrival_ts) AS a, make_timestamp((epoch_ms(event_ts) // 10000) * 10000 * 1000) AS bucket
+           FROM {_V})
+SELECT make_timestamp(((a // 10000000) + k) * 10000000) AS window_end, bucket, count(*) AS clicks
+FROM c, range(1, 7) AS r(k)
+WHERE ((a // 10000000) + k) * 10000000 <= a + 60000000
+GROUP BY 1, 2"""
+
+BLACKLIST_STORE_EXPORT_SQL = f"""
+SELECT 'blacklist' AS store_key, user_id AS field, CAST(NULL AS VARCHAR) AS value
+FROM (SELECT DISTINCT user_id FROM (SELECT day, user_id, ad_id FROM {_V} GROUP BY 1, 2, 3 HAVING count(*) >= 100))
+UNION ALL
+SELECT 'date:user:ad:clickcount', strftime(day, '%Y-%m-%d') || '_' || user_id || '_' || ad_id, CAST(count(*) AS VARCHAR)
+FROM {_V} GROUP BY day, user_id, ad_id"""
+
+AREA_TOP3_STORE_EXPORT_SQL = f"""
+SELECT 'top3_ads_per_day:' || strftime(day, '%Y-%m-%d') AS store_key, area AS field, top_ads_json AS value
+FROM ({AREA_ADS_TOP3_SQL})"""

@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str], files: int | None = None) -> None:
+def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str], files: int | None = None,
+              mode: str = "errorifexists") -> None:
     """Write ``df`` as unquoted TAB-separated lines, globally sorted by ``sort_by``.
 
     Rows are range-partitioned on the sort key, so part files read in name order form one
     sorted listing. Values are written as plain text (no quoting or trimming, unlike CSV).
+    An existing ``path`` is an error unless ``mode`` says otherwise.
     """
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns]).alias("value")
     ordered = df.repartitionByRange(files, *sort_by) if files else df.orderBy(*sort_by)
-    ordered.sortWithinPartitions(*sort_by).select(line).write.mode("overwrite").text(path)
+    ordered.sortWithinPartitions(*sort_by).select(line).write.mode(mode).text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write Parquet; with ``partition_by`` an overwrite replaces only the partitions written."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -29,7 +31,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def publish_catalog_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
+def publish_catalog_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> None:
     """Save ``df`` as catalog table ``name`` stored at ``path`` (replacing or appending)."""
     df.write.mode(mode).option("path", path).saveAsTable(name)
 
@@ -69,6 +71,6 @@ def read_sequence_file(spark, path: str) -> DataFrame:
     return spark.createDataFrame(rdd.map(lambda kv: (kv[0], bytes(kv[1]))), "path string, content binary")
 
 
-def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column`` (no header, no quoting)."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)

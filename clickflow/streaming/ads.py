@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,7 @@ from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
 from clickflow.session import scratch_dir
 from clickflow.sources.tables import read_stream_table
-from clickflow.streaming.stores import INCREMENT, UPSERT, KeyedStore, counts_store, set_store
+from clickflow.streaming.stores import INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
 
 #: How long after a position was first delivered a repeat of it is still recognised.
 DEFAULT_REDELIVERY_WINDOW = "6 hours"
@@ -368,8 +368,9 @@ def start_feed_parse(feed: DataFrame, table_path: str, quarantine_path: str, che
         (batch.quarantined_messages(df, dedupe=False)
          .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
 
-    spark.createDataFrame([], batch.valid_clicks(feed, dedupe=False).schema) \
-        .write.mode("overwrite").parquet(f"{table_path}/batch_id=-1")
+    if not path_exists(spark, table_path):
+        spark.createDataFrame([], batch.valid_clicks(feed, dedupe=False).schema) \
+            .write.parquet(f"{table_path}/batch_id=-1")
     return _start(unique, checkpoint, publish, "append", trigger or {"availableNow": True})
 
 
@@ -387,6 +388,36 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def key_value_layout(store_key: str | Column, field: Column, value: Column) -> list[Column]:
+    """Columns ``store_key, field, value`` of a key-value export (value as text)."""
+    key = F.lit(store_key) if isinstance(store_key, str) else store_key
+    return [key.alias("store_key"), field.alias("field"), value.cast("string").alias("value")]
+
+
+def blacklist_store_export_job(spark: SparkSession, data_dir: str,
+                               min_clicks: int = batch.COUNTER_MIN_CLICKS) -> DataFrame:
+    """Run the counter blacklist job and lay out its stores as the key-value store holds them.
+
+    The set ``blacklist`` lists banned users (one row per member, no value); the hash
+    ``date:user:ad:clickcount`` has one field ``<day>_<user>_<ad>`` per counter.
+    """
+    root = scratch_dir(spark, "blacklist_store_export")
+    counters, blacklist = counters_store(f"{root}/counters"), set_store(f"{root}/blacklist", "user_id")
+    _run(start_blacklist_with_counters(click_stream(_feed_stream(spark, data_dir)), counters, blacklist,
+                                       f"{root}/checkpoint", min_clicks))
+    members = blacklist.read(spark).select(*key_value_layout("blacklist", F.col("user_id"), F.lit(None)))
+    field = F.concat_ws("_", F.date_format("day", "yyyy-MM-dd"), "user_id", "ad_id")
+    counts = counters.read(spark).select(*key_value_layout("date:user:ad:clickcount", field, F.col("clicks")))
+    return members.unionByName(counts)
+
+
+def area_top3_store_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-area top-3 JSON as one hash per day: key ``top3_ads_per_day:<day>``, field area."""
+    top = area_ads_top3_job(spark, data_dir)
+    key = F.concat(F.lit("top3_ads_per_day:"), F.date_format("day", "yyyy-MM-dd"))
+    return top.select(*key_value_layout(key, F.col("area"), F.col("top_ads_json")))
+
+
 def parse_ad_click_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed as a stream into a fresh table and quarantine; return the typed clicks."""
     root = scratch_dir(spark, "parse_ad_click_feed")

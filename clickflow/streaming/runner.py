@@ -19,6 +19,10 @@ from clickflow.streaming import ads
 from clickflow.streaming.stores import INCREMENT, KeyedStore, compact, counts_store, set_store
 
 
+#: Micro-batch cadence of the long-running ad jobs: a batch every five seconds.
+EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
+
+
 def ad_stores(root: str) -> dict[str, KeyedStore]:
     """The keyed stores of the ad jobs below ``root``."""
     return {
@@ -35,7 +39,11 @@ def ad_stores(root: str) -> dict[str, KeyedStore]:
 
 
 def start_ad_jobs(feed: Callable[[], DataFrame], root: str, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start the ad jobs on streams from ``feed()``, each with ``<root>/checkpoints/<job>``."""
+    """Start the ad jobs on streams from ``feed()``, each with ``<root>/checkpoints/<job>``.
+
+    ``trigger`` is passed to every query: :data:`EVERY_FIVE_SECONDS` for a long-running
+    deployment, ``{"availableNow": True}`` (the default) to process what has arrived and stop.
+    """
     s = ad_stores(root)
     cp = f"{root}/checkpoints"
 

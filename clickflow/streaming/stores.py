@@ -51,7 +51,7 @@ class KeyedStore:
 
     def initialise(self, spark: SparkSession) -> None:
         """Create the log with an empty batch ``-1`` so readers work before any data."""
-        if not _exists(spark, self.batches):
+        if not path_exists(spark, self.batches):
             self.write_batch(spark.createDataFrame([], self.schema), -1)
 
     def maybe_compact(self, spark: SparkSession, batch_id: int, every: int | None) -> None:
@@ -141,7 +141,8 @@ class KeyedStore:
         return max(found) if found else None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
