@@ -76,9 +76,13 @@ def _start(df: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], N
 
 # --- running totals --------------------------------------------------------------------------
 
-def totals_store(root: str) -> KeyedStore:
-    """Absolute clicks per (day, area, city, ad), partitioned by day inside each batch."""
-    return counts_store(root, TOTAL_KEYS, "clicks", UPSERT, partition_by=("day",))
+def totals_store(root: str, by_day: bool = False) -> KeyedStore:
+    """Absolute clicks per (day, area, city, ad).
+
+    ``by_day`` partitions each batch folder by day: worth it when the job reads earlier totals
+    of the days a batch touched (the regional ranking), not for a store only read whole.
+    """
+    return counts_store(root, TOTAL_KEYS, "clicks", UPSERT, partition_by=("day",) if by_day else ())
 
 
 def counters_store(root: str) -> KeyedStore:
@@ -435,14 +439,14 @@ def ad_click_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_click_increments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ad_click_increments")
-    store = counts_store(f"{root}/counters", TOTAL_KEYS, "clicks", INCREMENT, partition_by=("day",))
+    store = counts_store(f"{root}/counters", TOTAL_KEYS, "clicks", INCREMENT)
     _run(start_click_increments(click_stream(_feed_stream(spark, data_dir)), store, f"{root}/checkpoint"))
     return store.read(spark)
 
 
 def area_ads_top3_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "area_ads_top3")
-    totals, top = totals_store(f"{root}/totals"), top_ads_store(f"{root}/top3")
+    totals, top = totals_store(f"{root}/totals", by_day=True), top_ads_store(f"{root}/top3")
     _run(start_area_top_ads(click_stream(_feed_stream(spark, data_dir)), totals, top, f"{root}/checkpoint"))
     return top.read(spark)
 

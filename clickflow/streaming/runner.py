@@ -27,9 +27,8 @@ def ad_stores(root: str) -> dict[str, KeyedStore]:
     """The keyed stores of the ad jobs below ``root``."""
     return {
         "totals": ads.totals_store(f"{root}/stores/totals"),
-        "increments": counts_store(f"{root}/stores/increments", ads.TOTAL_KEYS, "clicks", INCREMENT,
-                                   partition_by=("day",)),
-        "top_totals": ads.totals_store(f"{root}/stores/top_totals"),
+        "increments": counts_store(f"{root}/stores/increments", ads.TOTAL_KEYS, "clicks", INCREMENT),
+        "top_totals": ads.totals_store(f"{root}/stores/top_totals", by_day=True),
         "top3": ads.top_ads_store(f"{root}/stores/top3"),
         "trend": ads.trend_store(f"{root}/stores/trend"),
         "counters": ads.counters_store(f"{root}/stores/counters"),

@@ -204,7 +204,7 @@ def test_stateful_blacklist(spark, feed_dir):
 
 def test_totals_top3_and_trend(spark, feed_dir):
     root = tempfile.mkdtemp(prefix="tot-")
-    totals, top = sads.totals_store(f"{root}/totals"), sads.top_ads_store(f"{root}/top")
+    totals, top = sads.totals_store(f"{root}/totals", by_day=True), sads.top_ads_store(f"{root}/top")
     _run(sads.start_area_top_ads(_stream(spark, feed_dir), totals, top, f"{root}/cp"))
     got = sorted((str(r.day), r.area, r.top_ads_json) for r in top.read(spark).collect())
     assert got == [("2019-01-01", "north", '{"1":4,"2":2,"3":1}'), ("2019-01-01", "south", '{"1":1}'),
