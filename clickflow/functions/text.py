@@ -6,6 +6,7 @@ used only on columns that need Unicode normal forms or full case folding.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The characters with the Unicode White_Space property.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x20\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+_WHITE_RUNS = re.compile("[" + re.escape(WHITE_SPACE) + "]+")
+
+
 def _nfc(s: str | None) -> str | None:
     return None if s is None else unicodedata.normalize("NFC", s)
 
@@ -34,7 +41,7 @@ def _fold_words(line: str | None) -> list[str]:
     if line is None:
         return []
     out = []
-    for piece in unicodedata.normalize("NFC", line).split():
+    for piece in _WHITE_RUNS.split(unicodedata.normalize("NFC", line)):
         word = unicodedata.normalize("NFC", _strip_punct(piece).casefold())
         if word:
             out.append(word)
@@ -44,7 +51,7 @@ def _fold_words(line: str | None) -> list[str]:
 def _normalise_keyword(s: str | None) -> str | None:
     if s is None:
         return None
-    word = unicodedata.normalize("NFC", s).strip().lower()
+    word = unicodedata.normalize("NFC", s).strip(WHITE_SPACE).lower()
     return word or None
 
 

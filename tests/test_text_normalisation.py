@@ -5,11 +5,12 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter
 
+from clickflow.functions.text import WHITE_SPACE
 from clickflow.plans import actions, text
 
 
 def _keyword(s: str) -> str:
-    return unicodedata.normalize("NFC", s).strip().lower()
+    return unicodedata.normalize("NFC", s).strip(WHITE_SPACE).lower()
 
 
 def test_search_keyword_top10_matches_direct_count(spark, sf_dir):
@@ -26,7 +27,7 @@ def test_search_keyword_top10_matches_direct_count(spark, sf_dir):
 
 def _words(line: str) -> list[str]:
     out = []
-    for piece in unicodedata.normalize("NFC", line).split():
+    for piece in "".join(" " if ch in WHITE_SPACE else ch for ch in unicodedata.normalize("NFC", line)).split(" "):
         chars = list(piece)
         while chars and unicodedata.category(chars[0]).startswith("P"):
             chars.pop(0)
