@@ -31,9 +31,13 @@ COUNTER_MIN_CLICKS = 100
 VALID_MESSAGE = r"(?s)^[0-9]+ [^ ]+ [^ ]+ [0-9]+ [0-9]+(?: .*)?\z"
 
 
+#: Largest epoch-millisecond value a timestamp can hold (microseconds must fit a bigint).
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+
+
 def _validity(value: Column) -> Column:
     first = F.substring_index(value, " ", 1)
-    fits = (F.length(first) <= 18) | first.try_cast("bigint").isNotNull()
+    fits = (F.length(first) <= 15) | (first.try_cast("bigint") <= F.lit(MAX_EPOCH_MILLIS))
     return F.coalesce(value.rlike(VALID_MESSAGE) & fits, F.lit(False))
 
 
@@ -41,7 +45,8 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     """Mark each message valid or not (``_valid``) and split it once (``_fields``).
 
     Valid: at least five fields on single spaces, none of the first five empty, the first
-    (epoch ms), fourth (user) and fifth (ad) all ASCII digits; later fields are ignored.
+    (epoch ms), fourth (user) and fifth (ad) all ASCII digits; later fields are ignored. An
+    epoch value beyond what a timestamp can hold is malformed too.
     Validity is one anchored regular expression over the text, so filtering on it never
     re-runs the split.
     """

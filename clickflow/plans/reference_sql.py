@@ -68,4 +68,4 @@ FROM (SELECT *, string_split(value, ' ') AS f
       FROM (SELECT * FROM ad_click_feed QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset) = 1))
 WHERE value IS NOT NULL AND len(f) >= 5 AND f[1] <> '' AND f[2] <> '' AND f[3] <> '' AND f[4] <> '' AND f[5] <> ''
   AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
-  AND regexp_full_match(f[5], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)"""
+  AND regexp_full_match(f[5], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) <= 9223372036854775)"""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans import actions as act
-from clickflow.plans import clickstream, files, text, traffic
+from clickflow.plans import ads, clickstream, files, text, traffic
 from clickflow.sources.tables import AD_CLICK_FEED, USER_VISIT_ACTION
 from clickflow.streaming import ads as sads
 from clickflow.streaming.stores import compact, set_store
@@ -225,3 +225,12 @@ def test_totals_resume_after_restart(spark, feed_dir):
     _run(sads.start_click_totals(_stream(spark, feed_dir), store, f"{root}/cp"))
     assert sorted(tuple(r) for r in store.read(spark).collect()) == before
     assert sum(r[-1] for r in before) == 10
+
+
+def test_out_of_range_event_time_is_quarantined(spark):
+    # Made-up messages: one valid, one with an epoch value no timestamp can hold.
+    rows = [(0, 1, dt.datetime(2019, 1, 1), "1546300801000 north a 1 1"),
+            (0, 2, dt.datetime(2019, 1, 1), "999999999999999999 north a 1 1")]
+    feed = spark.createDataFrame(rows, AD_CLICK_FEED)
+    assert [r.kafka_offset for r in ads.valid_clicks(feed).collect()] == [1]
+    assert [r.kafka_offset for r in ads.quarantined_messages(feed).collect()] == [2]
