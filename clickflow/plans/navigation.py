@@ -160,3 +160,16 @@ bfs(page_id, distance) AS (
   UNION
   SELECT e.b, bfs.distance + 1 FROM bfs JOIN e ON e.a = bfs.page_id WHERE bfs.distance < 100)
 SELECT page_id, CAST(min(distance) AS INTEGER) AS distance FROM bfs GROUP BY page_id"""
+
+PAGE_FUNNEL_ORDERED_SQL = f"""
+WITH s AS (
+  SELECT session_id,
+         list_reduce(list_prepend(CAST(0 AS BIGINT), list(page_id ORDER BY action_time, page_id)),
+                     lambda acc, x: CASE WHEN acc < 7 AND x = [1, 2, 3, 4, 5, 6, 7][acc + 1] THEN acc + 1 ELSE acc END)
+           AS reached
+  FROM {_r.SEQUENCED} GROUP BY session_id),
+st AS (SELECT k AS step, count(*) FILTER (WHERE reached >= k) AS sessions FROM s, range(1, 8) r(k) GROUP BY k)
+SELECT CAST(step AS INTEGER) AS step, CAST(step AS BIGINT) AS page_id, sessions,
+       sessions / NULLIF(lag(sessions) OVER (ORDER BY step), 0) AS rate_from_previous,
+       sessions / NULLIF(first_value(sessions) OVER (ORDER BY step), 0) AS rate_from_first
+FROM st"""
