@@ -21,7 +21,7 @@ from clickflow.operators.ranking import top_n
 from clickflow.operators.sequences import gap_sessions
 from clickflow.plans import reference_sql as _r
 from clickflow.plans.clickstream import action_kind, is_click
-from clickflow.session import scratch_dir
+from clickflow.session import scratch_dir, ship_package
 from clickflow.sinks.files import write_table
 from clickflow.sources.tables import USER_VISIT_ACTION, read_table
 
@@ -295,6 +295,7 @@ def sample_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_keyword_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     return search_keyword_top10(_actions(spark, data_dir))
 
 

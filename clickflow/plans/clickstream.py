@@ -27,6 +27,7 @@ from clickflow.operators.joins import join_bounded, semi_join_bounded
 from clickflow.operators.ranking import top_n, top_n_per_group
 from clickflow.operators.sequences import with_next
 from clickflow.plans import reference_sql as _r
+from clickflow.session import ship_package
 from clickflow.sources.tables import read_table
 
 #: Page flow used when none is given: pages 1 to 7 in order.
@@ -456,6 +457,7 @@ def approx_dwell_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_category_session_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     return approx_category_session_top10(_actions(spark, data_dir))
 
 

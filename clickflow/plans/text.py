@@ -15,6 +15,7 @@ from clickflow.functions.text import casefolded_words
 from clickflow.operators.ranking import top_n
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.plans import reference_sql as _r
+from clickflow.session import ship_package
 from clickflow.sinks.files import write_tsv
 from clickflow.sources.tables import read_table
 
@@ -68,10 +69,12 @@ def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_casefold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     return word_count_casefold(_lines(spark, data_dir))
 
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     return approx_top_words(_lines(spark, data_dir))
 
 

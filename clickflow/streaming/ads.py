@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
-from clickflow.session import scratch_dir
+from clickflow.session import scratch_dir, ship_package
 from clickflow.sources.tables import read_stream_table
 from clickflow.streaming.stores import INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
 
@@ -470,6 +470,7 @@ def ad_blacklist_counters_job(spark: SparkSession, data_dir: str,
 
 def ad_blacklist_stateful_job(spark: SparkSession, data_dir: str,
                               min_clicks: int = batch.STATEFUL_MIN_CLICKS) -> DataFrame:
+    ship_package(spark)
     root = scratch_dir(spark, "ad_blacklist_stateful")
     blacklist = set_store(f"{root}/blacklist", "user_id")
     _run(start_blacklist_stateful(click_stream(_feed_stream(spark, data_dir)), blacklist,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.session import scratch_dir
+from clickflow.session import scratch_dir, ship_package
 from clickflow.sources.tables import read_stream_table
 from clickflow.streaming import ads
 from clickflow.streaming.stores import INCREMENT, KeyedStore, compact, counts_store, set_store
@@ -78,6 +78,7 @@ def _wait_all(queries: dict[str, StreamingQuery]) -> None:
 
 def realtime_ad_entry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all ad jobs on the feed table to its end and report batches and stored keys per job."""
+    ship_package(spark)
     root = scratch_dir(spark, "realtime_ads")
     queries = start_ad_jobs(lambda: read_stream_table(spark, data_dir, "ad_click_feed"), root)
     _wait_all(queries)
