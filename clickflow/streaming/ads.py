@@ -96,25 +96,34 @@ def _days_of(df: DataFrame) -> list:
 
 
 def start_click_totals(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       compact_every: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Running clicks per (day, area, city, ad) in checkpointed state; each micro-batch
-    upserts only the keys whose totals changed, as absolute values."""
-    store.initialise(clicks.sparkSession)
+    upserts only the keys whose totals changed, as absolute values. ``compact_every`` folds
+    the store log into a snapshot every that many batches."""
+    spark = clicks.sparkSession
+    store.initialise(spark)
     totals = batch.click_totals(clicks)
-    return _start(totals, checkpoint, store.write_batch, "update", trigger or {"availableNow": True})
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        store.write_batch(df, batch_id)
+        store.maybe_compact(spark, batch_id, compact_every)
+
+    return _start(totals, checkpoint, publish, "update", trigger or {"availableNow": True})
 
 
 def start_click_increments(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           compact_every: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Per-batch click counts per (day, area, city, ad) added to stored counters.
 
     No aggregation state: each micro-batch writes its own counts under its batch id, and the
     counters are their sum, so a retried batch replaces its counts instead of adding twice.
     """
-    store.initialise(clicks.sparkSession)
+    spark = clicks.sparkSession
+    store.initialise(spark)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         store.write_batch(batch.click_totals(df), batch_id)
+        store.maybe_compact(spark, batch_id, compact_every)
 
     return _start(clicks, checkpoint, publish, "append", trigger or {"availableNow": True})
 

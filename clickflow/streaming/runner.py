@@ -50,8 +50,9 @@ def start_ad_jobs(feed: Callable[[], DataFrame], root: str, trigger: dict | None
         return ads.click_stream(feed())
 
     return {
-        "ad_click_totals": ads.start_click_totals(clicks(), s["totals"], f"{cp}/totals", trigger),
-        "ad_click_increments": ads.start_click_increments(clicks(), s["increments"], f"{cp}/increments", trigger),
+        "ad_click_totals": ads.start_click_totals(clicks(), s["totals"], f"{cp}/totals", trigger=trigger),
+        "ad_click_increments": ads.start_click_increments(clicks(), s["increments"], f"{cp}/increments",
+                                                          trigger=trigger),
         "area_ads_top3": ads.start_area_top_ads(clicks(), s["top_totals"], s["top3"], f"{cp}/top3", trigger=trigger),
         "ad_click_trend": ads.start_click_trend(clicks(), s["trend"], f"{cp}/trend", trigger=trigger),
         "ad_blacklist_counters": ads.start_blacklist_with_counters(
