@@ -15,8 +15,8 @@ from clickflow.functions.text import casefolded_words
 from clickflow.operators.ranking import top_n
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.plans import reference_sql as _r
-from clickflow.session import ship_package
-from clickflow.sinks.files import write_tsv
+from clickflow.session import scratch_dir, ship_package
+from clickflow.sinks.files import read_tsv_pairs, write_tsv
 from clickflow.sources.tables import read_table
 
 
@@ -61,7 +61,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count(_lines(spark, data_dir))
+    """Count the tokens, write ``word TAB count`` lines sorted by word to a fresh folder, and
+    return the counts read back from those lines."""
+    target = scratch_dir(spark, "word_count")
+    write_word_count(word_count(_lines(spark, data_dir)), target)
+    return read_tsv_pairs(spark, target, "word", "count")
 
 
 def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:

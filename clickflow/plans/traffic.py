@@ -75,7 +75,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phone_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return phone_flow(_lines(spark, data_dir))
+    """Total traffic per phone: rejected lines set aside and ``phone TAB up TAB down TAB sum``
+    lines written sorted by phone to a fresh folder; returns the totals read back from them."""
+    lines = _lines(spark, data_dir)
+    target = scratch_dir(spark, "phone_flow")
+    rejected_flow_lines(lines).write.parquet(f"{target}/rejected")
+    write_phone_flow(phone_flow(lines), f"{target}/totals")
+    parts = F.split(F.col("value"), "\t", -1)
+    return (spark.read.option("lineSep", "\n").text(f"{target}/totals")
+            .select(F.get(parts, 0).alias("phone"),
+                    *[F.get(parts, i).cast("bigint").alias(c)
+                      for i, c in enumerate(["up_flow", "down_flow", "sum_flow"], start=1)]))
 
 
 def parse_flow_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

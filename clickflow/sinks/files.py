@@ -74,3 +74,11 @@ def read_sequence_file(spark, path: str) -> DataFrame:
 def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column`` (no header, no quoting)."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
+
+
+def read_tsv_pairs(spark, path: str, key: str, value: str) -> DataFrame:
+    """Read ``key TAB value`` lines back, splitting at the last tab (keys may hold tabs)."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    pattern = r"(?s)^(.*)\t(-?[0-9]+)\z"
+    return lines.select(F.regexp_extract("value", pattern, 1).alias(key),
+                        F.regexp_extract("value", pattern, 2).cast("bigint").alias(value))
