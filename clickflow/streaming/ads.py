@@ -37,15 +37,22 @@ COUNTER_KEYS = [("day", T.DateType()), ("user_id", T.StringType()), ("ad_id", T.
 
 
 def click_stream(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-                 keep_value: bool = False) -> DataFrame:
+                 keep_value: bool = False, watermark_column: str = "arrival_ts") -> DataFrame:
     """Valid clicks of a feed stream, each (partition, offset) once.
 
-    Repeats of a position carry the same arrival time; the dedupe state of a position is
-    dropped once the arrival-time watermark has moved ``redelivery_window`` past it.
+    Repeats of a position carry the same arrival and event time; the dedupe state of a
+    position is dropped once the watermark on ``watermark_column`` has moved
+    ``redelivery_window`` past it. The default, arrival time, never drops a click for being
+    late in event time; ``"event_ts"`` puts the stream's watermark on event time instead, as
+    event-time operators that close their state (sessions in append mode) need.
     """
-    unique = (feed.withWatermark("arrival_ts", redelivery_window)
-              .dropDuplicatesWithinWatermark(POSITION))
-    return batch.valid_clicks(unique, dedupe=False, keep_value=keep_value)
+    if watermark_column == "arrival_ts":
+        unique = (feed.withWatermark("arrival_ts", redelivery_window)
+                  .dropDuplicatesWithinWatermark(POSITION))
+        return batch.valid_clicks(unique, dedupe=False, keep_value=keep_value)
+    clicks = batch.valid_clicks(feed, dedupe=False, keep_value=keep_value)
+    return (clicks.withWatermark(watermark_column, redelivery_window)
+            .dropDuplicatesWithinWatermark(POSITION))
 
 
 def publish_non_empty(publish: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -291,23 +298,24 @@ def sessions_store(root: str) -> KeyedStore:
 
 
 def start_user_sessions(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                        gap_seconds: int = 300, watermark: str | None = None,
+                        gap_seconds: int = 300, closed_only: bool = False,
                         trigger: dict | None = None) -> StreamingQuery:
     """Click sessions per user, closed after ``gap_seconds`` without a click.
 
-    Without ``watermark`` no click is ever dropped as late: sessions stay open in the
-    checkpointed state and each micro-batch rewrites the full session table (complete mode),
-    which readers take from the latest batch. With a ``watermark`` state is bounded and only
-    closed sessions are appended; clicks later than the watermark are then dropped.
+    By default no click is ever dropped as late: sessions stay open in the checkpointed state
+    and each micro-batch rewrites the full session table (complete mode), which readers take
+    from the latest batch. With ``closed_only`` state is bounded: only sessions the event-time
+    watermark has passed are appended, so ``clicks`` must carry that watermark
+    (``click_stream(feed, watermark_column="event_ts")``) and clicks behind it are dropped.
+    Read the result with :func:`read_user_sessions`.
     """
     store.initialise(clicks.sparkSession)
-    source = clicks.withWatermark("event_ts", watermark) if watermark else clicks
     gap = f"{gap_seconds * 1000 + 1} milliseconds"
-    sessions = (source.groupBy("user_id", F.session_window("event_ts", gap))
+    sessions = (clicks.groupBy("user_id", F.session_window("event_ts", gap))
                 .agg(F.min("event_ts").alias("first_click"), F.max("event_ts").alias("last_click"),
                      F.count("*").alias("clicks"), F.size(F.collect_set("ad_id")).cast("bigint").alias("distinct_ads"))
                 .select("user_id", "first_click", "last_click", "clicks", "distinct_ads"))
-    return _start(sessions, checkpoint, store.write_batch, "append" if watermark else "complete",
+    return _start(sessions, checkpoint, store.write_batch, "append" if closed_only else "complete",
                   trigger or {"availableNow": True})
 
 
@@ -318,6 +326,14 @@ def latest_snapshot(spark: SparkSession, store: KeyedStore) -> DataFrame:
     return log.where(F.col("batch_id") == F.lit(newest)).select(*store.schema.fieldNames())
 
 
+def read_user_sessions(spark: SparkSession, store: KeyedStore, closed_only: bool = False) -> DataFrame:
+    """The session table written by :func:`start_user_sessions` with the same ``closed_only``:
+    the newest full rewrite, or every closed session appended so far."""
+    if closed_only:
+        return store.read(spark)
+    return latest_snapshot(spark, store)
+
+
 # --- redelivery removal by message text ------------------------------------------------------
 
 _FIRST_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
@@ -491,7 +507,7 @@ def ad_click_user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ad_click_user_sessions")
     store = sessions_store(f"{root}/sessions")
     _run(start_user_sessions(click_stream(_feed_stream(spark, data_dir)), store, f"{root}/checkpoint"))
-    return latest_snapshot(spark, store)
+    return read_user_sessions(spark, store)
 
 
 def ad_feed_dedupe_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,15 @@ def test_run_conditions_parse():
     c = RunConditions.from_json('{"startDate": "2026-03-01", "endDate": " ", "targetPageFlow": "3, 4,5"}')
     assert (c.start, c.end, list(c.flow)) == ("2026-03-01", " ", [3, 4, 5])
     assert list(RunConditions.from_json("").flow) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_sessions_with_a_watermark_append_closed_sessions(spark):
+    # Made-up clicks: two sessions of one user, then a click far later that closes them.
+    folder, root = tempfile.mkdtemp(prefix="f-"), tempfile.mkdtemp(prefix="w-")
+    _drop(spark, folder, "a", [_click(0, 0), _click(1, 100), _click(2, 1000)], AD_CLICK_FEED, 1_000_000)
+    _drop(spark, folder, "b", [_click(3, 90000)], AD_CLICK_FEED, 1_000_100)
+    store = sads.sessions_store(f"{root}/store")
+    clicks = sads.click_stream(_feed_stream(spark, folder), "10 minutes", watermark_column="event_ts")
+    _wait(sads.start_user_sessions(clicks, store, f"{root}/cp", closed_only=True))
+    rows = sads.read_user_sessions(spark, store, closed_only=True).orderBy("first_click").collect()
+    assert [r.clicks for r in rows] == [2, 1]
