@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import (
@@ -49,3 +51,20 @@ def test_day_and_bucket_arithmetic_ignore_session_time_zone(spark):
         assert row.b == 1772323190000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _java_split(s: str, sep: str) -> list[str]:
+    if s == "":
+        return [""]
+    parts = s.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.text(alphabet="a,b ", max_size=8), min_size=1, max_size=40))
+def test_split_matches_java_rules(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.p for r in df.select(split_dropping_trailing("s", ",").alias("p")).collect()]
+    assert got == [_java_split(v, ",") for v in values]
