@@ -3,9 +3,9 @@
 A plain ``lead`` over ``Window.partitionBy(session)`` sends a whole session to one task. A
 crawler session can hold a large share of all rows, so here the session is cut into pieces by
 a split column that never decreases along the sort order (for action times, the minute). The
-lead is taken inside each piece, and only the last row of a piece looks up the first row of
-the next non-empty piece; those first rows are marked in the same window pass and form a
-per-piece table that is tiny next to the data.
+lead is taken inside each piece; the first and last row of each piece then go through a
+second, small window per session, where each piece's last row meets the next piece's first
+row. Only those boundary rows (at most two per piece) are shuffled a second time.
 """
 
 from __future__ import annotations
@@ -38,26 +38,26 @@ def with_next(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str
     piece = "_piece"
     pieced = df.withColumn(piece, split)
     w = Window.partitionBy(*parts, piece).orderBy(*order_by)
-    inner = pieced
+    marked = pieced
     for c in carry:
-        inner = inner.withColumn(prefix + c, F.lead(c).over(w))
-    inner = (inner.withColumn("_inner_next", F.lead(F.lit(True)).over(w).isNotNull())
-             .withColumn("_is_first", F.lag(F.lit(True)).over(w).isNull()))
-
-    # First row of every piece (marked in the same window pass, so the shuffle is shared),
-    # then the first row of the following piece of the same partition.
-    first = inner.where("_is_first").select(*parts, piece, *[F.col(c).alias("_v_" + c) for c in carry])
-    w_piece = Window.partitionBy(*parts).orderBy(piece)
-    following = first.select(*parts, piece, F.lead(F.struct(*[F.col("_v_" + c) for c in carry]))
-                             .over(w_piece).alias("_following"))
-
-    joined = inner.join(following, [*parts, piece], "left")
-    out = joined
+        marked = marked.withColumn(prefix + c, F.lead(c).over(w))
+    marked = (marked.withColumn("_inner_next", F.lead(F.lit(True)).over(w).isNotNull())
+              .withColumn("_is_first", F.lag(F.lit(True)).over(w).isNull()))
+
+    # Rows with a successor inside their piece are done.
+    inside = marked.where("_inner_next").withColumn("has_next", F.lit(True))
+
+    # The first and last row of every piece (at most two rows per piece) are ordered per
+    # partition; there the row after a piece's last row is the next piece's first row. Both
+    # branches read the one shuffle of the data, and no join is needed.
+    boundary = marked.where(~F.col("_inner_next") | F.col("_is_first"))
+    w_edges = Window.partitionBy(*parts).orderBy(*order_by, F.col("_inner_next").desc())
+    stitched = boundary
     for c in carry:
-        out = out.withColumn(prefix + c, F.when(F.col("_inner_next"), F.col(prefix + c))
-                             .otherwise(F.col("_following")["_v_" + c]))
-    out = out.withColumn("has_next", F.col("_inner_next") | F.col("_following").isNotNull())
-    return out.drop(piece, "_inner_next", "_is_first", "_following")
+        stitched = stitched.withColumn(prefix + c, F.lead(c).over(w_edges))
+    stitched = stitched.withColumn("has_next", F.lead(F.lit(True)).over(w_edges).isNotNull())
+    last = stitched.where(~F.col("_inner_next"))
+    return inside.unionByName(last).drop(piece, "_inner_next", "_is_first")
 
 
 def running_ordinal(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
