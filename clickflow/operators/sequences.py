@@ -66,7 +66,8 @@ def running_ordinal(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
     ``order_by`` must be a total order inside a group and ``split`` non-decreasing along it.
     Rows are numbered inside each (group, piece) and shifted by the row count of the group's
-    earlier pieces, so a hot group is numbered by many tasks instead of one.
+    earlier pieces, so a hot group is numbered by many tasks instead of one. ``keys`` and
+    ``split`` must be non-null: rows with a null there are left out.
     """
     piece = "_piece"
     pieced = df.withColumn(piece, split)
@@ -86,6 +87,7 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, split: Colu
     ``gap_seconds`` apart (equal times stay together). Adds ``session_start``. The window work
     runs per (key, piece); each piece learns the previous piece's last time and latest session
     start from small per-piece aggregates, so a very active key is spread over many tasks.
+    ``key``, ``ts`` and ``split`` must be non-null: rows with a null there are left out.
     """
     piece = "_piece"
     pieced = df.withColumn(piece, split)
