@@ -20,7 +20,7 @@ BASE = dt.datetime(2026, 3, 1, 0, 0, 0)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 rows_strategy = st.lists(
-    st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.integers(0, 3000), st.integers(1, 4)),
+    st.tuples(st.sampled_from(["s1", "s2", "s3", None]), st.integers(0, 3000), st.integers(1, 4)),
     min_size=1, max_size=60)
 
 
