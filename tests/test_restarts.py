@@ -115,3 +115,14 @@ def test_sessions_with_a_watermark_append_closed_sessions(spark):
     _wait(sads.start_user_sessions(clicks, store, f"{root}/cp", closed_only=True))
     rows = sads.read_user_sessions(spark, store, closed_only=True).orderBy("first_click").collect()
     assert [r.clicks for r in rows] == [2, 1]
+
+
+def test_run_conditions_are_read_from_a_file(spark):
+    from clickflow.plans.reports import read_conditions
+
+    folder = tempfile.mkdtemp(prefix="cond-")
+    path = os.path.join(folder, "conditions.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{\n  "startDate": "2026-03-02",\n  "endDate": "2026-03-09",\n  "targetPageFlow": "2,3"\n}\n')
+    c = read_conditions(spark, path)
+    assert (c.start, c.end, list(c.flow)) == ("2026-03-02", "2026-03-09", [2, 3])
