@@ -1,7 +1,7 @@
 """Words, spans and hashes of whole batches of texts, computed on their UTF-8 bytes with numpy.
 
 Every operator that reads long texts starts here: a batch of Arrow strings is cut into pieces
-of about a megabyte, each a flat byte array with the offsets of its texts, so that memory
+of some hundred kilobytes, each a flat byte array with the offsets of its texts, so that memory
 stays bounded whatever the batch holds, and no text is looked at character by character.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: ASCII upper case to lower case, every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
