@@ -20,8 +20,8 @@ def test_held_out_documents_are_told_apart(spark, sf_dir):
 
 def test_statistics(spark):
     row = documents(spark, ["One one TWO\nOne one TWO\nabc! *** 12"]).select(quality_rules.statistics("text").alias("s")).first().s
-    assert (row.n_words, row.distinct_words, row.repeated_next, row.lone_symbols, row.symbol_ends) == (9, 5 / 9, 2 / 9, 0, 1 / 9)
-    assert (row.words_per_line, round(row.repeated_lines, 3), row.top_word, row.upper) == (3, 0.333, 4 / 9, 10 / 36)
+    assert (row.n_words, row.distinct_words, row.repeated_next, row.lone_symbols, row.symbol_ends) == (9, 5 / 9, 2 / 9, 0, 2 / 9)
+    assert (row.words_per_line, round(row.repeated_lines, 3), row.top_word, row.upper) == (3, 0.333, 4 / 9, 8 / 35)
     odd = documents(spark, ODD_TEXTS).select(quality_rules.statistics("text").alias("s")).select("s.*").collect()
     assert len(odd) == len(ODD_TEXTS) and all(v is not None and v >= 0 for r in odd for v in r)
     assert set(odd[0]) == set(odd[1]) == {0.0}
