@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links of a node with itself count as a component of one; rows with a null end are ignored.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("a IS NOT NULL AND b IS NOT NULL")
+    links = links.where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
     edges = _distinct_pairs(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
     before = None
     while True:
