@@ -35,8 +35,8 @@ FREQUENT_WORDS = 1 << 20
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _UNSEEN = np.uint64(0xD1342543DE82EF95)
-_PIECE = 1 << 22
-_FLUSH = 1 << 21
+_PIECE = 1 << 20
+_FLUSH = 1 << 20
 
 
 class Tokens(NamedTuple):
