@@ -1,10 +1,11 @@
 """Long byte strings that occur more than once in a corpus, found in a sparse suffix order.
 
 Two equal strings of ``length`` bytes hold the same short substrings, so they also agree in the one
-with the smallest hash, their anchor. Anchors are counted over the corpus first. Only stretches
-whose anchor occurs again are sent on, to the task of that anchor, where the suffixes that start
-in them are sorted by their first ``length`` bytes; equal neighbours are repeats. Larger
-groups than fit in memory are sorted in runs on disk that a priority queue merges.
+with the smallest hash, their anchor. Anchors are counted over the corpus first. Stretches whose anchor
+occurs again are compared by digest: if all of an anchor are equal, all of it repeats. Only the
+others are sent on, to the task of their anchor, where the suffixes that start in them are
+sorted by their first ``length`` bytes; equal neighbours are repeats. Larger groups than fit in
+memory are sorted in runs on disk that a priority queue merges.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ def _anchor_counts(length: int):
     return run
 
 
-def _stretches(known, length: int):
+def _stretches(known, length: int, contents: bool):
+    """Runs of strings that share an anchor of the filter, with their bytes or only a digest of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = known.value
         for batch in batches:
@@ -89,11 +91,15 @@ def _stretches(known, length: int):
                 owner = np.searchsorted(piece.offsets, begin, "right") - 1
                 data = piece.data.tobytes()
                 texts = [data[a:b + length - 1] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                rows = pa.array(owner + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(rows), batch.column(2).take(rows), pa.array(begin - piece.offsets[owner]), pa.array(anchor[begin].view(np.int64)),
-                     pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in texts], pa.binary()), pa.array(texts, pa.binary())],
-                    ["key1", "key2", "start", "anchor", "digest", "content"])
+                anchors = pa.array(anchor[begin].view(np.int64))
+                digests = pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in texts], pa.binary())
+                if contents:
+                    yield pa.RecordBatch.from_arrays([anchors, digests, pa.array(texts, pa.binary())], ["anchor", "digest", "content"])
+                else:
+                    rows = pa.array(owner + row)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(1).take(rows), batch.column(2).take(rows), pa.array(begin - piece.offsets[owner]),
+                         pa.array(end - begin + length - 1), anchors, digests], ["key1", "key2", "start", "size", "anchor", "digest"])
                 row += piece.rows
 
     return run
@@ -177,21 +183,31 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     ensure_checkpoint_dir(spark)
     texts = docs.where(F.octet_length(text_column) >= length).select(F.col(text_column).alias("text"), *text_keys(text_column))
     anchors = texts.select("text").mapInArrow(_anchor_counts(length), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    bits = anchors.groupBy(F.shiftrightunsigned("anchor", 64 - FILTER_BITS).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, CAST(anchor & 63 AS INT)))").alias("bits")).toArrow()
-    cells = np.zeros(1 << FILTER_BITS, np.uint64)
-    cells[bits["cell"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    schema = "key1 long, key2 long, start long, anchor long, digest binary, content binary"
-    found = texts.mapInArrow(_stretches(spark.sparkContext.broadcast(cells), length), schema)
+    schema = "key1 long, key2 long, start long, size long, anchor long, digest binary"
+    owners = texts.mapInArrow(_stretches(_filter(anchors), length, False), schema).checkpoint()
+    equal = owners.groupBy("anchor", "digest").agg(F.first("size").alias("size"), F.count("*").alias("n"))
+    anchors = equal.groupBy("anchor").agg(F.count("*").alias("kinds"), F.first("digest").alias("digest"), F.first("size").alias("size"), F.sum("n").alias("n"))
+    copies = F.expr("kinds = 1 AND n > 1")
+    whole = anchors.where(copies).select("digest", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans"))
+    found = texts.mapInArrow(_stretches(_filter(anchors.where(~copies)), length, True), "anchor long, digest binary, content binary")
     # Equal stretches are sorted once, whatever their number.
     distinct = found.groupBy("anchor", "digest").agg(F.first("content").alias("content"), F.count("*").alias("n"))
     groups = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "content", "n")
-    repeats = groups.mapInArrow(_repeats(length), "digest binary, spans array<struct<start:long,end:long>>").checkpoint()
-    owners = found.select("key1", "key2", "start", "digest").distinct()
+    repeats = groups.mapInArrow(_repeats(length), "digest binary, spans array<struct<start:long,end:long>>").unionByName(whole)
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
-    return owners.join(repeats, "digest").select("key1", "key2", moved.alias("spans")).groupBy("key1", "key2").agg(
+    return owners.select("key1", "key2", "start", "digest").distinct().join(repeats, "digest").select("key1", "key2", moved.alias("spans")).groupBy("key1", "key2").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
+def _filter(anchors: DataFrame):
+    """Broadcast bits that are set for all the anchors, and for few others."""
+    cell = F.shiftrightunsigned("anchor", 64 - FILTER_BITS).alias("cell")
+    bits = anchors.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, CAST(anchor & 63 AS INT)))").alias("bits")).toArrow()
+    cells = np.zeros(1 << FILTER_BITS, np.uint64)
+    cells[bits["cell"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return anchors.sparkSession.sparkContext.broadcast(cells)
+
+
 def text_keys(text_column: str):
     """Two independent 64-bit hashes that stand for a text."""
     return F.xxhash64(text_column).alias("key1"), F.xxhash64(F.lit(7), text_column).alias("key2")
