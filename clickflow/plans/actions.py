@@ -57,10 +57,11 @@ def ingest_actions(actions: DataFrame, table_path: str, quarantine_path: str) ->
     """Load actions into a Parquet table partitioned by ``action_day``.
 
     Re-running replaces exactly the days it loads (dynamic partition overwrite), so rows are
-    never doubled; rejected rows are appended to the quarantine with their reason.
+    never doubled; rejected rows replace those of the same load dates in the quarantine.
     """
     write_table(typed_actions(actions), table_path, partition_by=["action_day"], mode="overwrite")
-    write_table(rejected_actions(actions), quarantine_path, mode="append")
+    rejected = rejected_actions(actions).withColumn("load_date", F.col("date"))
+    write_table(rejected, quarantine_path, partition_by=["load_date"], mode="overwrite")
 
 
 QUALITY_CHECKS = ["action_time_null", "action_time_format", "date_mismatch", "page_id_null",
@@ -187,8 +188,10 @@ def gender_category_clicks(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 def product_channel(extend_info: str | Column = "extend_info") -> Column:
     """``channel`` member of a JSON object when it is a string, else ``'unknown'``."""
-    doc = F.try_parse_json(F.col(extend_info) if isinstance(extend_info, str) else extend_info)
-    member = F.try_variant_get(doc, "$.channel", "variant")
+    text = F.trim(F.col(extend_info) if isinstance(extend_info, str) else extend_info)
+    # The parser ignores what follows a document; inside a list nothing may follow it.
+    doc = F.try_parse_json(F.when(text.startswith("{") & text.endswith("}"), F.concat(F.lit("["), text, F.lit("]"))))
+    member = F.when(F.try_variant_get(doc, "$[1]", "variant").isNull(), F.try_variant_get(doc, "$[0].channel", "variant"))
     is_text = F.schema_of_variant(member) == F.lit("STRING")
     return F.coalesce(F.when(is_text, F.try_variant_get(member, "$", "string")), F.lit("unknown"))
 

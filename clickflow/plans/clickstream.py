@@ -23,6 +23,7 @@ from clickflow.functions.columns import (
     is_strict_action_time,
     split_dropping_trailing,
 )
+from clickflow.functions.text import WHITE_SPACE
 from clickflow.operators.joins import join_bounded, semi_join_bounded
 from clickflow.operators.ranking import top_n, top_n_per_group
 from clickflow.operators.sequences import with_next
@@ -198,7 +199,7 @@ def daily_category_top10(actions: DataFrame, n: int = 10) -> DataFrame:
 def normalised_area(c: str | Column = "area") -> Column:
     """Area names trimmed of white space and lower-cased."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    return F.lower(F.trim(col, F.lit(WHITE_SPACE)))
 
 
 def area_category_top10(actions: DataFrame, cities: DataFrame, n: int = 10) -> DataFrame:

@@ -24,9 +24,9 @@ def packable_files(files: DataFrame) -> DataFrame:
     return files.where(~name.startswith(".") & ~name.startswith("_")).select("path", "content")
 
 
-def pack_small_files(files: DataFrame, container_path: str) -> int:
-    """Write the packable files as path-keyed SequenceFile containers; returns the file count."""
-    return write_sequence_file(packable_files(files), container_path)
+def pack_small_files(files: DataFrame, container_path: str, containers: int = 1) -> int:
+    """Write the packable files into path-keyed SequenceFile containers, one unless told otherwise; returns their number."""
+    return write_sequence_file(packable_files(files), container_path, files=containers)
 
 
 def container_listing(records: DataFrame) -> DataFrame:

@@ -63,11 +63,11 @@ def hop_edges(actions: DataFrame) -> DataFrame:
     return session_hops(actions).groupBy("from_page", "to_page").agg(F.count("*").alias("hops"))
 
 
-def hop_distance(actions: DataFrame, source: int = 1, checkpoint_every: int = 5) -> DataFrame:
+def hop_distance(actions: DataFrame, source: int = 1) -> DataFrame:
     """Fewest hops from ``source`` to every reachable page (breadth-first, one join per level)."""
     spark = actions.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = hop_edges(actions).select("from_page", "to_page").persist()
+    edges = hop_edges(actions).select("from_page", "to_page").checkpoint()
     visited = spark.createDataFrame([(int(source), 0)], "page_id bigint, distance int")
     frontier = visited
     level = 0
@@ -76,16 +76,11 @@ def hop_distance(actions: DataFrame, source: int = 1, checkpoint_every: int = 5)
         step = (frontier.join(edges, frontier.page_id == edges.from_page)
                 .select(F.col("to_page").alias("page_id")).distinct()
                 .join(visited, "page_id", "left_anti")
-                .withColumn("distance", F.lit(level)))
-        if level % checkpoint_every == 0:
-            step = step.checkpoint()
+                .withColumn("distance", F.lit(level))).checkpoint()
         if step.isEmpty():
             break
         visited = visited.unionByName(step)
-        if level % checkpoint_every == 0:
-            visited = visited.checkpoint()
         frontier = step
-    edges.unpersist()
     return visited
 
 
@@ -100,7 +95,7 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     """
     spark = actions.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = hop_edges(actions)
+    edges = hop_edges(actions).checkpoint()
     out_weight = edges.groupBy("from_page").agg(F.sum("hops").alias("_out"))
     transitions = (edges.join(out_weight, "from_page")
                    .select("from_page", "to_page", (F.col("hops") / F.col("_out")).alias("_p"))
@@ -129,6 +124,8 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
         rank = new.drop("_old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
     return rank.select("page_id", "rank_score")
 
 

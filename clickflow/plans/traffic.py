@@ -11,38 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import split_dropping_trailing
 from clickflow.operators.ranking import top_n
 from clickflow.plans import reference_sql as _r
 from clickflow.session import scratch_dir
 from clickflow.sinks.files import write_tsv
 from clickflow.sources.tables import read_table
 
-#: A used line once trailing tabs are dropped: three or more fields, two integers, and a last
-#: non-empty field. Up to 18 digits always fits a bigint; longer numbers are checked by a cast.
-_USED_SHORT = r"(?s)^(?:[^\t]*\t){3,}[+-]?[0-9]{1,18}\t[+-]?[0-9]{1,18}\t[^\t]+\z"
-_USED_ANY = r"(?s)^(?:[^\t]*\t){3,}([+-]?[0-9]+)\t([+-]?[0-9]+)\t[^\t]+\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
-def _trimmed() -> F.Column:
-    return F.rtrim(F.col("line"), F.lit("\t"))
+def _fields() -> dict[str, F.Column]:
+    """Field count, phone and byte counts, taken from both ends of the line however wide it is."""
+    line = F.rtrim(F.col("line"), F.lit("\t"))
+    tail = F.substring_index(line, "\t", -3)
+    return {
+        "count": F.when(line == "", 0).otherwise(F.length(line) - F.length(F.translate(line, "\t", "")) + 1),
+        "phone": F.substring_index(F.substring_index(line, "\t", 2), "\t", -1),
+        "up_bytes": F.substring_index(tail, "\t", 1),
+        "down_bytes": F.substring_index(F.substring_index(tail, "\t", 2), "\t", -1),
+    }
 
 
 def _used() -> F.Column:
-    t = _trimmed()
-    long_numbers = (t.rlike(_USED_ANY)
-                    & F.regexp_extract(t, _USED_ANY, 1).try_cast("bigint").isNotNull()
-                    & F.regexp_extract(t, _USED_ANY, 2).try_cast("bigint").isNotNull())
-    return F.coalesce(t.rlike(_USED_SHORT) | long_numbers, F.lit(False))
+    fields = _fields()
+    numbers = [fields[c].rlike(_INTEGER) & fields[c].try_cast("bigint").isNotNull() for c in ("up_bytes", "down_bytes")]
+    return F.coalesce((fields["count"] >= 6) & numbers[0] & numbers[1], F.lit(False))
 
 
 def _typed(used_lines: DataFrame) -> DataFrame:
-    # The field array is projected once; the typed columns are read from it.
-    fields = used_lines.select("*", split_dropping_trailing("line", "\t").alias("_f"))
-    n = F.size("_f")
-    return fields.select("*", F.get("_f", 1).alias("phone"),
-                         F.element_at("_f", n - 2).cast("bigint").alias("up_bytes"),
-                         F.element_at("_f", n - 1).cast("bigint").alias("down_bytes")).drop("_f")
+    fields = _fields()
+    return used_lines.select("*", fields["phone"].alias("phone"),
+                             *[fields[c].try_cast("bigint").alias(c) for c in ("up_bytes", "down_bytes")])
 
 
 def parse_flow_lines(lines: DataFrame) -> DataFrame:
@@ -52,8 +51,7 @@ def parse_flow_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_flow_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be used, with their source file and a reason."""
-    fields = F.size(split_dropping_trailing("line", "\t"))
-    reason = F.when(F.coalesce(fields, F.lit(0)) < 6, "too_few_fields").otherwise("bad_byte_count")
+    reason = F.when(F.coalesce(_fields()["count"], F.lit(0)) < 6, "too_few_fields").otherwise("bad_byte_count")
     return lines.where(~_used()).select("source_file", "line", reason.alias("reason"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,26 +41,17 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties or {})
 
 
-def container_parts(df: DataFrame, size_col: str = "content",
-                    target_bytes: int = 256 * 1024 * 1024) -> int:
-    """Number of container files so each holds about ``target_bytes`` (one for small inputs)."""
-    total = df.agg(F.coalesce(F.sum(F.length(size_col)), F.lit(0))).first()[0]
-    return max(1, math.ceil(total / target_bytes))
+def write_sequence_file(df: DataFrame, path: str, key: str = "path", value: str = "content", files: int = 1) -> int:
+    """Write ``(key text, value bytes)`` records as ``files`` Hadoop SequenceFiles, sorted by key.
 
-
-def write_sequence_file(df: DataFrame, path: str, key: str = "path", value: str = "content",
-                        target_bytes: int = 256 * 1024 * 1024) -> int:
-    """Write ``(key text, value bytes)`` records as Hadoop SequenceFiles, sorted by key.
-
-    Records are range-partitioned by key into as many files as the data needs (one file for
-    inputs under ``target_bytes``), each sorted, so part files in name order list the keys in
-    byte order. Returns the number of files written. Readers get ``Text`` keys and
-    ``BytesWritable`` values.
+    With more than one file, records are range-partitioned by key, so part files in name order list
+    the keys in byte order; give a large folder as many files as should be written at once.
+    Returns the number of files. Readers get ``Text`` keys and ``BytesWritable`` values.
     """
-    parts = container_parts(df, value, target_bytes)
-    ordered = (df.select(key, value).repartitionByRange(parts, key).sortWithinPartitions(key))
+    rows = df.select(key, value)
+    ordered = (rows.repartitionByRange(files, key) if files > 1 else rows.repartition(1)).sortWithinPartitions(key)
     ordered.rdd.map(lambda r: (r[0], bytearray(r[1]))).saveAsSequenceFile(path)
-    return parts
+    return files
 
 
 def read_sequence_file(spark, path: str) -> DataFrame:

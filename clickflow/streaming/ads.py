@@ -12,15 +12,12 @@ final store content.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
@@ -28,31 +25,20 @@ from clickflow.session import scratch_dir, ship_package
 from clickflow.sources.tables import read_stream_table
 from clickflow.streaming.stores import INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
 
-#: How long after a position was first delivered a repeat of it is still recognised.
-DEFAULT_REDELIVERY_WINDOW = "6 hours"
-
 TOTAL_KEYS = [("day", T.DateType()), ("area", T.StringType()), ("city", T.StringType()),
               ("ad_id", T.StringType())]
 COUNTER_KEYS = [("day", T.DateType()), ("user_id", T.StringType()), ("ad_id", T.StringType())]
 
 
-def click_stream(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-                 keep_value: bool = False, watermark_column: str = "arrival_ts") -> DataFrame:
+def click_stream(feed: DataFrame, keep_value: bool = False) -> DataFrame:
     """Valid clicks of a feed stream, each (partition, offset) once.
 
-    Repeats of a position carry the same arrival and event time; the dedupe state of a
-    position is dropped once the watermark on ``watermark_column`` has moved
-    ``redelivery_window`` past it. The default, arrival time, never drops a click for being
-    late in event time; ``"event_ts"`` puts the stream's watermark on event time instead, as
-    event-time operators that close their state (sessions in append mode) need.
+    Every position seen stays in the checkpointed state, so a message counts once however late it
+    arrives or is delivered again, and none is dropped for being late. For a feed that outgrows
+    the executors' memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
+    provider, which keeps state on disk.
     """
-    if watermark_column == "arrival_ts":
-        unique = (feed.withWatermark("arrival_ts", redelivery_window)
-                  .dropDuplicatesWithinWatermark(POSITION))
-        return batch.valid_clicks(unique, dedupe=False, keep_value=keep_value)
-    clicks = batch.valid_clicks(feed, dedupe=False, keep_value=keep_value)
-    return (clicks.withWatermark(watermark_column, redelivery_window)
-            .dropDuplicatesWithinWatermark(POSITION))
+    return batch.valid_clicks(feed.dropDuplicates(POSITION), dedupe=False, keep_value=keep_value)
 
 
 def publish_non_empty(publish: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -238,52 +224,24 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
 
 # --- blacklist with counts in stream state ---------------------------------------------------
 
-_BAN_STATE = "days array<int>, ads array<string>, counts array<bigint>, banned boolean"
-
-
-def _ban_counter(min_clicks: int, retain_days: int | None = None):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            days, ads_, counts, banned = state.get
-        else:
-            days, ads_, counts, banned = [], [], [], False
-        if banned:
-            for _ in batches:
-                pass
-            return
-        totals = Counter(dict(zip(zip(days, ads_), counts)))
-        for chunk in batches:
-            totals.update(zip(chunk["day_num"].tolist(), chunk["ad_id"].tolist()))
-        if totals and max(totals.values()) >= min_clicks:
-            state.update(([], [], [], True))
-            yield pd.DataFrame({"user_id": [key[0]]})
-        else:
-            keys = list(totals)
-            if retain_days is not None and keys:
-                newest = max(k[0] for k in keys)
-                keys = [k for k in keys if k[0] > newest - retain_days]
-            state.update(([k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys], False))
-    return update
 
 
 def start_blacklist_stateful(clicks: DataFrame, blacklist: KeyedStore, checkpoint: str,
-                             min_clicks: int = batch.STATEFUL_MIN_CLICKS, retain_days: int | None = None,
+                             min_clicks: int = batch.STATEFUL_MIN_CLICKS,
                              trigger: dict | None = None) -> StreamingQuery:
     """Ban users with at least ``min_clicks`` clicks on one ad in a day; counts in stream state.
 
-    State is kept per user: its (day, ad) counts until the ban, then only the ban flag, so a
-    banned user's later clicks are dropped without being counted. Each micro-batch adds the
-    users it banned to ``blacklist``. Per user, a micro-batch's rows are folded chunk by chunk,
-    never held at once. Counts are kept for ever by default, so a click however late still
-    counts; ``retain_days`` bounds the state by forgetting a user's counts for days more than
-    that many days before the newest day seen for the user.
+    Clicks are counted per (day, user, ad) by a built-in aggregation, combined before the shuffle,
+    so a heavy clicker is no single task. Each micro-batch adds the users whose counts
+    reached the limit to ``blacklist``; counts are kept for ever, so a late click still counts.
     """
     blacklist.initialise(clicks.sparkSession)
-    keyed = clicks.select("user_id", F.datediff("day", F.lit("1970-01-01").cast("date")).alias("day_num"), "ad_id")
-    bans = keyed.groupBy("user_id").applyInPandasWithState(
-        _ban_counter(min_clicks, retain_days), "user_id string", _BAN_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return _start(bans, checkpoint, blacklist.write_batch, "append", trigger or {"availableNow": True})
+    counts = clicks.groupBy("day", "user_id", "ad_id").agg(F.count("*").alias("clicks"))
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        blacklist.write_batch(df.where(F.col("clicks") >= min_clicks).select("user_id").distinct(), batch_id)
+
+    return _start(counts, checkpoint, publish, "update", trigger or {"availableNow": True})
 
 
 # --- click sessions per user -----------------------------------------------------------------
@@ -298,24 +256,21 @@ def sessions_store(root: str) -> KeyedStore:
 
 
 def start_user_sessions(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                        gap_seconds: int = 300, closed_only: bool = False,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        gap_seconds: int = 300, trigger: dict | None = None) -> StreamingQuery:
     """Click sessions per user, closed after ``gap_seconds`` without a click.
 
-    By default no click is ever dropped as late: sessions stay open in the checkpointed state
-    and each micro-batch rewrites the full session table (complete mode), which readers take
-    from the latest batch. With ``closed_only`` state is bounded: only sessions the event-time
-    watermark has passed are appended, so ``clicks`` must carry that watermark
-    (``click_stream(feed, watermark_column="event_ts")``) and clicks behind it are dropped.
+    A click up to and including the gap after the previous one continues its session. No click is
+    dropped as late: sessions stay open in the checkpointed state and each micro-batch rewrites the
+    full session table (complete mode), which readers take from the latest batch.
     Read the result with :func:`read_user_sessions`.
     """
     store.initialise(clicks.sparkSession)
-    gap = f"{gap_seconds * 1000 + 1} milliseconds"
+    gap = f"{gap_seconds} seconds"
     sessions = (clicks.groupBy("user_id", F.session_window("event_ts", gap))
                 .agg(F.min("event_ts").alias("first_click"), F.max("event_ts").alias("last_click"),
                      F.count("*").alias("clicks"), F.size(F.collect_set("ad_id")).cast("bigint").alias("distinct_ads"))
                 .select("user_id", "first_click", "last_click", "clicks", "distinct_ads"))
-    return _start(sessions, checkpoint, store.write_batch, "append" if closed_only else "complete",
+    return _start(sessions, checkpoint, store.write_batch, "complete",
                   trigger or {"availableNow": True})
 
 
@@ -326,11 +281,8 @@ def latest_snapshot(spark: SparkSession, store: KeyedStore) -> DataFrame:
     return log.where(F.col("batch_id") == F.lit(newest)).select(*store.schema.fieldNames())
 
 
-def read_user_sessions(spark: SparkSession, store: KeyedStore, closed_only: bool = False) -> DataFrame:
-    """The session table written by :func:`start_user_sessions` with the same ``closed_only``:
-    the newest full rewrite, or every closed session appended so far."""
-    if closed_only:
-        return store.read(spark)
+def read_user_sessions(spark: SparkSession, store: KeyedStore) -> DataFrame:
+    """The session table written by :func:`start_user_sessions`: its newest full rewrite."""
     return latest_snapshot(spark, store)
 
 
@@ -380,7 +332,6 @@ def read_deduplicated(spark: SparkSession, store: KeyedStore) -> DataFrame:
 # --- parsing with a quarantine --------------------------------------------------------------
 
 def start_feed_parse(feed: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                     redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
                      trigger: dict | None = None) -> StreamingQuery:
     """Parse the feed stream into typed clicks, setting invalid messages aside.
 
@@ -389,8 +340,7 @@ def start_feed_parse(feed: DataFrame, table_path: str, quarantine_path: str, che
     ``batch_id`` folder that a retry overwrites, so nothing is written twice.
     """
     spark = feed.sparkSession
-    unique = (feed.withWatermark("arrival_ts", redelivery_window)
-              .dropDuplicatesWithinWatermark(POSITION))
+    unique = feed.dropDuplicates(POSITION)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         batch.valid_clicks(df, dedupe=False).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")

@@ -234,3 +234,28 @@ def test_out_of_range_event_time_is_quarantined(spark):
     feed = spark.createDataFrame(rows, AD_CLICK_FEED)
     assert [r.kafka_offset for r in ads.valid_clicks(feed).collect()] == [1]
     assert [r.kafka_offset for r in ads.quarantined_messages(feed).collect()] == [2]
+
+
+def test_very_wide_traffic_lines_are_totalled(spark):
+    from clickflow.plans import traffic
+
+    wide = "\t".join(["1", "13800000000", "10.0.0.1", *["x"] * 100_000, "5", "7", "200"])
+    lines = spark.createDataFrame([("a", wide), ("a", "1\t13800000000\t10.0.0.1\t5\t7\t200\t\t"), ("a", "1\t2\t3\t4\t5"), ("a", "\t\t\t"), ("a", None),
+                                   ("a", "1\t2\t3\tx\t5\t6")], "source_file string, line string")
+    assert [tuple(r) for r in traffic.phone_flow(lines).collect()] == [("13800000000", 10, 14, 24)]
+    assert sorted(r.reason for r in traffic.rejected_flow_lines(lines).collect()) == ["bad_byte_count", *["too_few_fields"] * 3]
+
+
+def test_text_after_a_json_document_makes_the_channel_unknown(spark):
+    from clickflow.plans.actions import product_channel
+
+    texts = ['{"channel":"own"}', ' {"channel": "third_party"} ', '{"channel":"own"} junk', '{"channel":"own"} {}', '{"channel":1}', "[]", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "extend_info string").select(product_channel().alias("c")).collect()
+    assert [r.c for r in rows] == ["own", "third_party", *["unknown"] * 5]
+
+
+def test_area_names_lose_all_outer_white_space(spark):
+    from clickflow.plans.clickstream import normalised_area
+
+    rows = spark.createDataFrame([(" North\t",), (" east\n",)], "area string").select(normalised_area().alias("a")).collect()
+    assert [r.a for r in rows] == ["north", "east"]

@@ -105,16 +105,28 @@ def test_run_conditions_parse():
     assert list(RunConditions.from_json("").flow) == [1, 2, 3, 4, 5, 6, 7]
 
 
-def test_sessions_with_a_watermark_append_closed_sessions(spark):
-    # Made-up clicks: two sessions of one user, then a click far later that closes them.
+def test_messages_that_arrive_out_of_order_all_count_once(spark):
+    # Made-up clicks: one file for each partition, days apart in arrival, one position delivered again a day later.
     folder, root = tempfile.mkdtemp(prefix="f-"), tempfile.mkdtemp(prefix="w-")
-    _drop(spark, folder, "a", [_click(0, 0), _click(1, 100), _click(2, 1000)], AD_CLICK_FEED, 1_000_000)
-    _drop(spark, folder, "b", [_click(3, 90000)], AD_CLICK_FEED, 1_000_100)
+    _drop(spark, folder, "a", [_click(0, 3 * 86400), _click(1, 3 * 86400 + 5)], AD_CLICK_FEED, 1_000_000)
+    _drop(spark, folder, "b", [_click(2, 0), _click(3, 86400)], AD_CLICK_FEED, 1_000_100)
+    _drop(spark, folder, "c", [_click(0, 3 * 86400), _click(4, 10)], AD_CLICK_FEED, 1_000_200)
+    store = sads.totals_store(f"{root}/store")
+    feed = spark.readStream.schema(AD_CLICK_FEED).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+    _wait(sads.start_click_totals(sads.click_stream(feed), store, f"{root}/cp"))
+    assert store.read(spark).agg(F.sum("clicks")).first()[0] == 5
+
+
+def test_sessions_join_at_the_gap_and_split_beyond_it(spark):
+    # Made-up clicks: 300.000 s apart, then 300.001 s apart.
+    root = tempfile.mkdtemp(prefix="w-")
+    folder = tempfile.mkdtemp(prefix="f-")
+    rows = [("u", t, "1") for t in (0.0, 300.0, 600.001)]
+    clicks = spark.createDataFrame(rows, "user_id string, t double, ad_id string").select("user_id", F.timestamp_millis(F.round(F.col("t") * 1000).cast("long")).alias("event_ts"), "ad_id")
+    clicks.write.mode("append").parquet(folder)
     store = sads.sessions_store(f"{root}/store")
-    clicks = sads.click_stream(_feed_stream(spark, folder), "10 minutes", watermark_column="event_ts")
-    _wait(sads.start_user_sessions(clicks, store, f"{root}/cp", closed_only=True))
-    rows = sads.read_user_sessions(spark, store, closed_only=True).orderBy("first_click").collect()
-    assert [r.clicks for r in rows] == [2, 1]
+    _wait(sads.start_user_sessions(spark.readStream.schema(clicks.schema).parquet(folder), store, f"{root}/cp"))
+    assert [r.clicks for r in sads.read_user_sessions(spark, store).orderBy("first_click").collect()] == [2, 1]
 
 
 def test_run_conditions_are_read_from_a_file(spark):
