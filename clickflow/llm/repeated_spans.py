@@ -25,8 +25,8 @@ from clickflow.llm.bytescan import byte_values, pieces, span_hashes
 from clickflow.session import ensure_checkpoint_dir
 
 LENGTH = 400
-#: Bytes of the substrings that anchors are chosen from.
-ANCHOR_BYTES = 32
+#: Bytes of the substrings that anchors are chosen from: long ones seldom repeat by themselves.
+ANCHOR_BYTES = 200
 #: Suffixes that a task sorts in memory; each holds ``length`` bytes.
 SUFFIXES_AT_ONCE = 200_000
 #: The filter of repeated anchors has 2^22 cells of 64 bits; a fuller one only lets more through.
@@ -81,7 +81,7 @@ def _stretches(known, length: int, contents: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = known.value
         for batch in batches:
-            row = 0
+            row, distinct = 0, {}
             for piece in pieces(batch.column(0)):
                 _, anchor, whole = _anchored(piece, length)
                 bit = (cells[(anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] >> (anchor & np.uint64(63))) & np.uint64(1)
@@ -91,16 +91,21 @@ def _stretches(known, length: int, contents: bool):
                 owner = np.searchsorted(piece.offsets, begin, "right") - 1
                 data = piece.data.tobytes()
                 texts = [data[a:b + length - 1] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                anchors = pa.array(anchor[begin].view(np.int64))
-                digests = pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in texts], pa.binary())
+                digests = [hashlib.blake2b(t, digest_size=16).digest() for t in texts]
+                anchors = anchor[begin].view(np.int64)
                 if contents:
-                    yield pa.RecordBatch.from_arrays([anchors, digests, pa.array(texts, pa.binary())], ["anchor", "digest", "content"])
+                    for key, digest, text in zip(anchors.tolist(), digests, texts, strict=True):
+                        distinct.setdefault((key, digest), [text, 0])[1] += 1
                 else:
                     rows = pa.array(owner + row)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(1).take(rows), batch.column(2).take(rows), pa.array(begin - piece.offsets[owner]),
-                         pa.array(end - begin + length - 1), anchors, digests], ["key1", "key2", "start", "size", "anchor", "digest"])
+                         pa.array(end - begin + length - 1), pa.array(anchors), pa.array(digests, pa.binary())], ["key1", "key2", "start", "size", "anchor", "digest"])
                 row += piece.rows
+            if contents:
+                columns = [(pa.int64(), [k for k, _ in distinct]), (pa.binary(), [d for _, d in distinct]),
+                           (pa.binary(), [t for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
+                yield pa.RecordBatch.from_arrays([pa.array(v, kind) for kind, v in columns], ["anchor", "digest", "content", "n"])
 
     return run
 
@@ -158,7 +163,10 @@ def _repeats(length: int):
                 if key != anchor:
                     settle()
                     anchor, group = key, []
-                group.append(stretch)
+                if group and group[-1][0] == stretch[0]:
+                    group[-1][2] += stretch[2]
+                else:
+                    group.append(stretch)
             yield _spans_batch(digests, spans)
             digests, spans = [], []
         settle()
@@ -189,10 +197,9 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     anchors = equal.groupBy("anchor").agg(F.count("*").alias("kinds"), F.first("digest").alias("digest"), F.first("size").alias("size"), F.sum("n").alias("n"))
     copies = F.expr("kinds = 1 AND n > 1")
     whole = anchors.where(copies).select("digest", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans"))
-    found = texts.mapInArrow(_stretches(_filter(anchors.where(~copies)), length, True), "anchor long, digest binary, content binary")
-    # Equal stretches are sorted once, whatever their number.
-    distinct = found.groupBy("anchor", "digest").agg(F.first("content").alias("content"), F.count("*").alias("n"))
-    groups = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "content", "n")
+    # Equal stretches are counted by the tasks that find them and sorted once, whatever their number.
+    found = texts.mapInArrow(_stretches(_filter(anchors.where(~copies)), length, True), "anchor long, digest binary, content binary, n long")
+    groups = found.repartition("anchor").sortWithinPartitions("anchor", "digest")
     repeats = groups.mapInArrow(_repeats(length), "digest binary, spans array<struct<start:long,end:long>>").unionByName(whole)
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
     return owners.select("key1", "key2", "start", "digest").distinct().join(repeats, "digest").select("key1", "key2", moved.alias("spans")).groupBy("key1", "key2").agg(
