@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import pickle
 import tempfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,7 +105,7 @@ def _stretches(known, length: int, contents: bool):
                 row += piece.rows
             if contents:
                 columns = [(pa.int64(), [k for k, _ in distinct]), (pa.binary(), [d for _, d in distinct]),
-                           (pa.binary(), [t for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
+                           (pa.binary(), [zlib.compress(t, 1) for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
                 yield pa.RecordBatch.from_arrays([pa.array(v, kind) for kind, v in columns], ["anchor", "digest", "content", "n"])
 
     return run
@@ -166,7 +167,7 @@ def _repeats(length: int):
                 if group and group[-1][0] == stretch[0]:
                     group[-1][2] += stretch[2]
                 else:
-                    group.append(stretch)
+                    group.append([stretch[0], zlib.decompress(stretch[1]), stretch[2]])
             yield _spans_batch(digests, spans)
             digests, spans = [], []
         settle()
@@ -215,6 +216,15 @@ def _filter(anchors: DataFrame):
     return anchors.sparkSession.sparkContext.broadcast(cells)
 
 
+def _member(known):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for keys in batches:
+            key = keys.to_numpy(zero_copy_only=False).view(np.uint64)
+            yield pa.array((known.value[(key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] >> (key & np.uint64(63))) & np.uint64(1) > 0)
+
+    return F.arrow_udf(run, "boolean")
+
+
 def text_keys(text_column: str):
     """Two independent 64-bit hashes that stand for a text."""
     return F.xxhash64(text_column).alias("key1"), F.xxhash64(F.lit(7), text_column).alias("key2")
@@ -245,8 +255,12 @@ def without_repeated_spans(docs: DataFrame, text_column: str = "text", length: i
     Every occurrence of a repeated string goes, the first too. What is kept may end within a
     character, so it is binary; a null text is an empty one.
     """
-    spans = repeated_spans(docs, text_column, length)
-    rows = docs.select(F.struct("*").alias("row"), *text_keys(text_column)).join(spans, ["key1", "key2"], "left")
+    spans = repeated_spans(docs, text_column, length).checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), *text_keys(text_column))
+    # Texts that surely have no spans don't take part in the join.
+    likely = _member(_filter(spans.select(F.col("key1").alias("anchor"))))(F.col("key1"))
+    found = rows.where(likely).join(spans, ["key1", "key2"], "left")
+    rows = found.unionByName(rows.where(~likely).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
     return rows.select("row", cut(F.col("row").getField(text_column), "spans").alias("c")).select("row", "c.*")
 
