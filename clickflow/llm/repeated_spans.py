@@ -29,7 +29,7 @@ LENGTH = 400
 #: Bytes of the substrings that anchors are chosen from: long ones seldom repeat by themselves.
 ANCHOR_BYTES = 200
 #: Suffixes that a task sorts in memory; each holds ``length`` bytes.
-SUFFIXES_AT_ONCE = 200_000
+SUFFIXES_AT_ONCE = 50_000
 #: The filter of repeated anchors has 2^22 cells of 64 bits; a fuller one only lets more through.
 FILTER_BITS = 22
 
@@ -96,7 +96,9 @@ def _stretches(known, length: int, contents: bool):
                 anchors = anchor[begin].view(np.int64)
                 if contents:
                     for key, digest, text in zip(anchors.tolist(), digests, texts, strict=True):
-                        distinct.setdefault((key, digest), [text, 0])[1] += 1
+                        if (key, digest) not in distinct:
+                            distinct[key, digest] = [zlib.compress(text, 1), 0]
+                        distinct[key, digest][1] += 1
                 else:
                     rows = pa.array(owner + row)
                     yield pa.RecordBatch.from_arrays(
@@ -105,7 +107,7 @@ def _stretches(known, length: int, contents: bool):
                 row += piece.rows
             if contents:
                 columns = [(pa.int64(), [k for k, _ in distinct]), (pa.binary(), [d for _, d in distinct]),
-                           (pa.binary(), [zlib.compress(t, 1) for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
+                           (pa.binary(), [t for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
                 yield pa.RecordBatch.from_arrays([pa.array(v, kind) for kind, v in columns], ["anchor", "digest", "content", "n"])
 
     return run
