@@ -29,6 +29,8 @@ BLOCKS = 1 << 17
 #: Output shards that blocks are dealt to.
 SHARDS = 64
 SEED = 17
+#: Sources up to which their table is broadcast to the documents; a longer one is joined.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most_passes: int = MOST_PASSES) -> DataFrame:
@@ -114,14 +116,16 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """The mix itself: rows of ``docs``, each as often as it is taken, in whole documents.
 
     A source's extra pass ends at a place of the seeded order, so each row decides for itself
-    and no text is shuffled. The document in which the pass ends counts as taken if at least
+    and no text is shuffled unless there are more than ``BROADCAST_SOURCES`` sources. The document in which the pass ends counts as taken if at least
     half of it is.
     """
     plan = mixture(docs, id_column, text_column, source_column, seed, **options)
     extra = plan["taken"] - plan["passes"] * plan["size"]
     last = F.when((extra > 0) & (2 * extra >= plan["size"]), F.struct(_unsigned(plan["place"]).alias("order")))
     cuts = plan.groupBy("source").agg(F.max("passes").alias("passes"), F.max(last)["order"].alias("last"))
-    cuts = cuts.withColumnRenamed("source", "same_source")
+    cuts = cuts.withColumnRenamed("source", "same_source").checkpoint()
+    if cuts.count() <= BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
     rows = docs.select(F.struct("*").alias("row"), F.col(source_column).alias("of"), _unsigned(_place(id_column, text_column, seed)).alias("order"))
     rows = rows.join(cuts, rows["of"].eqNullSafe(cuts["same_source"]))
     times = F.col("passes") + F.when(F.col("order") <= F.col("last"), 1).otherwise(0)
