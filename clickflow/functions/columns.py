@@ -70,18 +70,3 @@ def floor_timestamp(ts: str | Column, seconds: int) -> Column:
     micros = F.unix_micros(_col(ts))
     step = seconds * 1_000_000
     return F.timestamp_micros(F.floor(micros / F.lit(step)) * F.lit(step))
-
-
-def epoch_day(ts: str | Column) -> Column:
-    """UTC calendar day of an instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
-def all_digits(c: str | Column) -> Column:
-    """True when ``c`` is one or more ASCII digits."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
-
-
-def md5_hex(c: str | Column) -> Column:
-    """Lower-case hex MD5 of a binary or string column."""
-    return F.md5(_col(c))

@@ -20,10 +20,6 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r\x20\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u
 _WHITE_RUNS = re.compile("[" + re.escape(WHITE_SPACE) + "]+")
 
 
-def _nfc(s: str | None) -> str | None:
-    return None if s is None else unicodedata.normalize("NFC", s)
-
-
 def _is_punct(ch: str) -> bool:
     return unicodedata.category(ch).startswith("P")
 
@@ -66,9 +62,3 @@ def casefolded_words(lines: pd.Series) -> pd.Series:
 def normalised_keyword(values: pd.Series) -> pd.Series:
     """NFC-normalised, white-space-trimmed, lower-cased text; null when nothing is left."""
     return values.map(_normalise_keyword)
-
-
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """NFC normal form of each string."""
-    return values.map(_nfc)

@@ -8,6 +8,8 @@ micro-batch inside the streaming jobs (:mod:`clickflow.streaming.ads`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from clickflow.functions.columns import epoch_millis_to_day, floor_timestamp
 from clickflow.operators.ranking import top_n_per_group
 from clickflow.operators.sequences import running_ordinal
 from clickflow.plans import reference_sql as _r
+from clickflow.session import ensure_checkpoint_dir, scratch_dir
+from clickflow.sinks.files import write_lines
+from clickflow.sinks.keyvalue import export_hash_fields
 from clickflow.sources.tables import read_table
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -134,17 +139,6 @@ def windows_of_buckets(buckets: DataFrame, window_seconds: int = 60, slide_secon
     return buckets.select(F.explode(ends).alias("window_end"), "bucket", "clicks")
 
 
-def click_trend(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
-                bucket_seconds: int = 10) -> DataFrame:
-    """Clicks per (window_end, bucket) for sliding windows over event time.
-
-    Windows cover ``[window_end - window, window_end)`` and end at every multiple of the
-    slide; buckets are event times floored to ``bucket_seconds``. Empty buckets give no row.
-    Counting happens once per bucket; the windows are derived from the bucket counts.
-    """
-    return windows_of_buckets(bucket_counts(clicks, bucket_seconds), window_seconds, slide_seconds)
-
-
 def click_trend_by_arrival(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
                            bucket_seconds: int = 10) -> DataFrame:
     """Clicks per (window_end, bucket) with windows on arrival time and buckets on event time.
@@ -172,15 +166,6 @@ def offending_keys(clicks: DataFrame, min_clicks: int = COUNTER_MIN_CLICKS) -> D
     return day_user_ad_counts(clicks).where(F.col("clicks") >= min_clicks)
 
 
-def banned_users(clicks: DataFrame, min_clicks: int) -> DataFrame:
-    """Users with at least ``min_clicks`` clicks on one ad in one day, each once.
-
-    Dropping a user's clicks after the ban never changes who is banned, so this is also the
-    final blacklist of the streaming jobs.
-    """
-    return offending_keys(clicks, min_clicks).select("user_id").distinct()
-
-
 def click_ordinals(clicks: DataFrame) -> DataFrame:
     """Each click's 1-based position within its (day, user, ad), by event time then position."""
     ordered = running_ordinal(clicks, ["day", "user_id", "ad_id"],
@@ -257,12 +242,31 @@ def ad_click_ordinal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_ordinals(valid_clicks(_feed(spark, data_dir)))
 
 
-def publish_ad_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical_lines(_feed(spark, data_dir))
+def publish_ad_clicks_job(spark: SparkSession, data_dir: str, lines_dir: str | None = None) -> DataFrame:
+    """Write the canonical lines as text to ``lines_dir`` (by default a fresh folder) and return them
+    with their positions."""
+    ensure_checkpoint_dir(spark)
+    lines = canonical_lines(_feed(spark, data_dir)).checkpoint()
+    write_lines(lines, lines_dir or scratch_dir(spark, "published_clicks"))
+    return lines
 
 
-def ad_state_key_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_key_export(click_totals(valid_clicks(_feed(spark, data_dir))))
+def ad_state_key_export_job(spark: SparkSession, data_dir: str,
+                            client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Write the click totals to a key-value store and return what was written.
+
+    ``client_factory`` opens the store's client (see :func:`export_hash_fields`). Without one, the
+    fields go to a table in the session's shared folder, from which a store can be loaded.
+    """
+    ensure_checkpoint_dir(spark)
+    fields = state_key_export(click_totals(valid_clicks(_feed(spark, data_dir))))
+    if client_factory is None:
+        folder = scratch_dir(spark, "key_value_export")
+        fields.write.parquet(folder)
+        return spark.read.parquet(folder)
+    fields = fields.checkpoint()
+    export_hash_fields(fields, client_factory)
+    return fields
 
 
 def ad_offending_keys_job(spark: SparkSession, data_dir: str,

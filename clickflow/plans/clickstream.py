@@ -12,11 +12,13 @@ as written, so ``"1,1, 2"`` yields categories ``1``, ``1`` and `` 2``.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickflow.functions.columns import (
     action_day,
@@ -28,7 +30,8 @@ from clickflow.operators.joins import join_bounded, semi_join_bounded
 from clickflow.operators.ranking import top_n, top_n_per_group
 from clickflow.operators.sequences import with_next
 from clickflow.plans import reference_sql as _r
-from clickflow.session import ship_package
+from clickflow.session import scratch_dir, ship_package
+from clickflow.sinks.files import append_report
 from clickflow.sources.tables import read_table
 
 #: Page flow used when none is given: pages 1 to 7 in order.
@@ -36,6 +39,7 @@ DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 #: Run id used by the ``*_job`` entry points when the caller passes none.
 DEFAULT_TASK_ID = "manual"
 
+logger = logging.getLogger(__name__)
 
 
 def is_click() -> Column:
@@ -131,17 +135,23 @@ def _clicks(actions: DataFrame) -> DataFrame:
 
 
 def category_session_top10(actions: DataFrame, start: str | None = None, end: str | None = None,
-                           task_id: str | None = None, n: int = 10) -> DataFrame:
+                           task_id: str | None = None, n: int = 10,
+                           counted: tuple[Observation, Observation] | None = None) -> DataFrame:
     """For each top-``n`` category, the ``n`` sessions with most clicks on it.
 
     The top categories are a list of at most ``n`` ids, so they are broadcast and the semi
     join drops other clicks before the (category, session) aggregation shuffles anything.
+    ``counted`` observes the number of ``rows`` before and after that join, in the same pass.
     """
     run_id = task_id if task_id is not None else str(uuid.uuid4())
     in_range = in_time_range(actions, start, end)
     top = _top_category_ids(actions, start, end, n)
-    clicks = semi_join_bounded(_clicks(in_range).select("category_id", "session_id"),
-                               top, "category_id", max_rows=n)
+    clicks = _clicks(in_range).select("category_id", "session_id")
+    if counted:
+        clicks = clicks.observe(counted[0], F.count("*").alias("rows"))
+    clicks = semi_join_bounded(clicks, top, "category_id", max_rows=n)
+    if counted:
+        clicks = clicks.observe(counted[1], F.count("*").alias("rows"))
     counts = clicks.groupBy("category_id", "session_id").agg(F.count("*").alias("click_count"))
     ranked = top_n_per_group(counts, ["category_id"],
                              [F.col("click_count").desc(), F.col("session_id").asc()], n)
@@ -295,9 +305,17 @@ def flow_pairs(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(pairs, "from_page bigint, to_page bigint")
 
 
-def page_visits(actions: DataFrame) -> DataFrame:
-    """Kept rows per page (repeats counted, session-final rows included)."""
-    return sequenced_actions(actions).groupBy("page_id").agg(F.count("*").alias("visits"))
+def _hop_rates(steps: DataFrame) -> DataFrame:
+    """Hops per page pair, with the visits of the first page and the rate of the two.
+
+    One pass over the steps: a page's visits are the sum of its hops and of the steps that
+    end a session there, taken over one row per page pair.
+    """
+    counts = steps.groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"), "has_next") \
+        .agg(F.count("*").alias("hops"))
+    visits = F.sum("hops").over(Window.partitionBy("from_page"))
+    return (counts.withColumn("visits", visits).where("has_next")
+            .select("from_page", "to_page", "hops", "visits", (F.col("hops") / F.col("visits")).alias("conversion_rate")))
 
 
 def page_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
@@ -305,28 +323,16 @@ def page_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
     """Single-hop conversion ``hops(a -> b) / visits(a)`` for adjacent pairs of ``flow``.
 
     Hops are formed over all pages before the flow filter, so a detour breaks a hop. The flow
-    pairs and the visit counts of flow pages are bounded by the flow's length and broadcast.
+    pairs are bounded by the flow's length and broadcast.
     """
-    spark = actions.sparkSession
-    kept = in_time_range(actions, start, end)
-    pairs = flow_pairs(spark, flow)
-    hops = semi_join_bounded(session_hops(kept), pairs, ["from_page", "to_page"], max_rows=len(flow))
-    hop_counts = hops.groupBy("from_page", "to_page").agg(F.count("*").alias("hops"))
-    flow_pages = [int(p) for p in flow]
-    visits = (page_visits(kept.where(F.col("page_id").isin(flow_pages)))
-              .withColumnRenamed("page_id", "from_page"))
-    joined = join_bounded(hop_counts, visits, "from_page", "inner", max_rows=len(flow))
-    return joined.select("from_page", "to_page", "hops", "visits",
-                         (F.col("hops") / F.col("visits")).alias("conversion_rate"))
+    steps = session_steps(in_time_range(actions, start, end))
+    rates = _hop_rates(steps.where(F.col("page_id").isin([int(p) for p in flow])))
+    return semi_join_bounded(rates, flow_pairs(actions.sparkSession, flow), ["from_page", "to_page"], max_rows=len(flow))
 
 
 def page_transition_matrix(actions: DataFrame) -> DataFrame:
     """Hop counts and conversion rates for every observed page pair."""
-    hop_counts = session_hops(actions).groupBy("from_page", "to_page").agg(F.count("*").alias("hops"))
-    visits = page_visits(actions).withColumnRenamed("page_id", "from_page")
-    joined = hop_counts.join(visits, "from_page", "inner")
-    return joined.select("from_page", "to_page", "hops", "visits",
-                         (F.col("hops") / F.col("visits")).alias("conversion_rate"))
+    return _hop_rates(session_steps(actions))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -382,13 +388,25 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_top10_job(spark: SparkSession, data_dir: str, start: str | None = None,
-                       end: str | None = None, task_id: str = DEFAULT_TASK_ID) -> DataFrame:
-    return category_top10(_actions(spark, data_dir), start, end, task_id)
+                       end: str | None = None, task_id: str = DEFAULT_TASK_ID,
+                       tables_dir: str | None = None) -> DataFrame:
+    """Append the ranking to table ``category_top10`` below ``tables_dir`` and return the run's rows.
+
+    Without ``tables_dir`` the tables lie in a fresh folder of the session's shared one.
+    """
+    report = category_top10(_actions(spark, data_dir), start, end, task_id)
+    return append_report(report, f"{tables_dir or scratch_dir(spark, 'reports')}/category_top10", task_id)
 
 
 def category_session_top10_job(spark: SparkSession, data_dir: str, start: str | None = None,
-                               end: str | None = None, task_id: str = DEFAULT_TASK_ID) -> DataFrame:
-    return category_session_top10(_actions(spark, data_dir), start, end, task_id)
+                               end: str | None = None, task_id: str = DEFAULT_TASK_ID,
+                               tables_dir: str | None = None) -> DataFrame:
+    """Append the sessions to table ``category_session_top10`` and log how many clicks were kept."""
+    clicks, kept = Observation(), Observation()
+    report = category_session_top10(_actions(spark, data_dir), start, end, task_id, counted=(clicks, kept))
+    stored = append_report(report, f"{tables_dir or scratch_dir(spark, 'reports')}/category_session_top10", task_id)
+    logger.info("run %s: %s clicks, %s of them in the top categories", task_id, clicks.get["rows"], kept.get["rows"])
+    return stored
 
 
 def category_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,8 +459,11 @@ def page_avg_dwell_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_conversion_job(spark: SparkSession, data_dir: str,
-                        flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
-    return page_conversion(_actions(spark, data_dir), flow)
+                        flow: Sequence[int] = DEFAULT_FLOW, start: str | None = None, end: str | None = None,
+                        task_id: str = DEFAULT_TASK_ID, tables_dir: str | None = None) -> DataFrame:
+    """Append the rates to table ``page_conversion`` under the run id and return them."""
+    report = page_conversion(_actions(spark, data_dir), flow, start, end)
+    return append_report(report, f"{tables_dir or scratch_dir(spark, 'reports')}/page_conversion", task_id)
 
 
 def page_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:

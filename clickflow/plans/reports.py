@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.plans import clickstream
 from clickflow.session import scratch_dir
+from clickflow.sinks.files import append_report
 from clickflow.sources.tables import read_table
 
 
@@ -45,23 +46,18 @@ def run_offline_reports(actions: DataFrame, conditions: RunConditions, output_di
     """Append the four reports under one run id to ``<output_dir>/<report>``.
 
     Returns one row per report with the run id and the rows it appended, read back from the
-    written tables.
+    written tables. A run id is used once (see :func:`append_report`).
     """
     run_id = task_id or str(uuid.uuid4())
     reports = {
         "category_top10": clickstream.category_top10(actions, conditions.start, conditions.end, run_id),
         "category_session_top10": clickstream.category_session_top10(actions, conditions.start, conditions.end, run_id),
-        "page_conversion": clickstream.page_conversion(actions, conditions.flow, conditions.start, conditions.end)
-        .withColumn("task_id", F.lit(run_id)),
-        "page_avg_dwell": clickstream.page_avg_dwell(actions, conditions.start, conditions.end)
-        .withColumn("task_id", F.lit(run_id)),
+        "page_conversion": clickstream.page_conversion(actions, conditions.flow, conditions.start, conditions.end),
+        "page_avg_dwell": clickstream.page_avg_dwell(actions, conditions.start, conditions.end),
     }
     summary = None
     for name, report in reports.items():
-        path = f"{output_dir}/{name}"
-        report.write.mode("append").parquet(path)
-        written = (actions.sparkSession.read.parquet(path).where(F.col("task_id") == run_id)
-                   .agg(F.count("*").alias("rows"))
+        written = (append_report(report, f"{output_dir}/{name}", run_id).agg(F.count("*").alias("rows"))
                    .select(F.lit(name).alias("report"), F.lit(run_id).alias("task_id"), "rows"))
         summary = written if summary is None else summary.unionByName(written)
     return summary

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import split_dropping_trailing
-from clickflow.functions.text import casefolded_words
+from clickflow.functions.text import WHITE_SPACE, casefolded_words
 from clickflow.operators.ranking import top_n
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.plans import reference_sql as _r
-from clickflow.session import scratch_dir, ship_package
-from clickflow.sinks.files import read_tsv_pairs, write_tsv
+from clickflow.session import ensure_checkpoint_dir, scratch_dir, ship_package
+from clickflow.sinks.files import write_tsv
 from clickflow.sources.tables import read_table
 
 
@@ -33,9 +33,14 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def word_count_casefold(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Word counts with case, Unicode form, white space and edge punctuation normalised."""
-    words = lines.select(F.explode(casefolded_words(F.col(line_col))).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("count"))
+    """Word counts with case, Unicode form, white space and edge punctuation normalised.
+
+    Pieces between white space are counted first, so only the distinct ones go through Python.
+    """
+    pieces = lines.select(F.explode(F.split(line_col, f"[{WHITE_SPACE}]+")).alias("piece"))
+    counts = pieces.groupBy("piece").agg(F.count("*").alias("n"))
+    words = counts.select(F.explode(casefolded_words("piece")).alias("word"), "n")
+    return words.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def approx_top_words(lines: DataFrame, k: int = 100, capacity: int = 10_000,
@@ -62,10 +67,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens, write ``word TAB count`` lines sorted by word to a fresh folder, and
-    return the counts read back from those lines."""
-    target = scratch_dir(spark, "word_count")
-    write_word_count(word_count(_lines(spark, data_dir)), target)
-    return read_tsv_pairs(spark, target, "word", "count")
+    return the counts."""
+    ensure_checkpoint_dir(spark)
+    counts = word_count(_lines(spark, data_dir)).checkpoint()
+    write_word_count(counts, scratch_dir(spark, "word_count"))
+    return counts
 
 
 def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:

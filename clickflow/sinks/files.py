@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def publish_catalog_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> None:
-    """Save ``df`` as catalog table ``name`` stored at ``path`` (replacing or appending)."""
-    df.write.mode(mode).option("path", path).saveAsTable(name)
+def append_report(report: DataFrame, path: str, task_id: str) -> DataFrame:
+    """Append a run's rows to the report table at ``path`` and return them as stored.
+
+    The table is partitioned by ``task_id``, so readers of one run open its folder only. A run id is
+    used once: a second run under it fails and leaves the stored rows as they are.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", task_id):
+        raise ValueError(f"a run id consists of letters, digits, '.', '_' and '-': {task_id!r}")
+    report.drop("task_id").write.parquet(f"{path}/task_id={task_id}")
+    stored = report.sparkSession.read.schema(report.drop("task_id").schema).parquet(f"{path}/task_id={task_id}")
+    return stored.withColumn("task_id", F.lit(task_id)).select(*report.columns)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
@@ -64,11 +73,3 @@ def read_sequence_file(spark, path: str) -> DataFrame:
 def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column`` (no header, no quoting)."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
-
-
-def read_tsv_pairs(spark, path: str, key: str, value: str) -> DataFrame:
-    """Read ``key TAB value`` lines back, splitting at the last tab (keys may hold tabs)."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = r"(?s)^(.*)\t(-?[0-9]+)\z"
-    return lines.select(F.regexp_extract("value", pattern, 1).alias(key),
-                        F.regexp_extract("value", pattern, 2).cast("bigint").alias(value))

@@ -22,7 +22,11 @@ def scan_whole_files(spark: SparkSession, path: str, include_empty: bool = True)
              .select("path", F.col("modificationTime").alias("modification_time"), "content"))
     if not include_empty:
         return files
+    conf, recursive = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.input.fileinputformat.input.dir.recursive"
+    before = conf.get(recursive, "false")
+    conf.set(recursive, "true")
     listed = spark.sparkContext.binaryFiles(path).map(lambda kv: (kv[0], len(kv[1])))
+    conf.set(recursive, before)
     empty = (spark.createDataFrame(listed, "path string, length long").where("length = 0")
              .select("path", F.lit(None).cast("timestamp").alias("modification_time"),
                      F.lit(b"").cast("binary").alias("content")))

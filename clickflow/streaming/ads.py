@@ -23,7 +23,7 @@ from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
 from clickflow.session import scratch_dir, ship_package
 from clickflow.sources.tables import read_stream_table
-from clickflow.streaming.stores import INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
+from clickflow.streaming.stores import COMPACT_EVERY, INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
 
 TOTAL_KEYS = [("day", T.DateType()), ("area", T.StringType()), ("city", T.StringType()),
               ("ad_id", T.StringType())]
@@ -89,7 +89,7 @@ def _days_of(df: DataFrame) -> list:
 
 
 def start_click_totals(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                       compact_every: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                       compact_every: int | None = COMPACT_EVERY, trigger: dict | None = None) -> StreamingQuery:
     """Running clicks per (day, area, city, ad) in checkpointed state; each micro-batch
     upserts only the keys whose totals changed, as absolute values. ``compact_every`` folds
     the store log into a snapshot every that many batches."""
@@ -105,7 +105,7 @@ def start_click_totals(clicks: DataFrame, store: KeyedStore, checkpoint: str,
 
 
 def start_click_increments(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                           compact_every: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                           compact_every: int | None = COMPACT_EVERY, trigger: dict | None = None) -> StreamingQuery:
     """Per-batch click counts per (day, area, city, ad) added to stored counters.
 
     No aggregation state: each micro-batch writes its own counts under its batch id, and the
@@ -130,7 +130,7 @@ def top_ads_store(root: str) -> KeyedStore:
 
 
 def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, checkpoint: str,
-                       n: int = 3, compact_every: int | None = None,
+                       n: int = 3, compact_every: int | None = COMPACT_EVERY,
                        trigger: dict | None = None) -> StreamingQuery:
     """Running totals, then for the days a micro-batch touched, the top ``n`` ads of each area
     re-ranked from the stored totals and upserted per (day, area).
@@ -148,6 +148,7 @@ def start_area_top_ads(clicks: DataFrame, totals: KeyedStore, top: KeyedStore, c
         current = totals.read_with(spark, df, batch_id, where=F.col("day").isin(days))
         top.write_batch(batch.ranked_ads_json(batch.area_totals(current), n), batch_id)
         totals.maybe_compact(spark, batch_id, compact_every)
+        top.maybe_compact(spark, batch_id, compact_every)
 
     return _start(batch.click_totals(clicks), checkpoint, publish, "update", trigger or {"availableNow": True})
 
@@ -169,22 +170,27 @@ def read_trend(spark: SparkSession, store: KeyedStore, window_seconds: int = 60,
 
 def start_click_trend(clicks: DataFrame, store: KeyedStore, checkpoint: str,
                       window_seconds: int = 60, slide_seconds: int = 10, bucket_seconds: int = 10,
-                      show_rows: int = 0, trigger: dict | None = None) -> StreamingQuery:
+                      emitted: str | None = None, compact_every: int | None = COMPACT_EVERY,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Running clicks per event-time bucket, no click dropped as late.
 
     State holds one count per bucket, not one per (window, bucket): every window a bucket
-    falls in is a fixed function of the bucket. Each micro-batch upserts the changed buckets;
-    with ``show_rows`` it also prints the windows those buckets touch, newest first, as the
-    console view of the trend.
+    falls in is a fixed function of the bucket. Each micro-batch upserts the changed buckets and
+    writes every window they touch, all its buckets newest first, as JSON lines to
+    ``<emitted>/batch_id=N``. Start it with a trigger of ``slide_seconds`` for one emission a slide.
     """
-    store.initialise(clicks.sparkSession)
+    spark = clicks.sparkSession
+    store.initialise(spark)
     per_bucket = batch.bucket_counts(clicks, bucket_seconds)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         store.write_batch(df, batch_id)
-        if show_rows:
-            (batch.windows_of_buckets(df, window_seconds, slide_seconds)
-             .orderBy(F.col("window_end").desc(), F.col("bucket").desc()).show(show_rows, truncate=False))
+        if emitted:
+            touched = batch.windows_of_buckets(df, window_seconds, slide_seconds).select("window_end").distinct()
+            current = batch.windows_of_buckets(store.read_with(spark, df, batch_id), window_seconds, slide_seconds)
+            (current.join(touched, "window_end", "left_semi").orderBy(F.col("window_end").desc(), F.col("bucket").desc())
+             .write.mode("overwrite").json(f"{emitted}/batch_id={batch_id}"))
+        store.maybe_compact(spark, batch_id, compact_every)
 
     return _start(per_bucket, checkpoint, publish, "update", trigger or {"availableNow": True})
 
@@ -193,7 +199,7 @@ def start_click_trend(clicks: DataFrame, store: KeyedStore, checkpoint: str,
 
 def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, blacklist: KeyedStore,
                                   checkpoint: str, min_clicks: int = batch.COUNTER_MIN_CLICKS,
-                                  compact_every: int | None = None,
+                                  compact_every: int | None = COMPACT_EVERY,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Ban users reaching ``min_clicks`` on one ad in a day, counters kept in ``counters``.
 
@@ -218,6 +224,7 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
         blacklist.write_batch(new_bans, batch_id)
         counts.unpersist()
         counters.maybe_compact(spark, batch_id, compact_every)
+        blacklist.maybe_compact(spark, batch_id, compact_every)
 
     return _start(clicks, checkpoint, publish, "append", trigger or {"availableNow": True})
 
@@ -228,18 +235,20 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
 
 def start_blacklist_stateful(clicks: DataFrame, blacklist: KeyedStore, checkpoint: str,
                              min_clicks: int = batch.STATEFUL_MIN_CLICKS,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             compact_every: int | None = COMPACT_EVERY, trigger: dict | None = None) -> StreamingQuery:
     """Ban users with at least ``min_clicks`` clicks on one ad in a day; counts in stream state.
 
     Clicks are counted per (day, user, ad) by a built-in aggregation, combined before the shuffle,
     so a heavy clicker is no single task. Each micro-batch adds the users whose counts
     reached the limit to ``blacklist``; counts are kept for ever, so a late click still counts.
     """
-    blacklist.initialise(clicks.sparkSession)
+    spark = clicks.sparkSession
+    blacklist.initialise(spark)
     counts = clicks.groupBy("day", "user_id", "ad_id").agg(F.count("*").alias("clicks"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
         blacklist.write_batch(df.where(F.col("clicks") >= min_clicks).select("user_id").distinct(), batch_id)
+        blacklist.maybe_compact(spark, batch_id, compact_every)
 
     return _start(counts, checkpoint, publish, "update", trigger or {"availableNow": True})
 
@@ -429,7 +438,8 @@ def area_ads_top3_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_click_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ad_click_trend")
     store = trend_store(f"{root}/trend")
-    _run(start_click_trend(click_stream(_feed_stream(spark, data_dir)), store, f"{root}/checkpoint"))
+    _run(start_click_trend(click_stream(_feed_stream(spark, data_dir)), store, f"{root}/checkpoint",
+                           emitted=f"{root}/emitted"))
     return read_trend(spark, store)
 
 

@@ -7,6 +7,7 @@ folds the per-micro-batch logs of the keyed stores into snapshots.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,8 @@ def start_ad_jobs(feed: Callable[[], DataFrame], root: str, trigger: dict | None
         "ad_click_increments": ads.start_click_increments(clicks(), s["increments"], f"{cp}/increments",
                                                           trigger=trigger),
         "area_ads_top3": ads.start_area_top_ads(clicks(), s["top_totals"], s["top3"], f"{cp}/top3", trigger=trigger),
-        "ad_click_trend": ads.start_click_trend(clicks(), s["trend"], f"{cp}/trend", trigger=trigger),
+        "ad_click_trend": ads.start_click_trend(clicks(), s["trend"], f"{cp}/trend", emitted=f"{root}/trend_windows",
+                                                trigger=trigger),
         "ad_blacklist_counters": ads.start_blacklist_with_counters(
             clicks(), s["counters"], s["blacklist"], f"{cp}/counters", trigger=trigger),
         "ad_blacklist_stateful": ads.start_blacklist_stateful(
@@ -63,11 +65,12 @@ def start_ad_jobs(feed: Callable[[], DataFrame], root: str, trigger: dict | None
 
 
 def stop_all(queries: dict[str, StreamingQuery], timeout_seconds: float = 60.0) -> None:
-    """Stop every query, giving each up to ``timeout_seconds`` to finish on its own first."""
+    """Stop every query between micro-batches, waiting up to ``timeout_seconds`` for a running one."""
     for query in queries.values():
-        if query.isActive:
-            query.awaitTermination(timeout_seconds)
-            query.stop()
+        until = time.monotonic() + timeout_seconds
+        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < until:
+            time.sleep(0.05)
+        query.stop()
 
 
 def _wait_all(queries: dict[str, StreamingQuery]) -> None:

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UPSERT, INCREMENT, SET = "upsert", "increment", "set"
+#: Micro-batches after which the stream jobs fold their stores into a snapshot.
+COMPACT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,9 @@ class KeyedStore:
             self.write_batch(spark.createDataFrame([], self.schema), -1)
 
     def maybe_compact(self, spark: SparkSession, batch_id: int, every: int | None) -> None:
-        """Fold the log into a snapshot after every ``every``-th batch (never when ``None``)."""
-        if every and batch_id > 0 and batch_id % every == 0:
+        """Fold the log into a snapshot once ``every`` batches came after the last one (never when ``None``)."""
+        upto = self._latest_snapshot(spark, batch_id + 1)
+        if every and batch_id - (0 if upto is None else upto) >= every:
             compact(spark, self, batch_id)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
@@ -66,9 +69,23 @@ class KeyedStore:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.batches}/batch_id={batch_id}")
 
-    def log(self, spark: SparkSession) -> DataFrame:
+    def log(self, spark: SparkSession, after: int | None = None, before: int | None = None) -> DataFrame:
+        """Rows of all batches, or of those between ``after`` and ``before``, with their ``batch_id``.
+
+        Only the folders of these batches are listed and opened, however long the log is.
+        """
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(schema).parquet(self.batches)
+        ids = [b for b in _numbered(spark, self.batches, "batch_id=")
+               if (after is None or b > after) and (before is None or b < before)]
+        if not ids:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.batches).parquet(*[f"{self.batches}/batch_id={b}" for b in ids])
+
+    def _rows(self, spark: SparkSession, before_batch: int | None) -> DataFrame:
+        """The newest snapshot and the batches after it."""
+        upto = self._latest_snapshot(spark, before_batch)
+        rows = self.log(spark, upto, before_batch)
+        return rows if upto is None else rows.unionByName(self._snapshot(spark, upto))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         if self.kind == SET:
@@ -83,15 +100,10 @@ class KeyedStore:
         """Current content, optionally as of before ``before_batch``, restricted to the keys of
         ``keys_like`` and to rows matching ``where``.
 
-        The batch bound, and a ``where`` on the ``partition_by`` columns, are partition
-        filters: only the matching folders are opened.
+        A ``where`` on the ``partition_by`` columns is a partition filter: only the matching
+        folders are opened.
         """
-        rows = self.log(spark)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        upto = self._latest_snapshot(spark, before_batch)
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") > upto).unionByName(self._snapshot(spark, upto))
+        rows = self._rows(spark, before_batch)
         if where is not None:
             rows = rows.where(where)
         if keys_like is not None:
@@ -109,11 +121,8 @@ class KeyedStore:
         rows = pending.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
         if where is not None:
             rows = rows.where(where)
-        if batch_id > 0 or self._latest_snapshot(spark, batch_id) is not None:
-            earlier = self.log(spark).where(F.col("batch_id") < batch_id)
-            upto = self._latest_snapshot(spark, batch_id)
-            if upto is not None:
-                earlier = earlier.where(F.col("batch_id") > upto).unionByName(self._snapshot(spark, upto))
+        if batch_id > 0:
+            earlier = self._rows(spark, batch_id)
             if where is not None:
                 earlier = earlier.where(where)
             rows = earlier.unionByName(rows)
@@ -126,19 +135,18 @@ class KeyedStore:
                 .select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(upto).cast("long")))
 
     def _latest_snapshot(self, spark: SparkSession, before_batch: int | None) -> int | None:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                upto = int(name[len("upto="):])
-                if before_batch is None or upto < before_batch:
-                    found.append(upto)
-        return max(found) if found else None
+        for upto in sorted(_numbered(spark, self.snapshots, "upto="), reverse=True):
+            if (before_batch is None or upto < before_batch) and path_exists(spark, f"{self.snapshots}/upto={upto}/_SUCCESS"):
+                return upto
+        return None
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the subfolders of ``folder`` named ``<prefix><number>``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
