@@ -85,8 +85,7 @@ def _stretches(known, length: int, contents: bool):
             row, distinct = 0, {}
             for piece in pieces(batch.column(0)):
                 _, anchor, whole = _anchored(piece, length)
-                bit = (cells[(anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] >> (anchor & np.uint64(63))) & np.uint64(1)
-                wanted = whole & (bit > 0)
+                wanted = whole & _listed(cells, anchor)
                 edge = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (wanted[1:] != wanted[:-1]), [True]))) if len(anchor) else np.zeros(1, np.int64)
                 begin, end = edge[:-1][wanted[edge[:-1]]], edge[1:][wanted[edge[:-1]]]
                 owner = np.searchsorted(piece.offsets, begin, "right") - 1
@@ -211,18 +210,23 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
 
 def _filter(anchors: DataFrame):
     """Broadcast bits that are set for all the anchors, and for few others."""
-    cell = F.shiftrightunsigned("anchor", 64 - FILTER_BITS).alias("cell")
-    bits = anchors.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, CAST(anchor & 63 AS INT)))").alias("bits")).toArrow()
+    cell = F.shiftrightunsigned("anchor", 7).bitwiseAND((1 << FILTER_BITS) - 1).alias("cell")
+    bits = anchors.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, CAST(shiftrightunsigned(anchor, 1) & 63 AS INT)))").alias("bits")).toArrow()
     cells = np.zeros(1 << FILTER_BITS, np.uint64)
     cells[bits["cell"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     return anchors.sparkSession.sparkContext.broadcast(cells)
 
 
+def _listed(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """If the bits of the keys are set. Anchors are odd and small, so neither their lowest nor highest bits tell them apart."""
+    cell = (keys >> np.uint64(7)) & np.uint64((1 << FILTER_BITS) - 1)
+    return (cells[cell.astype(np.int64)] >> ((keys >> np.uint64(1)) & np.uint64(63))) & np.uint64(1) > 0
+
+
 def _member(known):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for keys in batches:
-            key = keys.to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.array((known.value[(key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] >> (key & np.uint64(63))) & np.uint64(1) > 0)
+            yield pa.array(_listed(known.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return F.arrow_udf(run, "boolean")
 
