@@ -4,15 +4,14 @@ Two equal strings of ``length`` bytes hold the same short substrings, so they al
 with the smallest hash, their anchor. Anchors are counted over the corpus first. Stretches whose anchor
 occurs again are compared by digest: if all of an anchor are equal, all of it repeats. Only the
 others are sent on, to the task of their anchor, where the suffixes that start in them are
-sorted by their first ``length`` bytes; equal neighbours are repeats. Larger groups than fit in
-memory are sorted in runs on disk that a priority queue merges.
+sorted by their first ``length`` bytes; equal neighbours are repeats. The order of a large group is
+made in runs on disk that a priority queue merges.
 """
 
 from __future__ import annotations
 
 import hashlib
 import heapq
-import pickle
 import tempfile
 import zlib
 from collections.abc import Iterator
@@ -112,33 +111,30 @@ def _stretches(known, length: int, contents: bool):
     return run
 
 
-def _suffixes(contents, length: int) -> Iterator[tuple[bytes, int, int]]:
+def _suffixes(contents: list[bytes], length: int) -> Iterator[tuple[bytes, int, int]]:
     for number, content in enumerate(contents):
         for at in range(len(content) - length + 1):
             yield content[at:at + length], number, at
 
 
-def _in_order(suffixes: Iterator[tuple[bytes, int, int]]) -> Iterator[tuple[bytes, int, int]]:
-    """All suffixes sorted; what doesn't fit in memory goes through runs on the task's own disk."""
+def _in_order(contents: list[bytes], length: int) -> Iterator[tuple[bytes, int, int]]:
+    """All suffixes sorted; the order of more than fit in memory goes through runs on the task's own disk."""
     runs, held = [], []
-    for suffix in suffixes:
+    for suffix in _suffixes(contents, length):
         held.append(suffix)
         if len(held) >= SUFFIXES_AT_ONCE:
             runs.append(tempfile.TemporaryFile())
-            for s in sorted(held):
-                pickle.dump(s, runs[-1])
+            runs[-1].write(np.array([place for _, *place in sorted(held)], np.int64).tobytes())
             runs[-1].seek(0)
             held = []
-    return heapq.merge(sorted(held), *map(_read, runs))
+    return heapq.merge(sorted(held), *(_read(run, contents, length) for run in runs))
 
 
-def _read(run) -> Iterator[tuple[bytes, int, int]]:
+def _read(run, contents: list[bytes], length: int) -> Iterator[tuple[bytes, int, int]]:
     with run:
-        while True:
-            try:
-                yield pickle.load(run)
-            except EOFError:
-                return
+        while places := run.read(1 << 16):
+            for number, at in np.frombuffer(places, np.int64).reshape(-1, 2).tolist():
+                yield contents[number][at:at + length], number, at
 
 
 def _repeats(length: int):
@@ -150,7 +146,7 @@ def _repeats(length: int):
             marked = [np.full(max(0, len(c) - length + 1), n > 1) for _, c, n in group]
             if len(group) > 1 or any(n == 1 for _, _, n in group):
                 last = (None, 0, 0)
-                for suffix in _in_order(_suffixes([c for _, c, _ in group], length)):
+                for suffix in _in_order([c for _, c, _ in group], length):
                     if suffix[0] == last[0]:
                         marked[suffix[1]][suffix[2]] = marked[last[1]][last[2]] = True
                     last = suffix

@@ -53,5 +53,5 @@ def test_short_strings_and_clashing_columns(spark):
 
 def test_runs_on_disk_merge_in_order(monkeypatch):
     monkeypatch.setattr(repeated_spans, "SUFFIXES_AT_ONCE", 7)
-    made = list(repeated_spans._suffixes([b"abracadabra" * 4, b"cadabra"], 3))
-    assert list(repeated_spans._in_order(iter(made))) == sorted(made)
+    contents = [b"abracadabra" * 4, b"cadabra"]
+    assert list(repeated_spans._in_order(contents, 3)) == sorted(repeated_spans._suffixes(contents, 3))
