@@ -1,19 +1,20 @@
-"""A language model in one bounded Bloom filter, broadcast to score texts.
+"""A language model in Bloom filters of bounded size, broadcast in turn to score texts.
 
-Words and word pairs are counted over the whole training corpus. A log-frequency Bloom filter
-(Talbot and Osborne, 2007) then holds them with counts rounded to powers of the root of two: an
-n-gram of level q is put in once for each level 1 to q, and a reader probes the levels in
+Words and word pairs are counted over the whole training corpus. Log-frequency Bloom filters
+(Talbot and Osborne, 2007) then hold the pairs seen more than once with their counts rounded to powers of the root of
+two: a pair of level q is put in once for each level 1 to q, and a reader probes the levels in
 turn until one is missing. Probabilities are those of an interpolated bigram model with absolute
-discounting; what the discount leaves to unseen pairs of a context is in the filter too.
+discounting. Word counts, and what the discount leaves to unseen pairs of a context, are exact.
 
-The filter never exceeds ``MOST_SLICES`` slices. The rarest n-grams are the first to stay out of
-a filter that would be fuller, and score as unseen ones; counts themselves are always complete.
+A filter never exceeds ``MOST_SLICES`` slices. A larger corpus fills several, and the texts are
+scanned once for each, so none of these is left out and memory stays bounded.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,20 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.bytescan import NOT_SPACE, byte_values, mixed, per_row, pieces, span_hashes, words
+from clickflow.llm.bytescan import NOT_SPACE, byte_values, mixed, pieces, span_hashes, words
 from clickflow.session import ensure_checkpoint_dir, scratch_dir
 
 DISCOUNT = 0.75
-#: Slices of the filter, of 2^16 cells of 64 bits each: 64 MB at most.
+#: Slices of one filter, of 2^16 cells of 64 bits each: 64 MB at most.
 MOST_SLICES = 128
 CELL_BITS = 16
 #: Entries for each cell that keep false hits below about two in a hundred.
 ENTRIES_PER_CELL = 5
-#: Most frequent words whose exact counts are broadcast; counts of the others are joined.
+#: Most frequent words whose counts are broadcast; counts of the others are joined.
 FREQUENT_WORDS = 1 << 20
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_UNSEEN = np.uint64(0xD1342543DE82EF95)
 _PIECE = 1 << 20
 _FLUSH = 1 << 20
 
@@ -93,68 +93,87 @@ def _cells(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.nd
     return (h & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64), mask
 
 
-def build_filter(entries: DataFrame) -> tuple[np.ndarray, int]:
-    """The filter of ``(key, level)`` rows, and the level from which n-grams are in it.
+class Filter(NamedTuple):
+    """Consecutive slices, from ``first`` on, of the 2^``bits`` that hold all keys."""
 
-    Each slice is put together by one task from the keys with its leading bits.
-    """
-    sizes = {r.level: r["count"] for r in entries.groupBy("level").count().collect()}
-    lowest = min(sizes, default=1)
-    held = lambda lowest: sum(n * (level - lowest + 1) for level, n in sizes.items() if level >= lowest)
-    while held(lowest) > ENTRIES_PER_CELL * MOST_SLICES << CELL_BITS:
-        lowest += 1
-    bits = max(0, math.ceil(math.log2(max(1, held(lowest)) / (ENTRIES_PER_CELL << CELL_BITS))))
-
-    def fill(group: pa.Table) -> pa.Table:
-        keys = group["key"].to_numpy().view(np.uint64)
-        left = group["level"].to_numpy() - lowest + 1
-        part = np.zeros(1 << CELL_BITS, np.uint64)
+    cells: np.ndarray
+    first: int
+    bits: int
+
+    def slices(self, keys: np.ndarray) -> np.ndarray:
+        """The slice of each key, counted from the first one here; others are out of range."""
+        every = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
+        return every - self.first
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slices(keys)
+        return (at >= 0) & (at < len(self.cells))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key held here, by probing level after level; 0 if it isn't there."""
+        found, open_, slices = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.slices(keys)
         level = 1
-        while len(keys):
-            cell, mask = _cells(keys, level)
-            np.bitwise_or.at(part, cell, mask)
-            keys, left, level = keys[left > level], left[left > level], level + 1
-        return pa.table({"slice": group["slice"][:1], "part": pa.array([part.tobytes()], pa.binary())})
-
-    rows = entries.where(F.col("level") >= lowest).withColumn("slice", F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0))
-    cells = np.zeros((1 << bits, 1 << CELL_BITS), np.uint64)
-    for row in rows.groupBy("slice").applyInArrow(fill, "slice int, part binary").toLocalIterator():
-        cells[row.slice] = np.frombuffer(row.part, np.uint64)
-    return cells, lowest
-
-
-def levels(cells: np.ndarray, lowest: int, keys: np.ndarray) -> np.ndarray:
-    """The level of each n-gram, by probing the filter level after level; 0 if it isn't there."""
-    found, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    bits = len(cells).bit_length() - 1
-    slices = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-    level = 1
-    while len(open_) and level < 128:
-        cell, mask = _cells(keys[open_], level)
-        open_ = open_[(cells[slices[open_], cell] & mask) == mask]
-        found[open_] = level + lowest - 1
-        level += 1
-    return found
+        while len(open_) and level < 128:
+            cell, mask = _cells(keys[open_], level)
+            open_ = open_[(self.cells[slices[open_], cell] & mask) == mask]
+            found[open_] = level
+            level += 1
+        return found
+
+
+class Filters:
+    """All ``(key, level)`` rows in as many filters as they need; iterating loads one at a time.
+
+    Each slice is put together by one task from the keys with its leading bits, and is kept in
+    ``path`` until its filter is read.
+    """
+
+    def __init__(self, entries: DataFrame, path: str) -> None:
+        held = entries.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+        self.bits = bits = max(0, math.ceil(math.log2(max(1, held) / (ENTRIES_PER_CELL * 2**CELL_BITS))))
+
+        def fill(group: pa.Table) -> pa.Table:
+            keys, left = group["key"].to_numpy().view(np.uint64), group["level"].to_numpy()
+            part = np.zeros(1 << CELL_BITS, np.uint64)
+            level = 1
+            while len(keys):
+                cell, mask = _cells(keys, level)
+                np.bitwise_or.at(part, cell, mask)
+                keys, left, level = keys[left > level], left[left > level], level + 1
+            return pa.table({"slice": group["slice"][:1], "part": pa.array([part.tobytes()], pa.binary())})
+
+        rows = entries.withColumn("slice", F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0))
+        rows.groupBy("slice").applyInArrow(fill, "slice int, part binary").write.parquet(path)
+        self.parts = entries.sparkSession.read.parquet(path)
+
+    def __len__(self) -> int:
+        return -(-(1 << self.bits) // MOST_SLICES)
+
+    def __iter__(self) -> Iterator[Filter]:
+        for first in range(0, 1 << self.bits, MOST_SLICES):
+            cells = np.zeros((min(MOST_SLICES, (1 << self.bits) - first), 1 << CELL_BITS), np.uint64)
+            for row in self.parts.where(F.col("slice").between(first, first + len(cells) - 1)).toLocalIterator():
+                cells[row.slice - first] = np.frombuffer(row.part, np.uint64)
+            yield Filter(cells, first, self.bits)
 
 
 def _level(count: Column) -> Column:
-    """1 for counts of 2, and one more for each factor of the root of two."""
-    return (F.floor(2 * F.log2(count) + 1e-9) - 1).cast("int")
+    """1 for counts of 1, 2 for counts of 2, and one more for each factor of the root of two."""
+    return F.greatest(F.lit(1), F.floor(2 * F.log2(count) + 1e-9)).cast("int")
 
 
 def _count_of(level: np.ndarray) -> np.ndarray:
-    """The middle of the whole counts that share a level."""
-    low = np.ceil(2 ** ((level + 1) / 2) - 1e-9)
-    return np.sqrt(low * np.maximum(low, np.ceil(2 ** ((level + 2) / 2) - 1e-9) - 1))
+    """The middle of the whole counts that share a level; 0 for level 0."""
+    low = np.ceil(2 ** (level / 2) - 1e-9)
+    return np.where(level < 2, level, np.sqrt(low * np.maximum(low, np.ceil(2 ** ((level + 1) / 2) - 1e-9) - 1)))
 
 
-class Model(NamedTuple):
-    """What is broadcast: the filter, the exact counts of frequent words, and the totals."""
+class Vocabulary(NamedTuple):
+    """The frequent words, sorted, with their counts and numbers of different followers, and the totals."""
 
-    cells: np.ndarray
-    lowest: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    followers: np.ndarray
     total: int
     distinct: int
 
@@ -162,75 +181,106 @@ class Model(NamedTuple):
     def base_total(self) -> float:
         return self.total + 0.5 * (self.distinct + 1)
 
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word is, and whether it is there at all."""
+        if not len(self.words):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        return at, self.words[at] == keys
 
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the texts in the first column, and the exact word counts ``(key, n)``."""
+
+def fit(texts: DataFrame) -> tuple[Vocabulary, Filters, DataFrame]:
+    """The model of the texts in the first column, and all its words as ``(key, n, followers)``."""
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
-    path = f"{scratch_dir(spark, 'ngrams')}/counts"
-    ngram_counts(texts).where("context IS NULL OR n > 1").write.parquet(path)
-    counts = spark.read.parquet(path)
-    single = counts.where("context IS NULL").select("key", "n")
-    total = single.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    pairs = counts.where("context IS NOT NULL")
-    seen = pairs.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
-    # The share left to unseen pairs is a level as well: one for each root of two below 1.
-    left = seen.join(single, "key").select(F.col("key").bitwiseXOR(F.lit(int(_UNSEEN.view(np.int64)))).alias("key"),
-                                           F.least(F.lit(12), F.round(-2 * F.log2(F.greatest(F.lit(0.01), 1 - F.col("seen") / F.col("n"))))).cast("int").alias("level"))
-    ngrams = counts.where("n > 1").select("key", _level(F.col("n")).alias("level"))
-    cells, lowest = build_filter(ngrams.unionByName(left.where("level > 0")))
-    top = single.orderBy(F.col("n").desc(), "key").limit(FREQUENT_WORDS).toArrow()
-    keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    folder = scratch_dir(spark, "ngrams")
+    ngram_counts(texts).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    known = counts.groupBy(F.coalesce("context", "key").alias("key")).agg(
+        F.sum(F.when(F.col("context").isNull(), F.col("n"))).alias("n"), F.count("context").alias("followers")).checkpoint()
+    total = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    filters = Filters(counts.where("context IS NOT NULL AND n > 1").select("key", _level(F.col("n")).alias("level")), f"{folder}/slices")
+    top = known.orderBy(F.col("n").desc(), "key").limit(FREQUENT_WORDS).toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Model(cells, lowest, keys[order], n[order], total.total, total.distinct), single
+    return Vocabulary(keys[order], top["n"].to_numpy()[order], top["followers"].to_numpy()[order], total.total, total.distinct), filters, known
+
+
+_RARE = pa.struct([("word", pa.int64()), ("word_n", pa.int64()), ("context", pa.int64()), ("context_n", pa.int64()),
+                   ("followers", pa.int64()), ("together", pa.float64()), ("n", pa.int64())])
 
 
-def _score(model: Model, piece) -> pa.RecordBatch:
+def _score(frequent: Vocabulary, pairs: Filter, piece) -> pa.RecordBatch:
+    """Sums over the tokens whose pairs this filter holds; those with a rare word are listed instead."""
     t = tokens(piece)
     word, at = np.unique(t.word, return_inverse=True)
-    place = np.minimum(np.searchsorted(model.frequent, word), max(len(model.frequent) - 1, 0))
-    known = model.frequent[place] == word if len(model.frequent) else np.zeros(len(word), bool)
-    exact = np.where(known, model.frequent_counts[place], 0) if len(model.frequent) else np.zeros(len(word), np.int64)
-    held = levels(model.cells, model.lowest, word)
-    rounded = np.where(held > 0, _count_of(held), 1.0)
-    own = (np.where(known, exact, rounded) + 0.5) / model.base_total
-    share = 2 ** (-levels(model.cells, model.lowest, word ^ _UNSEEN) / 2)
+    place, known = frequent.places(word)
     # The context of a token is the token before it; a text starts after an end.
-    end = int(np.searchsorted(word, _END))
-    context = np.concatenate(([end], at[:-1]))
-    pair, of = np.unique(t.pair, return_inverse=True)
-    held = levels(model.cells, model.lowest, pair)
-    together = np.where(held > 0, _count_of(held) - DISCOUNT, 0.0)[of]
-    count = np.where(known, exact, rounded)[context]
-    chance = np.minimum(1.0, together / np.maximum(count, together + 1e-9) + share[context] * own[at])
+    context = np.concatenate(([np.searchsorted(word, _END)], at[:-1])).astype(np.int64)
     rows = np.repeat(np.arange(piece.rows), np.diff(t.first))
-    add = lambda values: np.bincount(rows, values, minlength=piece.rows)
-    base = np.log10((exact + 0.5) / model.base_total)
-    rare = np.flatnonzero(~known[at])
-    order = np.lexsort((at[rare], rows[rare]))
-    owner, which = rows[rare][order], at[rare][order]
-    begin = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (which[1:] != which[:-1])))) if len(rare) else np.zeros(0, np.int64)
-    n = np.diff(np.concatenate((begin, [len(rare)])))
-    lists = pa.StructArray.from_arrays([pa.array(word[which[begin]].view(np.int64)), pa.array(n)], ["key", "n"])
-    cuts = np.searchsorted(owner[begin], np.arange(piece.rows + 1)).astype(np.int32)
+    here = np.flatnonzero(pairs.holds(t.pair))
+    pair, of = np.unique(t.pair[here], return_inverse=True)
+    together = np.maximum(0.0, _count_of(pairs.levels(pair)) - DISCOUNT)[of]
+    both = known[at[here]] & known[context[here]]
+
+    full, rest = here[both], here[~both]
+    after, before = place[at[full]], place[context[full]]
+    add = lambda values: np.bincount(rows[full], values, minlength=piece.rows)
+    if len(full):
+        own = (frequent.counts[after] + 0.5) / frequent.base_total
+        n = frequent.counts[before]
+        chance = np.minimum(1.0, together[both] / np.maximum(n, together[both]) + DISCOUNT * frequent.followers[before] / n * own)
+    else:
+        own = chance = np.zeros(0)
+
+    order = np.lexsort((t.pair[rest], rows[rest]))
+    rest, together = rest[order], together[~both][order]
+    new = np.ones(len(rest), bool)
+    new[1:] = (rows[rest][1:] != rows[rest][:-1]) | (t.pair[rest][1:] != t.pair[rest][:-1])
+    begin = np.flatnonzero(new)
+    n, rest, together = np.diff(np.concatenate((begin, [len(rest)]))), rest[begin], together[begin]
+
+    def stated(values: np.ndarray, of: np.ndarray) -> pa.Array:
+        return pa.array(values[place[of]] if len(values) else np.zeros(len(of), np.int64), pa.int64(), mask=~known[of])
+
+    # A word whose count is stated needs no join; the pair's key in its place matches none and spreads evenly.
+    key = lambda of: pa.array(np.where(known[of], t.pair[rest], word[of]).view(np.int64))
+    after, before = at[rest], context[rest]
+    listed = pa.StructArray.from_arrays(
+        [key(after), stated(frequent.counts, after), key(before), stated(frequent.counts, before), stated(frequent.followers, before),
+         pa.array(together), pa.array(n)], fields=list(_RARE))
+    cuts = np.searchsorted(rows[rest], np.arange(piece.rows + 1)).astype(np.int32)
     return pa.StructArray.from_arrays(
-        [pa.array(np.diff(t.first)), pa.array(per_row(known[at], t.first)), pa.array(add(np.where(known, base, 0.0)[at])),
-         pa.array(add(np.log10(chance))), pa.ListArray.from_arrays(pa.array(cuts), lists)],
-        ["n_tokens", "n_known", "base", "score", "rare"])
+        [pa.array(np.diff(t.first)), pa.array(add(None)), pa.array(add(np.log10(own))), pa.array(add(np.log10(chance))),
+         pa.ListArray.from_arrays(pa.array(cuts), listed)], ["n_tokens", "n_known", "base", "score", "rare"])
 
 
-_SCORES = "n_tokens long, n_known long, base double, score double, rare array<struct<key:long,n:long>>"
+_SCORES = ("n_tokens long, n_known long, base double, score double, rare array<struct<word:long,word_n:long,"
+           "context:long,context_n:long,followers:long,together:double,n:long>>")
 
 
-def _scorer(known):
+def _scorer(frequent, pairs):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [_score(known.value, piece) for piece in pieces(texts, _PIECE)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], _score(known.value, next(pieces(pa.array([""])))).type)
+            parts = [_score(frequent.value, pairs.value, piece) for piece in pieces(texts, _PIECE)]
+            yield pa.concat_arrays(parts) if parts else _score(frequent.value, pairs.value, next(pieces(pa.array([""]))))[:0]
 
     return F.arrow_udf(run, _SCORES).asNondeterministic()
 
 
+def _rare_scores(rows: DataFrame, known: DataFrame, base_total: float) -> DataFrame:
+    """``(row, n_known, base, score)`` of the listed tokens, with the counts of their rare words joined."""
+    rare = rows.select("row", F.explode("rare").alias("t")).select("row", "t.*")
+    rare = rare.join(known.select(F.col("key").alias("word"), F.col("n").alias("joined_n")), "word", "left")
+    rare = rare.join(known.select(F.col("key").alias("context"), F.col("n").alias("before_n"), F.col("followers").alias("before_followers")), "context", "left")
+    count, before = F.coalesce("word_n", "joined_n", F.lit(0)), F.coalesce("context_n", "before_n", F.lit(0))
+    own = (count + 0.5) / base_total
+    unseen = DISCOUNT * F.coalesce("followers", "before_followers") / before * own
+    chance = F.when(before > 0, F.least(F.lit(1.0), F.col("together") / F.greatest(before, "together") + unseen)).otherwise(own)
+    return rare.select("row", F.when(count > 0, F.col("n")).otherwise(0).alias("n_known"),
+                       (F.col("n") * F.log10(own)).alias("base"), (F.col("n") * F.log10(chance)).alias("score"))
+
+
 def scored(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Scores all ``docs`` with a model of the rows for which ``train`` holds.
 
@@ -239,16 +289,25 @@ def scored(docs: DataFrame, train: Column, id_column: str = "doc_id", text_colum
     counts alone, each plus a half) and ``score`` (by the model). A null text is only an end.
     """
     spark = docs.sparkSession
-    model, single = fit(docs.where(train).select(text_column))
-    found = _scorer(spark.sparkContext.broadcast(model))(F.col(text_column))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), found.alias("s")).select("row", "id", "s.*").checkpoint()
-    rare = rows.select("row", F.explode("rare").alias("w")).select("row", "w.key", "w.n")
-    count = F.coalesce("seen", F.lit(0))
-    rare = rare.join(single.withColumnRenamed("n", "seen"), "key", "left").groupBy("row").agg(
-        F.sum(F.col("n") * F.log10((count + 0.5) / model.base_total)).alias("rare_base"), F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("rare_known"))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
+    frequent, filters, known = fit(docs.where(train).select(text_column))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    if len(filters) > 1:  # all scans must see the same row numbers
+        path = f"{scratch_dir(spark, 'texts')}/texts"
+        texts.write.parquet(path)
+        texts = spark.read.parquet(path)
+    words_sent, scans = spark.sparkContext.broadcast(frequent), []
+    for pairs in filters:
+        sent = spark.sparkContext.broadcast(pairs)
+        found = texts.select("row", *([] if scans else ["id"]), _scorer(words_sent, sent)("text").alias("s"))
+        scans.append(found.select(*found.columns[:-1], "s.*").checkpoint())
+        sent.destroy()
+    sums = ["n_known", "base", "score"]
+    more = [s.select("row", *sums) for s in scans[1:]] + [_rare_scores(s, known, frequent.base_total) for s in scans]
+    more = reduce(DataFrame.unionByName, more).groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in sums])
+    total = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in sums}
+    return scans[0].drop("rare").join(more, "row", "left").select(
+        "id", "n_tokens", total["n_known"].alias("n_known"), F.lit(frequent.total).cast("long").alias("train_tokens"),
+        total["base"].alias("base_score"), total["score"].alias("score"))
 
 
 def corpus_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,18 +43,21 @@ def test_scores_match_plain_counting(spark, tmp_path, monkeypatch, frequent):
     assert sum(r.score for r in out) > 0.9 * sum(r.base_score for r in out)
 
 
-def test_filter_returns_levels_and_drops_the_rarest_first(spark, monkeypatch):
+@pytest.mark.parametrize("slices", [128, 1])
+def test_filters_return_the_levels_of_all_keys(spark, tmp_path, monkeypatch, slices):
+    monkeypatch.setattr(bloom_lm, "MOST_SLICES", slices)
     rng = np.random.default_rng(0)
     keys, level = rng.integers(-(1 << 63), 1 << 63, 200000), rng.geometric(0.5, 200000)
     entries = spark.createDataFrame(pa.table({"key": keys, "level": level.astype(np.int32)}))
-    cells, lowest = bloom_lm.build_filter(entries)
-    got = bloom_lm.levels(cells, lowest, keys.view(np.uint64))
-    assert lowest == 1 and (got >= level).all() and (got == level).mean() > 0.95
-    assert (bloom_lm.levels(cells, lowest, rng.integers(0, 1 << 63, 20000).astype(np.uint64)) == 0).mean() > 0.95
-    monkeypatch.setattr(bloom_lm, "MOST_SLICES", 1)
-    cells, lowest = bloom_lm.build_filter(entries)
-    got = bloom_lm.levels(cells, lowest, keys.view(np.uint64))
-    assert cells.size == 1 << 16 and lowest > 1 and (got[level >= lowest] >= level[level >= lowest]).all()
+    filters = bloom_lm.Filters(entries, str(tmp_path / "slices"))
+    keys, other, got, false = keys.view(np.uint64), rng.integers(0, 1 << 63, 20000).astype(np.uint64), np.zeros(200000, int), 0
+    for part in filters:
+        assert len(part.cells) <= slices
+        here = part.holds(keys)
+        got[here] = part.levels(keys[here])
+        false += np.count_nonzero(part.levels(other[part.holds(other)]))
+    assert len(filters) == (1 if slices > 1 else 2)
+    assert (got >= level).all() and (got == level).mean() > 0.95 and false < 0.05 * len(other)
 
 
 def test_no_training_rows(spark):
