@@ -1,13 +1,13 @@
 """A language model in Bloom filters of bounded size, broadcast in turn to score texts.
 
 Words and word pairs are counted over the whole training corpus. Log-frequency Bloom filters
-(Talbot and Osborne, 2007) then hold the pairs seen more than once with their counts rounded to powers of the root of
+(Talbot and Osborne, 2007) then hold every pair with its count rounded to powers of the root of
 two: a pair of level q is put in once for each level 1 to q, and a reader probes the levels in
 turn until one is missing. Probabilities are those of an interpolated bigram model with absolute
 discounting. Word counts, and what the discount leaves to unseen pairs of a context, are exact.
 
 A filter never exceeds ``MOST_SLICES`` slices. A larger corpus fills several, and the texts are
-scanned once for each, so none of these is left out and memory stays bounded.
+scanned once for each, so no pair is left out and memory stays bounded.
 """
 
 from __future__ import annotations
@@ -199,7 +199,7 @@ def fit(texts: DataFrame) -> tuple[Vocabulary, Filters, DataFrame]:
     known = counts.groupBy(F.coalesce("context", "key").alias("key")).agg(
         F.sum(F.when(F.col("context").isNull(), F.col("n"))).alias("n"), F.count("context").alias("followers")).checkpoint()
     total = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    filters = Filters(counts.where("context IS NOT NULL AND n > 1").select("key", _level(F.col("n")).alias("level")), f"{folder}/slices")
+    filters = Filters(counts.where("context IS NOT NULL").select("key", _level(F.col("n")).alias("level")), f"{folder}/slices")
     top = known.orderBy(F.col("n").desc(), "key").limit(FREQUENT_WORDS).toArrow()
     keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)

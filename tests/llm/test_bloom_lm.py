@@ -60,6 +60,39 @@ def test_filters_return_the_levels_of_all_keys(spark, tmp_path, monkeypatch, sli
     assert (got >= level).all() and (got == level).mean() > 0.95 and false < 0.05 * len(other)
 
 
+def plain_scores(texts, train):
+    """Log10 probabilities by the interpolated bigram model with exact counts."""
+    one, two, followers = Counter(), Counter(), Counter()
+    for text in train:
+        own = split(text)
+        one.update(own)
+        two.update(zip(["</end>", *own], own))
+    followers.update(a for a, _ in two)
+    total = sum(one.values()) + 0.5 * (len(one) + 1)
+
+    def chance(a, b):
+        own = (one[b] + 0.5) / total
+        return max(0, two[a, b] - 0.75) / one[a] + 0.75 * followers[a] / one[a] * own if one[a] else own
+
+    return [sum(math.log10(chance(a, b)) for a, b in zip(["</end>", *split(t)], split(t))) for t in texts]
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 30])
+@pytest.mark.parametrize("slices", [128, 1])
+def test_pairs_seen_once_count_at_every_size(spark, monkeypatch, frequent, slices):
+    monkeypatch.setattr(bloom_lm, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(bloom_lm, "MOST_SLICES", slices)
+    monkeypatch.setattr(bloom_lm, "ENTRIES_PER_CELL", 0.05)  # so few texts fill several slices
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(40)) for _ in range(300)]
+    rows = bloom_lm.scored(documents(spark, texts), F.col("doc_id") < 250).collect()
+    want = plain_scores(texts, texts[:250])
+    for r in rows:
+        # Counts of the filter are rounded, and a few pairs are taken for others.
+        assert r.score == pytest.approx(want[r.id], rel=0.15)
+    assert sum(r.score for r in rows) == pytest.approx(sum(want), rel=0.03)
+
+
 def test_no_training_rows(spark):
     rows = bloom_lm.scored(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (3, 0, 0)]
