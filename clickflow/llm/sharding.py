@@ -2,12 +2,16 @@
 
 Linked documents start in shards dealt out evenly. In each round a document looks at the
 shards of its neighbours and moves to the most frequent one if more neighbours are there than
-in its own shard and the shard has room. Documents without links fill what room is left, so
+in its own shard, and if the shard has room or another document leaves it. Documents without links fill what room is left, so
 that in the end the shards' row counts differ by one at most, whatever the links are.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +29,9 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, ro
     """``(node, shard)`` for distinct long ``nodes``, given ``links(a, b)`` between them.
 
     Shard counts differ by one at most. In even rounds a document follows neighbours with a smaller
-    id, in odd ones those with a larger, so two linked documents never swap places. It ends
-    when a pair of rounds moves nothing, or after ``rounds``. Only a number for each shard
-    comes to the driver.
+    id, in odd ones those before it in an order of that round, so two linked documents never swap
+    places. It ends when a pair of rounds moves nothing, or after ``rounds``. Only a number for
+    each pair of shards comes to the driver.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     total = nodes.count()
@@ -38,14 +42,16 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, ro
     placed = _rank(linked, seed).select("node", (F.col("rank") % shards).cast("int").alias("shard")).checkpoint()
     still = 0
     for number in range(rounds):
-        moves = _wanted(placed, ends, up=number % 2 == 1)
-        free = _left(room, placed)
-        ranked = with_running_total(moves, ["wish"], _order(F.col("node"), seed + number, F.col("gain")), F.lit(1), "rank")
-        taken = ranked.where(F.col("rank") < F.element_at(F.array(*map(F.lit, free)), F.col("wish") + 1)).select("node", "wish").checkpoint()
-        still = 0 if taken.take(1) else still + 1
+        moves = _wanted(placed, ends, (lambda node: F.xxhash64(F.lit(seed + number), node)) if number % 2 else (lambda node: node)).checkpoint()
+        wishes = {(r.own, r.wish): r["count"] for r in moves.groupBy("own", "wish").count().collect()}
+        granted = possible_moves(wishes, _left(room, placed))
+        still = 0 if granted else still + 1
         if still == 2:
             break
         if not still:
+            ranked = with_running_total(moves, ["own", "wish"], _order(F.col("node"), seed + number, F.col("gain")), F.lit(1), "rank")
+            most = nodes.sparkSession.createDataFrame([(*pair, n) for pair, n in granted.items()], "own int, wish int, most long")
+            taken = ranked.join(F.broadcast(most), ["own", "wish"]).where("rank < most").select("node", "wish")
             placed = placed.join(taken, "node", "left").select("node", F.coalesce("wish", "shard").alias("shard")).checkpoint()
     ends_at, bounds = 0, []
     for n in _left(room, placed):
@@ -55,6 +61,50 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, ro
     return placed.unionByName(rest.select("node", shard.alias("shard")))
 
 
+def possible_moves(wishes: dict[tuple[int, int], int], free: list[int]) -> dict[tuple[int, int], int]:
+    """How many of the ``wishes`` to go from one shard to another can come true at once.
+
+    Moves that form a circle of shards need no room. The others take the ``free`` places, and
+    then those that are vacated by it. What is left over could only overfill a shard.
+    """
+    onward, granted = defaultdict(dict), Counter()
+    for (a, b), n in wishes.items():
+        onward[a][b] = n
+    for start in list(onward):
+        path = [start]
+        while path:
+            to = next(iter(onward[path[-1]]), None) if path[-1] in onward else None
+            if to is None:  # no circle passes here
+                end = path.pop()
+                if path:
+                    del onward[path[-1]][end]
+            elif to in path:
+                circle = list(pairwise([*path[path.index(to):], to]))
+                n = min(onward[a][b] for a, b in circle)
+                for a, b in circle:
+                    granted[a, b] += n
+                    onward[a][b] -= n
+                    if not onward[a][b]:
+                        del onward[a][b]
+                del path[path.index(to) + 1:]
+            else:
+                path.append(to)
+    waiting, room = defaultdict(dict), list(free)
+    for (a, b), n in wishes.items():
+        waiting[b][a] = n - granted[a, b]
+    open_ = [s for s, n in enumerate(room) if n > 0]
+    while open_:
+        to = open_.pop()
+        for a, n in waiting[to].items():
+            if n := min(n, room[to]):
+                granted[a, to] += n
+                waiting[to][a] -= n
+                room[to] -= n
+                room[a] += n
+                open_.append(a)
+    return {pair: n for pair, n in granted.items() if n}
+
+
 def _left(room: list[int], placed: DataFrame) -> list[int]:
     """Rows that each shard can still take."""
     held = {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}
@@ -74,16 +124,16 @@ def _rank(nodes: DataFrame, seed: int) -> DataFrame:
     return with_running_total(nodes.select("node"), [], _order(F.col("node"), seed), F.lit(1), "rank")
 
 
-def _wanted(placed: DataFrame, ends: DataFrame, up: bool) -> DataFrame:
-    """``(node, wish, gain)`` of the documents that more neighbours await in another shard."""
+def _wanted(placed: DataFrame, ends: DataFrame, order: Callable[[Column], Column]) -> DataFrame:
+    """``(node, own, wish, gain)`` of the documents that more neighbours, one of them earlier in ``order``, await in another shard."""
     votes = ends.join(placed.withColumnRenamed("node", "b"), "b").groupBy("a", "shard").agg(
-        F.count("*").alias("n"), F.max((F.col("b") > F.col("a")) == F.lit(up)).alias("led"))
+        F.count("*").alias("n"), F.max(order(F.col("b")) < order(F.col("a"))).alias("led"))
     own = placed.select(F.col("node").alias("a"), F.col("shard").alias("own"))
-    best = votes.join(own, "a").groupBy("a").agg(
+    best = votes.join(own, "a").groupBy("a", "own").agg(
         F.max(F.when(F.col("shard") != F.col("own"), F.struct("n", (-F.col("shard")).alias("to"), "led"))).alias("best"),
         F.coalesce(F.max(F.when(F.col("shard") == F.col("own"), F.col("n"))), F.lit(0)).alias("here"))
     return best.where("best.led AND best.n > here").select(
-        F.col("a").alias("node"), (-F.col("best.to")).alias("wish"), (F.col("best.n") - F.col("here")).alias("gain"))
+        F.col("a").alias("node"), "own", (-F.col("best.to")).alias("wish"), (F.col("best.n") - F.col("here")).alias("gain"))
 
 
 def document_shards(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

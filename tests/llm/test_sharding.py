@@ -50,6 +50,32 @@ def test_links_pull_clusters_together(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.35 * len(links)  # 83 % are cut when dealt at random
 
 
+def test_copies_meet_when_every_document_has_one(spark):
+    texts = [f"text {i % 1000}" for i in range(2000)]
+    rows = sharding.document_shards(documents(spark, texts)).collect()
+    check_law(rows, 2000)
+    where = defaultdict(set)
+    for r in rows:
+        where[r.text_key].add(r.shard)
+    assert sum(len(shards) > 1 for shards in where.values()) < 0.1 * len(where)
+
+
+def test_moves_never_overfill_a_shard():
+    rng = random.Random(5)
+    for _ in range(200):
+        wishes = {(a, b): rng.randint(1, 9) for a in range(7) for b in range(7) if a != b and rng.random() < 0.4}
+        free = [rng.choice([0, 0, 3]) for _ in range(7)]
+        moves = sharding.possible_moves(wishes, free)
+        left = list(free)
+        for (a, b), n in moves.items():
+            assert 0 < n <= wishes[a, b]
+            left[a] += n
+            left[b] -= n
+        assert min(left) >= 0
+        assert all(moves.get(pair, 0) == n or left[pair[1]] == 0 for pair, n in wishes.items())
+    assert sharding.possible_moves({(0, 1): 5, (1, 2): 3, (2, 0): 4}, [0, 0, 0]) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
+
+
 def test_texts_travel_with_their_shard(spark):
     docs = documents(spark, ["a", "a", None, "", "b"], repeat=3).withColumn("shard", F.lit("old")).withColumn("copy", F.lit(1))
     rows = sharding.sharded(docs, shards=3).collect()
