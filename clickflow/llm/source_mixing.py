@@ -4,7 +4,7 @@ Every source gets a target: its share by weight of the wanted total, never more
 of passes over all it has. The total is cut into equal blocks, which go to the sources by
 highest quotients (Sainte-Laguë); block by block they are dealt to the output shards, so
 each shard has its own integer quotas. A source's documents are then taken in a seeded order,
-pass after pass, until its blocks are full.
+pass after pass, until its target is met; what exceeds its blocks is a part block of its own.
 
 Only DataFrame operations run here. What one task sorts is the list of sources and the list
 of blocks, whose length is a parameter, never the documents of a source.
@@ -24,7 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 #: Passes over a source that the mix may take at most.
 MOST_PASSES = 2
-#: Blocks that the mix is cut into: a source's words differ from its target by about a block.
+#: Blocks that the mix is cut into; their number decides how finely shards are filled, not what is taken.
 BLOCKS = 1 << 17
 #: Output shards that blocks are dealt to.
 SHARDS = 64
@@ -92,10 +92,8 @@ def mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")).checkpoint()
     targets = source_targets(rows, **options)
     quotas = block_quotas(targets, blocks, shards).checkpoint()
-    won = quotas.groupBy("source_no").agg((F.count("*") * F.max("block_words")).alias("words"), F.max("block_words").alias("block_words"))
-    plan = targets.join(won, "source_no", "left").fillna(0, ["words"])
-    # Whole blocks can pass the cap by a part of one.
-    words = F.least("words", F.floor(F.col("target") + F.coalesce("block_words", F.lit(0))), F.col("source_size") * options.get("most_passes", MOST_PASSES))
+    plan = targets.crossJoin(F.broadcast(quotas.agg(F.max("block_words").alias("block_words"))))
+    words = F.least(F.round("target").cast("long"), F.col("source_size") * options.get("most_passes", MOST_PASSES))
     plan = plan.withColumn("words", words).withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0))
     plan = plan.withColumn("rest", F.col("words") - F.col("passes") * F.col("source_size")).withColumnRenamed("source", "same_source")
     rows = with_running_total(rows, ["source"], F.col("place"), F.col("size"), "start")
@@ -104,6 +102,9 @@ def mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     rows = rows.withColumn("taken", (F.col("passes") * F.col("size") + part).cast("long"))
     block = F.when(F.col("taken") > 0, F.floor(F.col("start") / F.col("block_words")))
     rows = rows.withColumn("block", block).join(quotas.drop("block_words"), ["source_no", "block"], "left")
+    # Part blocks, which no quotient has won, go to the shards in turn as well.
+    part_of = F.when(F.col("taken") > 0, F.pmod(F.col("source_no") + F.col("block"), F.lit(shards)).cast("int"))
+    rows = rows.withColumn("shard", F.coalesce("shard", part_of))
     return rows.select("id", "source", "place", "size", "source_size", "target", "passes", "taken", "shard")
 
 

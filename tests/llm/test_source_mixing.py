@@ -57,14 +57,25 @@ def test_taken_words_meet_the_targets(spark, docs, tmp_path, monkeypatch, blocks
         sizes[r.source] += r.size
         taken[r.source] += r.taken
         assert 0 <= r.taken <= 2 * r.size and (r.shard is None) == (r.taken == 0)
-    target, block = plain_targets(sizes), max(1, -(-1.5 * sum(sizes.values()) // blocks))
+    target = plain_targets(sizes)
     for r in rows:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(target[r.source])
     for s in sizes:
-        assert abs(taken[s] - target[s]) <= block + 1
+        assert abs(taken[s] - target[s]) <= 1
     assert sorted(map(str, rows)) == sorted(map(str, source_mixing.mixture(docs.repartition(3), blocks=blocks).collect()))
 
 
+def test_sources_smaller_than_a_block_stay_in_the_mix(spark):
+    texts = ["one two three four"] * 200 + ["many words " * 50] * 100
+    docs = documents(spark, texts, [f"small {i}" for i in range(200)] + ["large"] * 100)
+    rows = source_mixing.mixture(docs, blocks=20, shards=4).collect()
+    assert len({r.source for r in rows}) == 201
+    for r in rows:
+        if r.source != "large":
+            assert r.taken == round(r.target) > 0 and r.shard in range(4)
+    assert len({r.shard for r in rows if r.source != "large"}) == 4
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     target = [1000.0, 0.4, 333.3, 90.0, 7.0, 7.0, 0.0]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(target)], "source_no int, target double")
