@@ -3,12 +3,13 @@
 Passwords and tokens assigned by name, cloud access keys and long hexadecimal strings have a
 known shape. Other random strings show in how badly a byte-pair vocabulary compresses them:
 words and identifiers take several characters for each token, random characters hardly one or two.
+The parts of a path are judged on their own too, so ordinary folders don't hide a random name.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,9 @@ CHARACTERS_PER_TOKEN = 2.0
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: Characters that a random string has at least.
+_LEAST = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{_LEAST},}}")
 #: Digests by their usual lengths, UUIDs, numbers and dates: random to look at, but no secrets.
 _HARMLESS = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                        r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+-]+)")
@@ -41,17 +44,30 @@ def find_secrets(text: str, tokenizer) -> list[tuple[int, str, int]]:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = list(spans)
+
+    def random(start: int, end: int) -> bool:
+        if any(a < end and start < b for a, _, b in known) or _HARMLESS.fullmatch(text, start, end):
+            return False
+        return end - start < CHARACTERS_PER_TOKEN * len(tokenizer.encode_ordinary(text[start:end]))
+
     for m in _CANDIDATE.finditer(text):
-        word = m[0]
-        if any(a < m.end() and m.start() < b for a, _, b in known) or _HARMLESS.fullmatch(word):
-            continue
-        if not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
-            continue
-        if len(word) < CHARACTERS_PER_TOKEN * len(tokenizer.encode_ordinary(word)):
-            spans.append((m.start(), 3, m.end()))
+        found = [m.span()] if random(*m.span()) else _random_parts(m, random) if "/" in m[0] else []
+        spans += [(a, 3, b) for a, b in found]
     return [(a, (*SHAPES, RANDOM)[kind], b) for a, kind, b in sorted(spans)]
 
 
+def _random_parts(run: re.Match, random: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Spans of neighbouring random parts between slashes; a key may hold slashes itself."""
+    joined: list[tuple[int, int]] = []
+    for part in re.compile("[^/]+").finditer(run.string, *run.span()):
+        if random(*part.span()):
+            if joined and joined[-1][1] + 1 == part.start():
+                joined[-1] = (joined[-1][0], part.end())
+            else:
+                joined.append(part.span())
+    return [(a, b) for a, b in joined if b - a >= _LEAST]
+
+
 def secrets(spark: SparkSession, text: Column | str, vocabulary: str | None = None) -> Column:
     """Column of the secrets in a text: an array of ``(kind, start, end)`` in characters, end exclusive.
 
