@@ -28,3 +28,20 @@ def with_running_total(rows: DataFrame, group: list[str], order: Column, size: C
     return (rows.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0)))
             .join(offsets, same).withColumn(name, F.col("_within") + F.col("_offset"))
             .drop("_order", "_piece", "_size", "_within", "_offset", *[f"_{c}_" for c in cut]))
+
+
+def with_places(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Adds ``place``, from 0 by ``order`` within a group that isn't null, and ``size``, the rows of the group.
+
+    Rows are cut into ranges of about equal size, numbered in them and offset by the ranges before, so a
+    group of any size is numbered by many tasks. Rows equal in ``order`` follow in any order, which a checkpoint fixes.
+    """
+    keys = [group, *order, "_tie"]
+    rows = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*keys).withColumn("_piece", F.spark_partition_id()).checkpoint()
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(group, "_piece").agg(F.count("*").alias("_n")).select(
+        group, "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("size"))
+    within = F.row_number().over(Window.partitionBy(group, "_piece").orderBy(*order, "_tie")) - 1
+    return (rows.withColumn("_within", within).join(offsets, [group, "_piece"])
+            .withColumn("place", F.col("_within") + F.col("_before")).drop("_tie", "_piece", "_within", "_before"))
