@@ -12,12 +12,15 @@ final store content.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
@@ -231,6 +234,30 @@ def start_blacklist_with_counters(clicks: DataFrame, counters: KeyedStore, black
 
 # --- blacklist with counts in stream state ---------------------------------------------------
 
+_BAN_STATE = "days array<date>, ads array<string>, counts array<bigint>, banned boolean"
+
+
+def _counts_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for clicks in batches:
+        yield clicks.groupby(["user_id", "day", "ad_id"], sort=False).size().reset_index(name="clicks")
+
+
+def _ban_when_reached(min_clicks: int) -> Callable:
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days, ads, counts, banned = state.get if state.exists else ([], [], [], False)
+        totals = Counter(dict(zip(zip(days, ads), counts)))
+        for rows in batches:
+            if not banned:
+                for day, ad, clicks in zip(rows["day"], rows["ad_id"], rows["clicks"].tolist()):
+                    totals[day, ad] += clicks
+        if banned:
+            return
+        if max(totals.values(), default=0) >= min_clicks:
+            state.update(([], [], [], True))
+            yield pd.DataFrame({"user_id": [key[0]]})
+        else:
+            state.update(([day for day, _ in totals], [ad for _, ad in totals], list(totals.values()), False))
+    return update
 
 
 def start_blacklist_stateful(clicks: DataFrame, blacklist: KeyedStore, checkpoint: str,
@@ -238,19 +265,22 @@ def start_blacklist_stateful(clicks: DataFrame, blacklist: KeyedStore, checkpoin
                              compact_every: int | None = COMPACT_EVERY, trigger: dict | None = None) -> StreamingQuery:
     """Ban users with at least ``min_clicks`` clicks on one ad in a day; counts in stream state.
 
-    Clicks are counted per (day, user, ad) by a built-in aggregation, combined before the shuffle,
-    so a heavy clicker is no single task. Each micro-batch adds the users whose counts
-    reached the limit to ``blacklist``; counts are kept for ever, so a late click still counts.
+    State holds a user's clicks per (day, ad), and after the ban nothing but the ban: clicks of
+    later micro-batches are dropped. Clicks are added up inside each task first, so a heavy clicker
+    sends a few rows to their state and is no hot key. Counts of users without a ban are kept for ever, so a late
+    click still counts. Each micro-batch adds its bans to ``blacklist``.
     """
     spark = clicks.sparkSession
     blacklist.initialise(spark)
-    counts = clicks.groupBy("day", "user_id", "ad_id").agg(F.count("*").alias("clicks"))
+    counts = clicks.select("user_id", "day", "ad_id").mapInPandas(_counts_in_task, "user_id string, day date, ad_id string, clicks bigint")
+    bans = counts.groupBy("user_id").applyInPandasWithState(
+        _ban_when_reached(min_clicks), "user_id string", _BAN_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        blacklist.write_batch(df.where(F.col("clicks") >= min_clicks).select("user_id").distinct(), batch_id)
+        blacklist.write_batch(df, batch_id)
         blacklist.maybe_compact(spark, batch_id, compact_every)
 
-    return _start(counts, checkpoint, publish, "update", trigger or {"availableNow": True})
+    return _start(bans, checkpoint, publish, "append", trigger or {"availableNow": True})
 
 
 # --- click sessions per user -----------------------------------------------------------------

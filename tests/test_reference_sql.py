@@ -15,7 +15,8 @@ from tests.conftest import duckdb_views
 
 MODULES = ["clickflow.plans.clickstream", "clickflow.plans.ads", "clickflow.plans.text",
            "clickflow.plans.traffic", "clickflow.plans.files", "clickflow.plans.actions",
-           "clickflow.plans.navigation", "clickflow.streaming.ads", "clickflow.streaming.actions"]
+           "clickflow.plans.navigation", "clickflow.plans.shopping", "clickflow.streaming.ads", "clickflow.streaming.actions",
+           "clickflow.streaming.orders"]
 
 
 def _cases():
