@@ -7,7 +7,7 @@ and ``b``; an empty line yields one empty token and a line of only spaces none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import split_dropping_trailing
@@ -19,6 +19,9 @@ from clickflow.session import ensure_checkpoint_dir, scratch_dir, ship_package
 from clickflow.sinks.files import write_tsv
 from clickflow.sources.tables import read_table
 
+#: Folders that a search index is divided into.
+INDEX_BUCKETS = 64
+
 
 def tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per token with its 1-based ``position`` in the line."""
@@ -43,6 +46,40 @@ def word_count_casefold(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("count"))
 
 
+def search_index(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Which files hold a word, how often, and how telling it is there: ``(word, path, occurrences, files, weight)``.
+
+    Words are those of :func:`word_count_casefold`. ``files`` counts the files with the word, and ``weight`` is
+    occurrences times the logarithm of all files per file with the word, so a word found everywhere weighs nothing.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    pieces = lines.select("path", F.explode(F.split(line_col, f"[{WHITE_SPACE}]+")).alias("piece")).groupBy("path", "piece").agg(F.count("*").alias("n"))
+    words = pieces.select("path", F.explode(casefolded_words("piece")).alias("word"), "n")
+    postings = words.groupBy("word", "path").agg(F.sum("n").alias("occurrences")).checkpoint()
+    files = postings.groupBy("word").agg(F.count("*").alias("files"))
+    every = lines.select("path").distinct().count()
+    return postings.join(files, "word").select("word", "path", "occurrences", "files", (F.col("occurrences") * F.log(F.lit(float(every)) / F.col("files"))).alias("weight"))
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_BUCKETS)).cast("int")
+
+
+def write_search_index(index: DataFrame, path: str) -> None:
+    """Write the index as a table in which a word lies in one of ``INDEX_BUCKETS`` folders, sorted.
+
+    Rows are dealt out by ranges, so the files of a very common word are written by several tasks.
+    """
+    rows = index.withColumn("bucket", _bucket(F.col("word"))).repartitionByRange("bucket", "word", "path")
+    rows.sortWithinPartitions("bucket", "word", "path").write.partitionBy("bucket").parquet(path)
+
+
+def find_word(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """Files that hold ``word``, written in any case, the most telling first; only the word's folder is opened."""
+    folded = spark.createDataFrame([(word,)], "word string").select(F.get(casefolded_words("word"), F.lit(0))).first()[0]
+    return spark.read.parquet(path).where((F.col("bucket") == _bucket(F.lit(folded))) & (F.col("word") == folded)).drop("bucket").orderBy(F.col("weight").desc(), "path")
+
+
 def approx_top_words(lines: DataFrame, k: int = 100, capacity: int = 10_000,
                      line_col: str = "line") -> DataFrame:
     """Up to ``k`` most frequent tokens from a one-pass Misra-Gries summary.
@@ -83,6 +120,14 @@ def word_count_casefold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_casefold(_lines(spark, data_dir))
 
 
+def text_search_index_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Index the text files into a searchable table at ``path`` and return its rows."""
+    ship_package(spark)
+    path = path or scratch_dir(spark, "search_index")
+    write_search_index(search_index(_lines(spark, data_dir)), path)
+    return spark.read.parquet(path).drop("bucket")
+
+
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     return approx_top_words(_lines(spark, data_dir))

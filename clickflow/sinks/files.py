@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,16 +36,34 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def append_report(report: DataFrame, path: str, task_id: str) -> DataFrame:
     """Append a run's rows to the report table at ``path`` and return them as stored.
 
-    The table is partitioned by ``task_id``, so readers of one run open its folder only. A run id is
-    used once: a second run under it fails and leaves the stored rows as they are.
+    The table is partitioned by ``task_id``, so readers of one run open its folder only. Rows are written
+    beside the table and join it by a rename, so a failed write leaves no trace in it and the run can be tried again. A
+    run id is used once: a second run under it fails and leaves the stored rows as they are.
     """
     if not re.fullmatch(r"[A-Za-z0-9._-]+", task_id):
         raise ValueError(f"a run id consists of letters, digits, '.', '_' and '-': {task_id!r}")
-    report.drop("task_id").write.parquet(f"{path}/task_id={task_id}")
+    if has_report(report.sparkSession, path, task_id):
+        raise AnalysisException(f"run {task_id} is already stored in {path}")
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
+    report.drop("task_id").write.parquet(staged)
+    files, source = _hadoop_path(report.sparkSession, staged)
+    if not files.rename(source, _hadoop_path(report.sparkSession, f"{path}/task_id={task_id}")[1]):
+        raise OSError(f"run {task_id} could not be added to {path}")
     stored = report.sparkSession.read.schema(report.drop("task_id").schema).parquet(f"{path}/task_id={task_id}")
     return stored.withColumn("task_id", F.lit(task_id)).select(*report.columns)
 
 
+def has_report(spark: SparkSession, path: str, task_id: str) -> bool:
+    """Whether the report table at ``path`` holds the run."""
+    files, folder = _hadoop_path(spark, f"{path}/task_id={task_id}")
+    return files.exists(folder)
+
+
+def _hadoop_path(spark: SparkSession, name: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 batch_size: int = 1000) -> None:
     """Append rows to a JDBC table in batches of ``batch_size`` per round trip."""
