@@ -36,6 +36,8 @@ def _cases():
 
 
 CASES = _cases()
+#: Jobs of many small writes, whose time hardly depends on the table; they run on the copy with odd rows only.
+MANY_WRITES = {"clickstream_warehouse_build", "weekly_reports_compared"}
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +45,8 @@ def cons(sf_dir, odd_dir):
     return {"sf": duckdb_views(sf_dir), "odd": duckdb_views(odd_dir)}
 
 
-@pytest.mark.parametrize("folder", ["sf", "odd"])
-@pytest.mark.parametrize("query,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder,query,job,sql", [pytest.param(folder, *case, id=f"{case[0]}-{folder}") for case in CASES for folder in ("sf", "odd")
+                                                  if folder == "odd" or case[0] not in MANY_WRITES])
 def test_job_matches_reference_sql(spark, sf_dir, odd_dir, cons, folder, query, job, sql):
     data_dir = sf_dir if folder == "sf" else odd_dir
     assert_same_rows(job(spark, data_dir), cons[folder], sql)

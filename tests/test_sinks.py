@@ -89,3 +89,13 @@ def test_key_value_export(spark):
         with open(path, encoding="utf-8") as fh:
             written += [tuple(json.loads(ln)) for ln in fh]
     assert sorted(written) == sorted(rows)
+
+
+def test_the_command_line_prints_a_report(spark, small_dir, capsys):
+    from clickflow.__main__ import main
+    from clickflow.plans.clickstream import category_top10_job
+
+    assert main(["category_top10", small_dir, "--show", "3"]) == 0
+    lines = [[cell.strip() for cell in line.strip("|").split("|")] for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    want = category_top10_job(spark, small_dir).orderBy("rank").limit(3)
+    assert lines == [want.columns] + [[str(value) for value in row] for row in want.collect()]
