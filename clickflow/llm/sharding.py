@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.ranks import with_running_total
+from clickflow.llm.ranks import with_places, with_running_total
 from clickflow.session import ensure_checkpoint_dir
 
 SHARDS = 40
@@ -23,6 +23,8 @@ ROUNDS = 8
 SEED = 29
 #: Bytes a document takes in a shard besides its text.
 ROW_BYTES = 16
+#: Documents of one text that a task joins with their shards at once.
+BLOCK = 1000
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, seed: int = SEED) -> DataFrame:
@@ -34,8 +36,7 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, ro
     each pair of shards comes to the driver.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    total = nodes.count()
-    room = [total // shards + (s < total % shards) for s in range(shards)]
+    room = _quotas(nodes.count(), shards)
     links = links.where("a <> b").distinct()
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     linked = ends.select(F.col("a").alias("node")).distinct()
@@ -105,9 +106,13 @@ def possible_moves(wishes: dict[tuple[int, int], int], free: list[int]) -> dict[
     return {pair: n for pair, n in granted.items() if n}
 
 
+def _quotas(total: int, shards: int) -> list[int]:
+    return [total // shards + (s < total % shards) for s in range(shards)]
+
+
 def _left(room: list[int], placed: DataFrame) -> list[int]:
     """Rows that each shard can still take."""
-    held = {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}
+    held = {r.shard: r.n for r in placed.groupBy("shard").agg(F.sum("n" if "n" in placed.columns else F.lit(1)).alias("n")).collect()}
     return [n - held.get(s, 0) for s, n in enumerate(room)]
 
 
@@ -136,34 +141,83 @@ def _wanted(placed: DataFrame, ends: DataFrame, order: Callable[[Column], Column
         F.col("a").alias("node"), "own", (-F.col("best.to")).alias("wish"), (F.col("best.n") - F.col("here")).alias("gain"))
 
 
+def gathered_groups(groups: DataFrame, total: int, shards: int = SHARDS, rounds: int = ROUNDS, seed: int = SEED) -> tuple[DataFrame, list[int]]:
+    """``(text_key, shard, n)`` for ``groups(text_key, size)``, all members of a group being linked, and the room left in each shard.
+
+    It is the same propagation on one row for each group and shard: what matters of a document is where the
+    others of its group are, so documents move by number, and a group of any size is a few rows. Members go to the
+    shard with most of their group that isn't filled by it; the largest shards of ``total`` rows differ by one at most.
+    """
+    room = _quotas(total, shards)
+    dealt = with_running_total(groups, [], _order(F.col("text_key"), seed), F.col("size"), "start")
+    turn = F.explode(F.sequence(F.lit(0), F.least(F.col("size"), F.lit(shards)) - 1))
+    held = dealt.select("text_key", "start", "size", turn.alias("i")).select(
+        "text_key", ((F.col("start") + F.col("i")) % shards).cast("int").alias("shard"), F.floor((F.col("size") - F.col("i") + (shards - 1)) / shards).alias("n")).checkpoint()
+    free, still = _left(room, held), 0
+    for number in range(rounds):
+        # Ties are settled anew in each round and for each group, so that moves form circles, which need no room.
+        open_ = F.when(F.col("n") < min(room), F.struct("n", F.xxhash64(F.lit(seed + number), "text_key", "shard").alias("tie"), F.col("shard").alias("to")))
+        wishes = held.withColumn("open", open_).withColumn("best", F.max("open").over(Window.partitionBy("text_key"))).where("open < best")
+        wishes = wishes.select("text_key", F.col("shard").alias("own"), F.col("best.to").alias("wish"), "n").checkpoint()
+        granted = possible_moves({(r.own, r.wish): r.n for r in wishes.groupBy("own", "wish").agg(F.sum("n").alias("n")).collect()}, free)
+        still = 0 if granted else still + 1
+        if still == 2:
+            break
+        if still:
+            continue
+        for (own, wish), n in granted.items():
+            free[own], free[wish] = free[own] + n, free[wish] - n
+        most = groups.sparkSession.createDataFrame([(*pair, n) for pair, n in granted.items()], "own int, wish int, most long")
+        ranked = with_running_total(wishes, ["own", "wish"], _order(F.col("text_key"), seed + number), F.col("n"), "before").join(F.broadcast(most), ["own", "wish"])
+        moved = ranked.withColumn("n", F.least("n", F.col("most") - F.col("before"))).where("n > 0")
+        held = held.unionByName(moved.select("text_key", F.col("own").alias("shard"), (-F.col("n")).alias("n"))).unionByName(
+            moved.select("text_key", F.col("wish").alias("shard"), "n")).groupBy("text_key", "shard").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
+    return held, free
+
+
 def document_shards(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shards: int = SHARDS, **options) -> DataFrame:
-    """One row for each of ``docs``: ``id``, ``text_key``, ``copy``, ``size``, ``text_crc32``, ``shard``, ``slot``.
+    """One row for each of ``docs``: ``id``, ``text_key``, ``node``, ``size``, ``text_crc32``, ``shard``, ``slot``.
 
-    Documents with equal texts are linked. ``size`` is the UTF-8 length plus ``ROW_BYTES``, with
-    a null text as an empty one; ``slot`` is the row's place in its shard, from 0
-    without gaps. ``copy`` numbers rows that share id and text. Other columns are not read.
+    Documents with equal texts are linked, and the others fill what room is left. ``size`` is the UTF-8 length
+    plus ``ROW_BYTES``, with a null text as an empty one; ``slot`` is the row's place in its shard, from 0
+    without gaps. ``node`` is a number of the row. Repeated rows are rows of their own. Other columns are not read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("node"), F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"),
-                       (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32")).checkpoint()
-    groups = rows.groupBy("text_key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    links = rows.join(groups, "text_key").select("a", F.col("node").alias("b"))
-    placed = balanced_shards(rows.select("node"), links, shards, **options)
-    slots = with_running_total(placed, ["shard"], _order(F.col("node"), SEED), F.lit(1), "slot")
-    copies = Window.partitionBy("id", "text_key").orderBy("node")
-    return (rows.withColumn("copy", F.row_number().over(copies)).join(slots, "node")
-            .select("id", "text_key", "copy", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot")))
+                       (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    rows = with_places(rows.withColumnRenamed("size", "bytes"), "text_key", []).checkpoint()
+    total = rows.count()
+    held, free = gathered_groups(rows.where("place = 0 AND size > 1").select("text_key", "size"), total, shards, **options)
+    kept = ["id", "text_key", "node", F.col("bytes").alias("size"), "text_crc32"]
+
+    # Members of a group go to its shards by their place in it. Long groups are joined block by block.
+    ends = F.sum("n").over(Window.partitionBy("text_key").orderBy("shard"))
+    ranges = with_running_total(held.withColumn("end", ends), ["shard"], _order(F.col("text_key"), SEED), F.col("n"), "slot")
+    ranges = ranges.select("text_key", "shard", "end", (F.col("end") - F.col("n")).alias("start"), (F.col("slot") - F.col("end") + F.col("n")).alias("shift"))
+    ranges = ranges.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))))
+    linked = rows.where("size > 1").withColumn("block", F.floor(F.col("place") / BLOCK)).join(ranges, ["text_key", "block"]).where("place >= start AND place < end")
+    linked = linked.select(*kept, "shard", (F.col("place") + F.col("shift")).alias("slot"))
+
+    # The documents without copies follow in every shard, from the first slot that the linked ones leave.
+    ends_at = list(accumulate(free))
+    shifts = [quota - end for quota, end in zip(_quotas(total, shards), ends_at)]
+    rest = with_running_total(rows.where("size = 1"), [], _order(F.col("node"), SEED), F.lit(1), "rank")
+    shard = F.size(F.filter(F.array(*map(F.lit, ends_at)), lambda end: end <= F.col("rank")))
+    rest = rest.withColumn("shard", shard).select(*kept, "shard", (F.col("rank") + F.get(F.array(*map(F.lit, shifts)), F.col("shard"))).alias("slot"))
+    return linked.unionByName(rest)
 
 
 def sharded(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` with their ``shard`` and ``slot`` (columns of these names are replaced)."""
     places = document_shards(docs, id_column, text_column, **options).select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("copy").alias("_copy"), "shard", "slot")
+        F.col("id").alias("_id"), F.col("text_key").alias("_key"), "shard", "slot",
+        F.row_number().over(Window.partitionBy("id", "text_key").orderBy("node")).alias("_copy"))
     rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
                                              F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("text_key"))
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "text_key").orderBy(F.lit(1))))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "text_key").orderBy(F.xxhash64("row"))))
     same = rows["id"].eqNullSafe(places["_id"]) & (rows["text_key"] == places["_key"]) & (rows["copy"] == places["_copy"])
     return rows.join(places, same).select("row.*", "shard", "slot")
 
