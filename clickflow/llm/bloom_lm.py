@@ -6,6 +6,10 @@ two: a pair of level q is put in once for each level 1 to q, and a reader probes
 turn until one is missing. Probabilities are those of an interpolated bigram model with absolute
 discounting. Word counts, and what the discount leaves to unseen pairs of a context, are exact.
 
+The corpus is counted in two scans. The first counts words and learns how large the filters will be. In the second
+each task sends its pairs packed by slice of the filters, and one reducer makes a slice from them, so no
+table of pairs is ever written. A context's pairs share a slice, unless the context is too frequent for one.
+
 A filter never exceeds ``MOST_SLICES`` slices. A larger corpus fills several, and the texts are
 scanned once for each, so no pair is left out and memory stays bounded.
 """
@@ -26,11 +30,13 @@ from clickflow.llm.bytescan import NOT_SPACE, byte_values, mixed, pieces, span_h
 from clickflow.session import ensure_checkpoint_dir, scratch_dir
 
 DISCOUNT = 0.75
-#: Slices of one filter, of 2^16 cells of 64 bits each: 64 MB at most.
-MOST_SLICES = 128
+#: Slices of one filter, of 2^16 cells of 64 bits each: 128 MB at most.
+MOST_SLICES = 256
 CELL_BITS = 16
 #: Entries for each cell that keep false hits below about two in a hundred.
 ENTRIES_PER_CELL = 5
+#: One in so many pairs is counted in the first scan, to tell how many slices all of them need.
+SAMPLED = 64
 #: Most frequent words whose counts are broadcast; counts of the others are joined.
 FREQUENT_WORDS = 1 << 20
 
@@ -58,30 +64,68 @@ def tokens(piece) -> Tokens:
     return Tokens(word, before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + word), first)
 
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``(key, context, n)`` of all words (null context) and word pairs in the first column."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens of the first column, about ``_FLUSH`` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for piece in pieces(batch.column(0), _PIECE):
+            held.append(tokens(piece))
+            size += len(held[-1].word)
+            if size >= _FLUSH:
+                yield Tokens(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        yield Tokens(*map(np.concatenate, zip(*held)))
+
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``(key, pair, n)``: counts of all words in the first column, and of one in ``SAMPLED`` word pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for piece in pieces(batch.column(0), _PIECE):
-                held.append(tokens(piece))
-                size += len(held[-1].word)
-                if size >= _FLUSH:
-                    yield from _summed(held)
-                    held, size = [], 0
-        if held:
-            yield from _summed(held)
+        for held in _gathered(batches):
+            for pair, keys in ((False, held.word), (True, held.pair[held.pair % np.uint64(SAMPLED) == 0])):
+                key, n = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.full(len(key), pair)), pa.array(n)], ["key", "pair", "n"])
+
+    return texts.mapInArrow(run, "key long, pair boolean, n long").groupBy("key", "pair").agg(F.sum("n").alias("n"))
+
+
+class Slices(NamedTuple):
+    """How word pairs are divided: by context, or by pair for the frequent contexts ``spread``, which are sorted."""
+
+    number: int
+    spread: np.ndarray
+
+    def of(self, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        route = before
+        if len(self.spread):
+            at = np.minimum(np.searchsorted(self.spread, before), len(self.spread) - 1)
+            route = np.where(self.spread[at] == before, pair, before)
+        return ((route >> np.uint64(32)) * np.uint64(self.number) >> np.uint64(32)).astype(np.int64)
+
 
-    return texts.mapInArrow(run, "key long, context long, n long").groupBy("key").agg(F.max("context").alias("context"), F.sum("n").alias("n"))
+#: A slice tells its pairs apart by these bits; a few in a hundred thousand share theirs with another.
+_KEY = np.uint64(0xFFFFFFFF)
 
 
-def _summed(held: list[Tokens]) -> Iterator[pa.RecordBatch]:
-    word, n = np.unique(np.concatenate([t.word for t in held]), return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.nulls(len(word), pa.int64()), pa.array(n)], ["key", "context", "n"])
-    pair, at, n = np.unique(np.concatenate([t.pair for t in held]), return_index=True, return_counts=True)
-    before = np.concatenate([t.before for t in held])[at]
-    yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(before.view(np.int64)), pa.array(n)], ["key", "context", "n"])
+def packed_pairs(texts: DataFrame, slices: Slices) -> DataFrame:
+    """Word pairs of the first column by slice, in runs of the same context: keys and counts of the pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _gathered(batches):
+            pair, at, n = np.unique(held.pair, return_index=True, return_counts=True)
+            before = held.before[at]
+            to = slices.of(before, pair)
+            order = np.lexsort((before, to))
+            pair, before, n, to = pair[order], before[order], n[order], to[order]
+            runs = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (to[1:] != to[:-1]))))
+            first = np.flatnonzero(np.concatenate(([True], to[1:] != to[:-1])))
+            lists = lambda cuts, values, kind: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
+            by_run, by_pair = np.append(np.searchsorted(runs, first), len(runs)), np.append(first, len(pair))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(to[first], pa.int32()), lists(by_run, before[runs].view(np.int64), pa.int64()), lists(by_run, np.diff(np.append(runs, len(pair))), pa.int32()),
+                 lists(by_pair, (pair & _KEY).astype(np.uint32).view(np.int32), pa.int32()), lists(by_pair, n, pa.int32())],
+                ["slice", "contexts", "lengths", "keys", "counts"])
+
+    return texts.mapInArrow(run, "slice int, contexts array<long>, lengths array<int>, keys array<int>, counts array<int>")
 
 
 def _cells(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,73 +137,74 @@ def _cells(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.nd
     return (h & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64), mask
 
 
+def filled_slice(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The cells of a slice that holds each key at its level."""
+    part, at = np.zeros(1 << CELL_BITS, np.uint64), 1
+    while len(keys):
+        cell, mask = _cells(keys, at)
+        np.bitwise_or.at(part, cell, mask)
+        keys, level, at = keys[level > at], level[level > at], at + 1
+    return part
+
+
 class Filter(NamedTuple):
-    """Consecutive slices, from ``first`` on, of the 2^``bits`` that hold all keys."""
+    """Consecutive slices, from ``first`` on, of those that hold all pairs."""
 
     cells: np.ndarray
     first: int
-    bits: int
-
-    def slices(self, keys: np.ndarray) -> np.ndarray:
-        """The slice of each key, counted from the first one here; others are out of range."""
-        every = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
-        return every - self.first
+    slices: Slices
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = self.slices(keys)
-        return (at >= 0) & (at < len(self.cells))
+    def places(self, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """The slice of each pair, counted from the first one here; -1 if it isn't here."""
+        at = self.slices.of(before, pair) - self.first
+        return np.where((at >= 0) & (at < len(self.cells)), at, -1)
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key held here, by probing level after level; 0 if it isn't there."""
-        found, open_, slices = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.slices(keys)
+    def levels(self, places: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """The level of each pair held here, by probing level after level; 0 if it isn't there."""
+        keys, found, open_ = pair & _KEY, np.zeros(len(pair), np.int64), np.arange(len(pair))
         level = 1
         while len(open_) and level < 128:
             cell, mask = _cells(keys[open_], level)
-            open_ = open_[(self.cells[slices[open_], cell] & mask) == mask]
+            open_ = open_[(self.cells[places[open_], cell] & mask) == mask]
             found[open_] = level
             level += 1
         return found
 
 
-class Filters:
-    """All ``(key, level)`` rows in as many filters as they need; iterating loads one at a time.
+class Filters(NamedTuple):
+    """All slices, stored as ``parts(slice, part)``, in as many filters as they need; iterating loads one at a time."""
 
-    Each slice is put together by one task from the keys with its leading bits, and is kept in
-    ``path`` until its filter is read.
-    """
+    parts: DataFrame
+    slices: Slices
+
+    def count(self) -> int:
+        return -(-self.slices.number // MOST_SLICES)
 
-    def __init__(self, entries: DataFrame, path: str) -> None:
-        held = entries.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-        self.bits = bits = max(0, math.ceil(math.log2(max(1, held) / (ENTRIES_PER_CELL * 2**CELL_BITS))))
-
-        def fill(group: pa.Table) -> pa.Table:
-            keys, left = group["key"].to_numpy().view(np.uint64), group["level"].to_numpy()
-            part = np.zeros(1 << CELL_BITS, np.uint64)
-            level = 1
-            while len(keys):
-                cell, mask = _cells(keys, level)
-                np.bitwise_or.at(part, cell, mask)
-                keys, left, level = keys[left > level], left[left > level], level + 1
-            return pa.table({"slice": group["slice"][:1], "part": pa.array([part.tobytes()], pa.binary())})
-
-        rows = entries.withColumn("slice", F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0))
-        rows.groupBy("slice").applyInArrow(fill, "slice int, part binary").write.parquet(path)
-        self.parts = entries.sparkSession.read.parquet(path)
-
-    def __len__(self) -> int:
-        return -(-(1 << self.bits) // MOST_SLICES)
-
-    def __iter__(self) -> Iterator[Filter]:
-        for first in range(0, 1 << self.bits, MOST_SLICES):
-            cells = np.zeros((min(MOST_SLICES, (1 << self.bits) - first), 1 << CELL_BITS), np.uint64)
-            for row in self.parts.where(F.col("slice").between(first, first + len(cells) - 1)).toLocalIterator():
+    def load(self) -> Iterator[Filter]:
+        for first in range(0, self.slices.number, MOST_SLICES):
+            cells = np.zeros((min(MOST_SLICES, self.slices.number - first), 1 << CELL_BITS), np.uint64)
+            for row in self.parts.where(F.col("slice").between(first, first + len(cells) - 1)).select("slice", "part").toLocalIterator():
                 cells[row.slice - first] = np.frombuffer(row.part, np.uint64)
-            yield Filter(cells, first, self.bits)
+            yield Filter(cells, first, self.slices)
 
 
-def _level(count: Column) -> Column:
+def _level(count: np.ndarray) -> np.ndarray:
     """1 for counts of 1, 2 for counts of 2, and one more for each factor of the root of two."""
-    return F.greatest(F.lit(1), F.floor(2 * F.log2(count) + 1e-9)).cast("int")
+    return np.maximum(1, np.floor(2 * np.log2(count) + 1e-9)).astype(np.int64)
+
+
+def _make_slice(group: pa.Table) -> pa.Table:
+    """A slice from all that tasks sent for it, with the number of different pairs of each context in it."""
+    flat = lambda name: group[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    context, run = np.unique(flat("contexts"), return_inverse=True)
+    pair = np.repeat(run.astype(np.uint64), flat("lengths")) << np.uint64(32) | flat("keys").view(np.uint32)
+    order = np.argsort(pair)
+    first = np.flatnonzero(np.concatenate(([True], np.diff(pair[order]) != 0)))
+    pair, n = pair[order][first], np.add.reduceat(flat("counts")[order].astype(np.int64), first)
+    part = filled_slice(pair & _KEY, _level(n))
+    followers = np.bincount((pair >> np.uint64(32)).astype(np.int64), minlength=len(context))
+    whole = lambda values: pa.ListArray.from_arrays([0, len(values)], pa.array(values, pa.int64()))
+    return pa.table({"slice": group["slice"][:1], "part": pa.array([part.tobytes()], pa.binary()), "contexts": whole(context), "followers": whole(followers)})
 
 
 def _count_of(level: np.ndarray) -> np.ndarray:
@@ -193,17 +238,25 @@ def fit(texts: DataFrame) -> tuple[Vocabulary, Filters, DataFrame]:
     """The model of the texts in the first column, and all its words as ``(key, n, followers)``."""
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
-    folder = scratch_dir(spark, "ngrams")
-    ngram_counts(texts).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    known = counts.groupBy(F.coalesce("context", "key").alias("key")).agg(
-        F.sum(F.when(F.col("context").isNull(), F.col("n"))).alias("n"), F.count("context").alias("followers")).checkpoint()
-    total = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    filters = Filters(counts.where("context IS NOT NULL").select("key", _level(F.col("n")).alias("level")), f"{folder}/slices")
+    counts = word_counts(texts).checkpoint()
+    words_ = counts.where("NOT pair").select("key", "n")
+    total = words_.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    entries = SAMPLED * (counts.where("pair").agg(F.sum(F.greatest(F.lit(1.0), F.floor(2 * F.log2("n") + 1e-9)))).first()[0] or 0)
+    number = max(1, math.ceil(entries / (ENTRIES_PER_CELL * 2**CELL_BITS)))
+    # A context with this many tokens could crowd a slice. There are at most a few for each slice.
+    spread = words_.where(F.col("n") > max(1, total.total // (4 * number))).select("key").toArrow()["key"].to_numpy() if number > 1 else np.zeros(0, np.int64)
+    slices = Slices(number, np.sort(spread.view(np.uint64)))
+
+    path = f"{scratch_dir(spark, 'ngrams')}/slices"
+    packed_pairs(texts, slices).groupBy("slice").applyInArrow(
+        _make_slice, "slice int, part binary, contexts array<long>, followers array<long>").write.parquet(path)
+    parts = spark.read.parquet(path)
+    followers = parts.select(F.explode(F.arrays_zip("contexts", "followers")).alias("c")).groupBy(F.col("c.contexts").alias("key")).agg(F.sum("c.followers").alias("followers"))
+    known = words_.join(followers, "key", "left").select("key", "n", F.coalesce("followers", F.lit(0)).alias("followers")).checkpoint()
     top = known.orderBy(F.col("n").desc(), "key").limit(FREQUENT_WORDS).toArrow()
     keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Vocabulary(keys[order], top["n"].to_numpy()[order], top["followers"].to_numpy()[order], total.total, total.distinct), filters, known
+    return Vocabulary(keys[order], top["n"].to_numpy()[order], top["followers"].to_numpy()[order], total.total, total.distinct), Filters(parts, slices), known
 
 
 _RARE = pa.struct([("word", pa.int64()), ("word_n", pa.int64()), ("context", pa.int64()), ("context_n", pa.int64()),
@@ -218,9 +271,10 @@ def _score(frequent: Vocabulary, pairs: Filter, piece) -> pa.RecordBatch:
     # The context of a token is the token before it; a text starts after an end.
     context = np.concatenate(([np.searchsorted(word, _END)], at[:-1])).astype(np.int64)
     rows = np.repeat(np.arange(piece.rows), np.diff(t.first))
-    here = np.flatnonzero(pairs.holds(t.pair))
-    pair, of = np.unique(t.pair[here], return_inverse=True)
-    together = np.maximum(0.0, _count_of(pairs.levels(pair)) - DISCOUNT)[of]
+    place_of = pairs.places(t.before, t.pair)
+    here = np.flatnonzero(place_of >= 0)
+    pair, first, of = np.unique(t.pair[here], return_index=True, return_inverse=True)
+    together = np.maximum(0.0, _count_of(pairs.levels(place_of[here][first], pair)) - DISCOUNT)[of]
     both = known[at[here]] & known[context[here]]
 
     full, rest = here[both], here[~both]
@@ -291,12 +345,12 @@ def scored(docs: DataFrame, train: Column, id_column: str = "doc_id", text_colum
     spark = docs.sparkSession
     frequent, filters, known = fit(docs.where(train).select(text_column))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    if len(filters) > 1:  # all scans must see the same row numbers
+    if filters.count() > 1:  # all scans must see the same row numbers
         path = f"{scratch_dir(spark, 'texts')}/texts"
         texts.write.parquet(path)
         texts = spark.read.parquet(path)
     words_sent, scans = spark.sparkContext.broadcast(frequent), []
-    for pairs in filters:
+    for pairs in filters.load():
         sent = spark.sparkContext.broadcast(pairs)
         found = texts.select("row", *([] if scans else ["id"]), _scorer(words_sent, sent)("text").alias("s"))
         scans.append(found.select(*found.columns[:-1], "s.*").checkpoint())

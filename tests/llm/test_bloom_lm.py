@@ -9,7 +9,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,19 +43,26 @@ def test_scores_match_plain_counting(spark, tmp_path, monkeypatch, frequent):
 
 
 @pytest.mark.parametrize("slices", [128, 1])
-def test_filters_return_the_levels_of_all_keys(spark, tmp_path, monkeypatch, slices):
+def test_filters_return_the_levels_of_all_keys(spark, monkeypatch, slices):
     monkeypatch.setattr(bloom_lm, "MOST_SLICES", slices)
     rng = np.random.default_rng(0)
     keys, level = rng.integers(-(1 << 63), 1 << 63, 200000), rng.geometric(0.5, 200000)
-    entries = spark.createDataFrame(pa.table({"key": keys, "level": level.astype(np.int32)}))
-    filters = bloom_lm.Filters(entries, str(tmp_path / "slices"))
-    keys, other, got, false = keys.view(np.uint64), rng.integers(0, 1 << 63, 20000).astype(np.uint64), np.zeros(200000, int), 0
-    for part in filters:
+    keys, other = keys.view(np.uint64), rng.integers(0, 1 << 63, 20000).astype(np.uint64)
+    before = rng.integers(0, 1 << 63, 50, dtype=np.uint64)[rng.integers(0, 50, 200000)] * np.uint64(2)
+    split = bloom_lm.Slices(2, np.unique(before)[:10])
+    to = split.of(before, keys)
+    assert 0.3 < to.mean() < 0.7
+    parts = [(s, bytearray(bloom_lm.filled_slice(keys[to == s] & np.uint64(0xFFFFFFFF), level[to == s]).tobytes())) for s in (0, 1)]
+    filters = bloom_lm.Filters(spark.createDataFrame(parts, "slice int, part binary"), split)
+    got, false = np.zeros(200000, int), 0
+    for part in filters.load():
         assert len(part.cells) <= slices
-        here = part.holds(keys)
-        got[here] = part.levels(keys[here])
-        false += np.count_nonzero(part.levels(other[part.holds(other)]))
-    assert len(filters) == (1 if slices > 1 else 2)
+        places = part.places(before, keys)
+        here = places >= 0
+        got[here] = part.levels(places[here], keys[here])
+        places = part.places(before[:20000], other)
+        false += np.count_nonzero(part.levels(places[places >= 0], other[places >= 0]))
+    assert filters.count() == (1 if slices > 1 else 2)
     assert (got >= level).all() and (got == level).mean() > 0.95 and false < 0.05 * len(other)
 
 
