@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.vocabularies import encoding, read_ranks
+from clickflow.llm.vocabularies import encoding, read_ranks, token_ids
 
 #: Tokens that a task searches at once.
 BLOCK_TOKENS = 1 << 22
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
         with system.open_output_stream(name) as file:
             for batch in batches:
                 for text in batch.column(1):
-                    file.write(np.array([*tokenizer.encode_ordinary(text.as_py() or ""), end_id], "<u2").tobytes())
+                    file.write(np.array([*token_ids(tokenizer, text.as_py() or ""), end_id], "<u2").tobytes())
                 n = batch.num_rows
                 yield pa.RecordBatch.from_arrays([pa.array([path] * n, pa.string()), pa.array(np.arange(place, place + n)), batch.column(0)], ["path", "place", "id"])
                 place += n

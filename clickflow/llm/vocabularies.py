@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 #: How texts are split before byte pairs are merged, as the vocabularies were made for.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Runs of white space from this length on are encoded without the pattern, which can't hold much longer ones.
+LONG_SPACE = 100_000
+
 
 def read_ranks(path: str | None = None) -> bytes:
     """Content of a rank file; by default the multilingual one in the folder TOKENIZER_DIR."""
@@ -23,3 +27,16 @@ def encoding(ranks: bytes):
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+
+
+def token_ids(tokenizer, text: str) -> list[int]:
+    """The ids that the pattern and the byte pairs give for ``text``, however long its white space is.
+
+    The pattern takes a run of white space as one piece, but for its last character if a word follows.
+    """
+    ids, start = [], 0
+    for run in re.finditer(rf"\s{{{LONG_SPACE},}}", text):
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[start:run.start()]) + tokenizer._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + tokenizer.encode_ordinary(text[start:])

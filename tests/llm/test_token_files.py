@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm import token_files
-from clickflow.llm.vocabularies import encoding, read_ranks
+from clickflow.llm import token_files, vocabularies
+from clickflow.llm.vocabularies import encoding, read_ranks, token_ids
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -44,3 +46,12 @@ def test_texts_round_trip(spark, tmp_path):
         assert tokenizer.decode(tokens) == (ODD_TEXTS[r.id] or "")
     none, end = token_files.write_token_files(documents(spark, []), str(tmp_path / "none"))
     assert token_files.document_lengths(none.select("path"), end).count() == 0
+
+
+def test_long_white_space_gives_the_same_tokens(monkeypatch):
+    tokenizer, rng = encoding(read_ranks()), random.Random(1)
+    assert tokenizer.decode(token_ids(tokenizer, "a" + " " * 3_000_000 + "b")) == "a" + " " * 3_000_000 + "b"
+    monkeypatch.setattr(vocabularies, "LONG_SPACE", 2)
+    for _ in range(500):
+        text = "".join(rng.choices([" ", " ", "\n", "\t", "\u3000", "\xa0", "a", "1", "!", "é"], k=rng.randrange(12)))
+        assert token_ids(tokenizer, text) == tokenizer.encode_ordinary(text), repr(text)
