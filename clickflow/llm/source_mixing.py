@@ -4,7 +4,7 @@ Every source gets a target: its share by weight of the wanted total, never more
 of passes over all it has. The total is cut into equal blocks, which go to the sources by
 highest quotients (Sainte-Laguë); block by block they are dealt to the output shards, so
 each shard has its own integer quotas. A source's documents are then taken in a seeded order,
-pass after pass, until its target is met; what exceeds its blocks is a part block of its own.
+pass after pass, for as many words as its blocks hold, and a part block more or less up to its target.
 
 Only DataFrame operations run here. What one task sorts is the list of sources and the list
 of blocks, whose length is a parameter, never the documents of a source.
@@ -64,11 +64,12 @@ def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS)
     to the shards in turn, so shards are equally full and each holds every source's share.
     """
     every = Window.partitionBy()
-    table = targets.withColumn("total", F.sum("target").over(every)).withColumn("sources", F.count("*").over(every))
+    table = targets.withColumn("total", F.sum("target").over(every))
     table = table.where("target > 0").withColumn("block_words", F.greatest(F.lit(1), F.ceil(F.col("total") / blocks)))
-    table = table.withColumn("seats", F.round(F.col("total") / F.col("block_words")).cast("long"))
-    # Rounding moves at most half a seat for each source, which bounds how many one can win.
-    most = F.ceil(F.col("target") * (F.col("seats") + F.col("sources") / 2) / F.col("total") + 0.5)
+    # With as many seats as whole blocks fit the targets, none wins more than half a block above or below its own.
+    fitting = F.round(F.col("target") / F.col("block_words"))
+    table = table.withColumn("seats", F.sum(fitting).over(every).cast("long"))
+    most = F.ceil(F.col("target") / F.col("block_words") + 0.5)
     seats = table.select("source_no", "block_words", "seats", "target", F.explode(F.sequence(F.lit(0), most)).alias("block"))
     order = every.orderBy((F.col("target") / (2 * F.col("block") + 1)).desc(), "source_no", "block")
     return (seats.withColumn("place", F.row_number().over(order) - 1).where("place < seats")
@@ -93,7 +94,10 @@ def mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     targets = source_targets(rows, **options)
     quotas = block_quotas(targets, blocks, shards).checkpoint()
     plan = targets.crossJoin(F.broadcast(quotas.agg(F.max("block_words").alias("block_words"))))
-    words = F.least(F.round("target").cast("long"), F.col("source_size") * options.get("most_passes", MOST_PASSES))
+    # A source takes the blocks it won, and a part block more or less that brings it to its target.
+    plan = plan.join(quotas.groupBy("source_no").agg(F.count("*").alias("won")), "source_no", "left").withColumn("won", F.coalesce("won", F.lit(0)) * F.col("block_words"))
+    part_block = F.greatest(-F.col("block_words"), F.least(F.col("block_words"), F.round("target").cast("long") - F.col("won")))
+    words = F.least(F.col("won") + part_block, F.col("source_size") * options.get("most_passes", MOST_PASSES))
     plan = plan.withColumn("words", words).withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0))
     plan = plan.withColumn("rest", F.col("words") - F.col("passes") * F.col("source_size")).withColumnRenamed("source", "same_source")
     rows = with_running_total(rows, ["source"], F.col("place"), F.col("size"), "start")

@@ -80,11 +80,25 @@ def test_blocks_go_to_the_highest_quotients(spark):
     target = [1000.0, 0.4, 333.3, 90.0, 7.0, 7.0, 0.0]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(target)], "source_no int, target double")
     rows = source_mixing.block_quotas(table, blocks=100, shards=7).collect()
-    assert Counter(r.source_no for r in rows) == plain_quotas(target, round(sum(target) / 15))
+    assert Counter(r.source_no for r in rows) == plain_quotas(target, sum(round(t / 15) for t in target))
     filled = Counter(r.shard for r in rows)
     assert max(filled.values()) - min(filled.values()) <= 1
 
 
+def test_words_are_taken_through_the_blocks_won(spark, docs, monkeypatch):
+    """A source whose blocks are withheld gets a part block and nothing else."""
+    whole = source_mixing.block_quotas
+    monkeypatch.setattr(source_mixing, "block_quotas", lambda *args: whole(*args).where("source_no <> 1"))
+    rows = source_mixing.mixture(docs, blocks=100).collect()
+    taken, block = Counter(), -(-sum({r.source: r.target for r in rows}.values()) // 100)
+    for r in rows:
+        taken[r.source] += r.taken
+    lost = sorted(s for s in taken if s is not None)[1]
+    target = {r.source: r.target for r in rows}
+    assert target[lost] > 2 * block and taken[lost] == block
+    assert all(abs(taken[s] - target[s]) <= 1 for s in taken if s != lost)
+
+
 def test_mix_repeats_whole_documents(spark, docs):
     wide = docs.withColumn("last", F.lit(1)).withColumn("order", F.lit("x"))
     mixed = source_mixing.mixed(wide)
