@@ -147,19 +147,21 @@ def sample_sessions(actions: DataFrame, fraction: float = 0.01, seed: int = 0) -
 _ASCII_SPACE = "[ \t\n\u000b\f\r]"
 
 
-def search_keyword_top10(actions: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most searched keywords after NFC, trimming and lower-casing.
+def with_keyword(actions: DataFrame) -> DataFrame:
+    """Adds ``keyword``: the search keyword after NFC, trimming and lower-casing, null if nothing is left.
 
     Plain ASCII keywords are normalised with built-in expressions; only the others go
     through the Unicode normaliser, so most rows never leave the JVM.
     """
     kw = F.col("search_keyword")
-    searched = actions.where(kw.isNotNull()).select("search_keyword")
-    ascii_only = kw.rlike("^[\\x00-\\x7f]*$")
-    plain = searched.where(ascii_only).select(
-        F.lower(F.regexp_replace(kw, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")).alias("keyword"))
-    other = searched.where(~ascii_only).select(normalised_keyword(kw).alias("keyword"))
-    words = plain.unionByName(other).where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+    ascii_only = F.coalesce(kw.rlike("^[\\x00-\\x7f]*$"), F.lit(True))
+    plain = F.nullif(F.lower(F.regexp_replace(kw, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")), F.lit(""))
+    return actions.where(ascii_only).withColumn("keyword", plain).unionByName(actions.where(~ascii_only).withColumn("keyword", normalised_keyword(kw)))
+
+
+def search_keyword_top10(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most searched keywords, normalised by :func:`with_keyword`."""
+    words = with_keyword(actions.where(F.col("search_keyword").isNotNull()).select("search_keyword")).where(F.col("keyword").isNotNull())
     counts = words.groupBy("keyword").agg(F.count("*").alias("searches"))
     ranked = top_n(counts, [F.col("searches").desc(), F.col("keyword").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "keyword", "searches")

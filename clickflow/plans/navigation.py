@@ -1,6 +1,6 @@
-"""Page navigation as a graph: ordered funnels, hop distances and PageRank.
+"""Page navigation: ordered funnels, frequent paths, hop distances and PageRank.
 
-The graph comes from session hops (:func:`clickflow.plans.clickstream.session_hops`): an edge
+The graph of the last two comes from session hops (:func:`clickflow.plans.clickstream.session_hops`): an edge
 ``a -> b`` for every pair of consecutive actions of a session. The edge list is aggregated
 first, so the iterative parts work on (page, page) pairs, not on actions.
 """
@@ -8,10 +8,12 @@ first, so the iterative parts work on (page, page) pairs, not on actions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.operators.sequences import running_ordinal
 from clickflow.plans import reference_sql as _r
 from clickflow.plans.clickstream import DEFAULT_FLOW, sequenced_actions, session_hops
 from clickflow.session import ensure_checkpoint_dir
@@ -129,6 +131,30 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     return rank.select("page_id", "rank_score")
 
 
+def frequent_page_paths(actions: DataFrame, min_percent: float = 1.0) -> DataFrame:
+    """Page sequences that at least ``min_percent`` of all sessions, and two of them, follow without a detour.
+
+    Paths grow by one page in each round. A longer path can only be frequent where the one without its last page and the one
+    without its first page are, so a round joins places of frequent paths with their next place and looks at nothing else. The
+    join key is a single place in a session, so long sessions are spread.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    kept = sequenced_actions(actions.distinct()).select("session_id", "action_time", "page_id", F.monotonically_increasing_id().alias("_tie")).checkpoint()
+    places = running_ordinal(kept, ["session_id"], ["action_time", "page_id", "_tie"], split=F.substring("action_time", 1, 13), name="at")
+    runs = places.select("session_id", "at", F.col("page_id").cast("string").alias("path")).checkpoint()
+    sessions, pages, found = runs.select("session_id").distinct().count(), 1, []
+    while True:
+        after = runs.select("session_id", (F.col("at") - 1).alias("at"), F.col("path").alias("rest"))
+        longer = runs.join(after, ["session_id", "at"]).select("session_id", "at", F.concat(F.substring_index("path", ",", 1), F.lit(","), "rest").alias("path"))
+        counts = longer.select("session_id", "path").distinct().groupBy("path").agg(F.count("*").alias("sessions"))
+        pages += 1
+        frequent = counts.where((F.col("sessions") >= 2) & (F.col("sessions") * 100 >= F.lit(min_percent * sessions))).checkpoint()
+        found.append(frequent.select("path", F.lit(pages).alias("pages"), "sessions", (F.col("sessions") / F.lit(float(sessions))).alias("share")))
+        if frequent.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        runs = longer.join(frequent.select("path"), "path", "left_semi").checkpoint()
+
+
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_visit_action")
 
@@ -137,6 +163,10 @@ def page_funnel_ordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_funnel(_actions(spark, data_dir))
 
 
+def frequent_page_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequent_page_paths(_actions(spark, data_dir))
+
+
 def page_hop_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hop_distance(_actions(spark, data_dir))
 
@@ -170,3 +200,13 @@ SELECT CAST(step AS INTEGER) AS step, CAST(step AS BIGINT) AS page_id, sessions,
        sessions / NULLIF(lag(sessions) OVER (ORDER BY step), 0) AS rate_from_previous,
        sessions / NULLIF(first_value(sessions) OVER (ORDER BY step), 0) AS rate_from_first
 FROM st"""
+
+#: Paths of up to 12 pages, which no frequent one exceeds in the tables that the statement is run on.
+FREQUENT_PAGE_PATHS_SQL = f"""
+WITH sessions AS (SELECT session_id, list(page_id ORDER BY action_time, page_id) AS p FROM (SELECT DISTINCT * FROM user_visit_action)
+                  WHERE page_id IS NOT NULL AND {_r.strict_time('action_time')} GROUP BY session_id),
+     starts AS (SELECT session_id, p, unnest(range(1, len(p))) AS i FROM sessions),
+     ends AS (SELECT session_id, p, i, unnest(range(i + 1, least(len(p), i + 11) + 1)) AS j FROM starts)
+SELECT array_to_string(p[i:j], ',') AS path, CAST(j - i + 1 AS INTEGER) AS pages, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) / (SELECT count(*) FROM sessions) AS share
+FROM ends GROUP BY 1, 2 HAVING count(DISTINCT session_id) >= greatest(2, (SELECT count(*) FROM sessions) / 100)"""

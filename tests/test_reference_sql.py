@@ -16,7 +16,7 @@ from tests.conftest import duckdb_views
 MODULES = ["clickflow.plans.clickstream", "clickflow.plans.ads", "clickflow.plans.text",
            "clickflow.plans.traffic", "clickflow.plans.files", "clickflow.plans.actions",
            "clickflow.plans.navigation", "clickflow.plans.shopping", "clickflow.plans.warehouse",
-           "clickflow.plans.landing", "clickflow.plans.reports", "clickflow.streaming.ads", "clickflow.streaming.actions",
+           "clickflow.plans.landing", "clickflow.plans.reports", "clickflow.plans.users", "clickflow.streaming.ads", "clickflow.streaming.actions",
            "clickflow.streaming.orders"]
 
 

@@ -124,3 +124,16 @@ def test_a_micro_batch_written_twice_counts_once(spark):
             assert store.read(spark).agg(F.sum("clicks")).first()[0] == 6
         assert (query.exception() is not None) == ends
     assert store.read(spark).agg(F.sum("clicks")).first()[0] == 9
+
+
+def test_erased_and_remaining_rows_add_up(spark, small_dir):
+    from clickflow.plans.users import user_data_erasure_job
+
+    target = tempfile.mkdtemp(prefix="erased-") + "/tables"
+    users = [1, 2, 5, 10**9]
+    erased = {(r.table_name, r.user_id): r.rows_erased for r in user_data_erasure_job(spark, small_dir, users, target).collect()}
+    assert {table for table, _ in erased} == {"user_info", "user_visit_action", "ad_click_feed"}
+    for table in ("user_info", "user_visit_action", "ad_click_feed"):
+        before, after = spark.read.parquet(f"{small_dir}/{table}.parquet"), spark.read.parquet(f"{target}/{table}.parquet")
+        assert before.exceptAll(after).count() == before.count() - after.count() == sum(n for (name, _), n in erased.items() if name == table)
+    assert user_data_erasure_job(spark, target, users, target + "-again").count() == 0
