@@ -27,41 +27,48 @@ _HITS = "n_words long, spans array<struct<start:int,end:int,first_char:int,last_
 
 
 class WindowSet:
-    """The windows of benchmark items by length, with one sorted hash array for each length."""
+    """The windows of benchmark items by length: their sorted hashes, and where in the items' words each begins.
+
+    The words of all items lie in one byte string, each followed by a space, so a window takes its
+    hash and its place, and the whole set a few times the bytes of the items.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int) -> None:
         self.items = [i for i, _ in items]
-        texts = pa.array([t for _, t in items], pa.string())
-        self.texts: dict[int, dict[int, tuple[bytes, list[int]]]] = {}
-        at = 0
-        for piece in pieces(texts):
-            found = words(piece, LETTERS_DIGITS)
-            lower = LOWER[piece.data].tobytes()
-            for row in range(piece.rows):
-                first, last = found.first[row], found.first[row + 1]
-                length = min(window, last - first)
-                for w in range(first, last - length + 1) if length else ():
-                    spans = slice(w, w + length)
-                    text = b" ".join(lower[a:b] for a, b in zip(found.starts[spans], found.ends[spans], strict=True))
-                    owners = self.texts.setdefault(int(length), {}).setdefault(text, [])
-                    if not owners or owners[-1] != at + row:
-                        owners.append(at + row)
-            at += piece.rows
-        self.hashes = {n: _hashes_of(list(t), n) for n, t in self.texts.items()}
-        self.maybe = {}
-        for n, h in self.hashes.items():
-            self.maybe[n] = np.zeros(1 << 20, bool)
-            self.maybe[n][h >> np.uint64(44)] = True
-
-
-def _hashes_of(texts: list[bytes], length: int) -> np.ndarray:
-    out = [_window_hashes(piece, words(piece, LETTERS_DIGITS), length)[1] for piece in pieces(pa.array(texts, pa.binary()))]
-    return np.unique(np.concatenate(out))
-
-
-def _window_hashes(piece, found, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of each run of ``length`` words within one text."""
-    return _runs(span_hashes(byte_values(piece.data, lower=True), found.starts, found.ends), found.first, length)
+        text, starts, owners, found = [], [], [], {}
+        row, word, end = 0, 0, 0
+        for piece in pieces(pa.array([t for _, t in items], pa.string())):
+            spans = words(piece, LETTERS_DIGITS)
+            lengths, counts = spans.ends - spans.starts, np.diff(spans.first)
+            before = np.cumsum(lengths) - lengths
+            inside = np.arange(lengths.sum())
+            joined = np.full(len(inside) + len(lengths), 0x20, np.uint8)
+            joined[inside + np.repeat(np.arange(len(lengths)), lengths)] = LOWER[piece.data[inside + np.repeat(spans.starts - before, lengths)]]
+            hashes = span_hashes(byte_values(piece.data, lower=True), spans.starts, spans.ends)
+            for length in {window, *counts[(counts > 0) & (counts < window)].tolist()}:
+                begin, value = _runs(hashes, spans.first, length)
+                own = np.minimum(counts, window)[spans.rows[begin]] == length  # shorter items are a single window
+                found.setdefault(length, []).append((value[own], begin[own] + word))
+            text.append(joined)
+            starts.append(before + np.arange(len(lengths)) + end)
+            owners.append(spans.rows + row)
+            row, word, end = row + piece.rows, word + len(lengths), end + len(joined)
+        flat = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
+        self.text, self.starts, self.owners = flat(text, np.uint8).tobytes(), np.append(flat(starts, np.int64), end), flat(owners, np.int32)
+        self.hashes, self.places, self.maybe = {}, {}, {}
+        for length, parts in found.items():
+            value, place = (np.concatenate(part) for part in zip(*parts))
+            if len(value):
+                order = np.argsort(value)
+                self.hashes[length], self.places[length] = value[order], place[order].astype(np.int32)
+                self.maybe[length] = np.zeros(1 << 20, bool)
+                self.maybe[length][value >> np.uint64(44)] = True
+
+    def owners_of(self, text: bytes, value: np.uint64, length: int) -> set[int]:
+        """The items in which a window with this hash really is ``text``."""
+        first, last = np.searchsorted(self.hashes[length], value, "left"), np.searchsorted(self.hashes[length], value, "right")
+        places = self.places[length][first:last].tolist()
+        return {int(self.owners[p]) for p in places if self.text[self.starts[p]:self.starts[p + length] - 1] == text}
 
 
 def _runs(word_hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +89,10 @@ def _scan(windows: WindowSet, texts: pa.Array) -> pa.Array:
             begin, value = _runs(hashes, found.first, length)
             likely = np.flatnonzero(windows.maybe[length][value >> np.uint64(44)])
             likely = likely[known[np.minimum(np.searchsorted(known, value[likely]), len(known) - 1)] == value[likely]]
-            for w in begin[likely].tolist():
+            for w_at, w in zip(likely.tolist(), begin[likely].tolist()):
                 text = b" ".join(LOWER[piece.data[a:b]].tobytes() for a, b in
                                  zip(found.starts[w:w + length], found.ends[w:w + length], strict=True))
-                if (owners := windows.texts[length].get(text)) is not None:
+                if owners := windows.owners_of(text, value[w_at], length):
                     row = int(np.searchsorted(found.first, w, "right")) - 1
                     spans, items = hits.setdefault(row, ([], set()))
                     spans.append((w, w + length))

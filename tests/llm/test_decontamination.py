@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 
@@ -67,3 +68,9 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.without_contaminated(documents(spark, ["a", None]), none).count() == 2
     assert decontamination.without_contaminated(documents(spark, []), none).count() == 0
+
+
+def test_a_window_set_takes_a_few_times_its_text():
+    rng = random.Random(5)
+    items = [(str(i), sentence(rng, 400, 1 << 30).replace("w", "words")) for i in range(1000)]
+    assert len(pickle.dumps(decontamination.WindowSet(items, 13))) < 6 * sum(len(text) for _, text in items)
