@@ -26,7 +26,7 @@ from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
 from clickflow.session import scratch_dir, ship_package
 from clickflow.sources.tables import read_stream_table
-from clickflow.streaming.stores import COMPACT_EVERY, INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
+from clickflow.streaming.stores import COMPACT_EVERY, FIRST, INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
 
 TOTAL_KEYS = [("day", T.DateType()), ("area", T.StringType()), ("city", T.StringType()),
               ("ad_id", T.StringType())]
@@ -327,45 +327,35 @@ def read_user_sessions(spark: SparkSession, store: KeyedStore) -> DataFrame:
 
 # --- redelivery removal by message text ------------------------------------------------------
 
-_FIRST_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
-
-
 def dedupe_store(root: str) -> KeyedStore:
-    schema = T.StructType([T.StructField("value", T.StringType()),
-                           *[T.StructField(c, t) for c, t in [
-                               ("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType()),
-                               ("arrival_ts", T.TimestampType()), ("event_ts", T.TimestampType()),
-                               ("day", T.DateType()), ("area", T.StringType()), ("city", T.StringType()),
-                               ("user_id", T.StringType()), ("ad_id", T.StringType())]]])
-    return KeyedStore(root, schema, ("value",), tuple(PARSED_COLUMNS), UPSERT)
-
-
-def _first_delivery(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*[F.col(c) for c in _FIRST_ORDER],
-                           *[F.col(c).alias("_" + c) for c in PARSED_COLUMNS])).alias("_first")
-    return rows.groupBy("value").agg(first).select(
-        "value", *[F.col("_first")["_" + c].alias(c) for c in PARSED_COLUMNS])
+    """One delivery per message text: the earliest by arrival, then partition and offset."""
+    values = {"arrival_ts": T.TimestampType(), "kafka_partition": T.IntegerType(), "kafka_offset": T.LongType(), "event_ts": T.TimestampType(),
+              "day": T.DateType(), "area": T.StringType(), "city": T.StringType(), "user_id": T.StringType(), "ad_id": T.StringType()}
+    schema = T.StructType([T.StructField("value", T.StringType()), *[T.StructField(c, t) for c, t in values.items()]])
+    return KeyedStore(root, schema, ("value",), tuple(values), FIRST)
 
 
 def start_feed_dedupe(clicks_with_value: DataFrame, store: KeyedStore, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      compact_every: int | None = COMPACT_EVERY, trigger: dict | None = None) -> StreamingQuery:
     """Keep one delivery per distinct message text: the earliest by arrival, then position.
 
-    Each micro-batch stores its earliest delivery of every text it saw; the deduplicated
-    table keeps, per text, the earliest over all batches, so a delivery arriving in a later
-    batch never adds a duplicate and a restart cannot let one through.
+    Each micro-batch stores the deliveries it saw, one per text; the store keeps the earliest over
+    all batches, so a delivery arriving in a later batch never adds a duplicate and a restart
+    cannot let one through. ``compact_every`` folds the store log every that many batches.
     """
-    store.initialise(clicks_with_value.sparkSession)
+    spark = clicks_with_value.sparkSession
+    store.initialise(spark)
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        store.write_batch(_first_delivery(df), batch_id)
+        store.write_batch(store.folded(df), batch_id)
+        store.maybe_compact(spark, batch_id, compact_every)
 
     return _start(clicks_with_value, checkpoint, publish, "append", trigger or {"availableNow": True})
 
 
 def read_deduplicated(spark: SparkSession, store: KeyedStore) -> DataFrame:
     """The deduplicated stream: one row per message text, earliest delivery."""
-    return _first_delivery(store.log(spark).drop("batch_id")).select(*PARSED_COLUMNS)
+    return store.read(spark).select(*PARSED_COLUMNS)
 
 
 # --- parsing with a quarantine --------------------------------------------------------------

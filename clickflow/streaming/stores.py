@@ -5,7 +5,8 @@ replaces what it wrote before instead of adding to it. Readers fold the log:
 
 * upsert stores keep the value of the latest batch per key (``max_by``),
 * increment stores sum the per-batch counts,
-* set stores take the distinct members.
+* set stores take the distinct members,
+* first stores keep the smallest values per key, compared in their order.
 
 :func:`compact` folds the log up to a batch into one snapshot; readers then start from the
 newest snapshot and add only later batches. A store belongs to one stream checkpoint, since
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-UPSERT, INCREMENT, SET = "upsert", "increment", "set"
+UPSERT, INCREMENT, SET, FIRST = "upsert", "increment", "set", "first"
 #: Micro-batches after which the stream jobs fold their stores into a snapshot.
 COMPACT_EVERY = 20
 
@@ -30,7 +31,7 @@ COMPACT_EVERY = 20
 class KeyedStore:
     """A log-structured keyed table at ``root``.
 
-    ``keys`` identify a row, ``values`` are folded by ``kind`` (``upsert``, ``increment`` or
+    ``keys`` identify a row, ``values`` are folded by ``kind`` (``upsert``, ``increment``, ``first`` or
     ``set``; a set store has keys only). With ``partition_by`` (for example the day), each
     batch folder is partitioned by those key columns, so readers that filter on them only
     open the matching folders.
@@ -87,11 +88,14 @@ class KeyedStore:
         rows = self.log(spark, upto, before_batch)
         return rows if upto is None else rows.unionByName(self._snapshot(spark, upto))
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the rows of several batches."""
         if self.kind == SET:
             return rows.select(*self.keys).distinct()
         if self.kind == INCREMENT:
             return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        if self.kind == FIRST:
+            return rows.groupBy(*self.keys).agg(F.min(F.struct(*self.values)).alias("_first")).select(*self.keys, "_first.*")
         return rows.groupBy(*self.keys).agg(
             *[F.max_by(v, "batch_id").alias(v) for v in self.values])
 
@@ -108,7 +112,7 @@ class KeyedStore:
             rows = rows.where(where)
         if keys_like is not None:
             rows = rows.join(keys_like.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._fold(rows)
+        return self.folded(rows)
 
     def read_with(self, spark: SparkSession, pending: DataFrame, batch_id: int,
                   keys_like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
@@ -128,7 +132,7 @@ class KeyedStore:
             rows = earlier.unionByName(rows)
         if keys_like is not None:
             rows = rows.join(keys_like.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._fold(rows)
+        return self.folded(rows)
 
     def _snapshot(self, spark: SparkSession, upto: int) -> DataFrame:
         return (spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={upto}")

@@ -88,6 +88,17 @@ def test_late_batches_read_no_more_folders_than_early_ones(spark):
     assert store.read(spark).count() == 50
 
 
+def test_the_earliest_delivery_survives_compaction(spark):
+    store = sads.dedupe_store(tempfile.mkdtemp(prefix="store-") + "/s")
+    store.initialise(spark)
+    at = lambda second: dt.datetime(2026, 3, 1, 0, 0, second)
+    for batch, seconds in enumerate([9, 4, 7, 5]):  # made-up deliveries of one text
+        row = ("text", at(seconds), 0, batch, at(0), at(0).date(), "north", "a", "7", "1")
+        store.write_batch(spark.createDataFrame([row], store.schema).coalesce(1), batch)
+        store.maybe_compact(spark, batch, 2)
+    assert [r.kafka_offset for r in sads.read_deduplicated(spark, store).collect()] == [1]
+
+
 def test_stream_jobs_run_every_five_seconds_until_stopped(spark, small_dir):
     root = tempfile.mkdtemp(prefix="realtime-")
     queries = runner.start_ad_jobs(lambda: read_stream_table(spark, small_dir, "ad_click_feed"), root, runner.EVERY_FIVE_SECONDS)
