@@ -16,12 +16,13 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clickflow.functions.columns import floor_timestamp
 from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
 from clickflow.session import scratch_dir, ship_package
@@ -286,43 +287,47 @@ def start_blacklist_stateful(clicks: DataFrame, blacklist: KeyedStore, checkpoin
 # --- click sessions per user -----------------------------------------------------------------
 
 def sessions_store(root: str) -> KeyedStore:
+    """Clicks per user and piece of time, from which :func:`read_user_sessions` puts sessions together."""
     schema = T.StructType([T.StructField("user_id", T.StringType()),
+                           T.StructField("piece", T.TimestampType()),
                            T.StructField("first_click", T.TimestampType()),
                            T.StructField("last_click", T.TimestampType()),
                            T.StructField("clicks", T.LongType()),
-                           T.StructField("distinct_ads", T.LongType())])
-    return KeyedStore(root, schema, ("user_id", "first_click"), ("last_click", "clicks", "distinct_ads"), UPSERT)
+                           T.StructField("ads", T.ArrayType(T.StringType()))])
+    return KeyedStore(root, schema, ("user_id", "piece"), ("first_click", "last_click", "clicks", "ads"), UPSERT)
 
 
-def start_user_sessions(clicks: DataFrame, store: KeyedStore, checkpoint: str,
-                        gap_seconds: int = 300, trigger: dict | None = None) -> StreamingQuery:
-    """Click sessions per user, closed after ``gap_seconds`` without a click.
+def start_user_sessions(clicks: DataFrame, store: KeyedStore, checkpoint: str, gap_seconds: int = 300,
+                        compact_every: int | None = COMPACT_EVERY, trigger: dict | None = None) -> StreamingQuery:
+    """Keep what sessions are made of: each user's clicks summed up by pieces of ``gap_seconds``.
 
-    A click up to and including the gap after the previous one continues its session. No click is
-    dropped as late: sessions stay open in the checkpointed state and each micro-batch rewrites the
-    full session table (complete mode), which readers take from the latest batch.
-    Read the result with :func:`read_user_sessions`.
+    Clicks of one piece always belong to one session. A micro-batch writes only the pieces that it
+    changed, and a late click that joins two sessions changes a single piece. No click is dropped as late.
     """
-    store.initialise(clicks.sparkSession)
-    gap = f"{gap_seconds} seconds"
-    sessions = (clicks.groupBy("user_id", F.session_window("event_ts", gap))
-                .agg(F.min("event_ts").alias("first_click"), F.max("event_ts").alias("last_click"),
-                     F.count("*").alias("clicks"), F.size(F.collect_set("ad_id")).cast("bigint").alias("distinct_ads"))
-                .select("user_id", "first_click", "last_click", "clicks", "distinct_ads"))
-    return _start(sessions, checkpoint, store.write_batch, "complete",
-                  trigger or {"availableNow": True})
-
-
-def latest_snapshot(spark: SparkSession, store: KeyedStore) -> DataFrame:
-    """Rows of the newest batch of a store written in complete mode."""
-    log = store.log(spark)
-    newest = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == F.lit(newest)).select(*store.schema.fieldNames())
-
-
-def read_user_sessions(spark: SparkSession, store: KeyedStore) -> DataFrame:
-    """The session table written by :func:`start_user_sessions`: its newest full rewrite."""
-    return latest_snapshot(spark, store)
+    spark = clicks.sparkSession
+    store.initialise(spark)
+    pieces = clicks.groupBy("user_id", floor_timestamp("event_ts", gap_seconds).alias("piece")).agg(
+        F.min("event_ts").alias("first_click"), F.max("event_ts").alias("last_click"), F.count("*").alias("clicks"), F.collect_set("ad_id").alias("ads"))
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        store.write_batch(df, batch_id)
+        store.maybe_compact(spark, batch_id, compact_every)
+
+    return _start(pieces, checkpoint, publish, "update", trigger or {"availableNow": True})
+
+
+def read_user_sessions(spark: SparkSession, store: KeyedStore, gap_seconds: int = 300) -> DataFrame:
+    """Sessions per user: a click up to and including ``gap_seconds`` after the previous one continues its session.
+
+    Only one row per user and piece is put in order, however many clicks there are.
+    """
+    order = Window.partitionBy("user_id").orderBy("piece")
+    pause = F.unix_micros("first_click") - F.unix_micros(F.lag("last_click").over(order))
+    pieces = store.read(spark).withColumn("starts", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    sessions = pieces.withColumn("session", F.sum("starts").over(order)).groupBy("user_id", "session").agg(
+        F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"), F.sum("clicks").alias("clicks"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("ads")))).cast("bigint").alias("distinct_ads"))
+    return sessions.drop("session")
 
 
 # --- redelivery removal by message text ------------------------------------------------------

@@ -63,10 +63,24 @@ def test_open_sessions_resume_after_a_restart(spark):
     _wait(sads.start_user_sessions(sads.click_stream(_feed_stream(spark, folder)), store, f"{root}/cp"))
     _drop(spark, folder, "b", [_click(2, 400), _click(3, 1000)], AD_CLICK_FEED, 1_000_100)
     _wait(sads.start_user_sessions(sads.click_stream(_feed_stream(spark, folder)), store, f"{root}/cp"))
-    rows = sads.latest_snapshot(spark, store).orderBy("first_click").collect()
+    rows = sads.read_user_sessions(spark, store).orderBy("first_click").collect()
     assert [(r.clicks, r.distinct_ads) for r in rows] == [(3, 2), (1, 1)]
 
 
+def test_a_late_click_joins_two_sessions_in_one_changed_row(spark):
+    # Made-up clicks of one user: 0 s and 500 s first, then the one at 250 s that lies between them.
+    folder, root = tempfile.mkdtemp(prefix="f-"), tempfile.mkdtemp(prefix="s-")
+    store = sads.sessions_store(f"{root}/store")
+    found = []
+    for name, clicks in (("a", [_click(0, 0), _click(1, 500), _click(2, 5000)]), ("b", [_click(3, 250, ad="2")])):
+        _drop(spark, folder, name, clicks, AD_CLICK_FEED, 1_000_000 + len(found))
+        _wait(sads.start_user_sessions(sads.click_stream(_feed_stream(spark, folder)), store, f"{root}/cp"))
+        found.append([(r.clicks, r.distinct_ads) for r in sads.read_user_sessions(spark, store).orderBy("first_click").collect()])
+    assert found == [[(1, 1), (1, 1), (1, 1)], [(3, 2), (1, 1)]]
+    changed = store.log(spark).where("batch_id >= 0").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert changed[-1]["count"] == 1
+
+
 def _actions(day, n, session):
     return [(day, 1, session, 1, f"{day} 10:00:{i:02d}", None, 5, 5, None, None, None, None, 1) for i in range(n)]
 
