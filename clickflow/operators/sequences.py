@@ -80,36 +80,16 @@ def running_ordinal(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return out.withColumn(name, F.col("_inner") + F.col("_before")).drop(piece, "_inner", "_before")
 
 
-def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, split: Column) -> DataFrame:
-    """Label each row with the start of its inactivity-gap session.
-
-    Per ``key``, rows ordered by ``ts`` form one session while consecutive rows are at most
-    ``gap_seconds`` apart (equal times stay together). Adds ``session_start``. The window work
-    runs per (key, piece); each piece learns the previous piece's last time and latest session
-    start from small per-piece aggregates, so a very active key is spread over many tasks.
-    ``key``, ``ts`` and ``split`` must be non-null: rows with a null there are left out.
+def numbered_sessions(pieces: DataFrame, key: str, first: str, last: str, gap_seconds: int) -> DataFrame:
+    """Add ``session``, numbering the inactivity-gap sessions of each ``key`` from 1.
+
+    A row of ``pieces`` sums up the events of a key in one span of at most ``gap_seconds``, such as
+    :func:`~clickflow.functions.columns.floor_timestamp` gives; ``first`` and ``last`` are the times of its
+    outer events. Events of one span always share a session, and an event up to and including ``gap_seconds``
+    after the previous one continues its session. Only these sums are put in order, so a key has as many
+    rows in one task as it has active spans, however many events there are.
     """
-    piece = "_piece"
-    pieced = df.withColumn(piece, split)
-    w_in = Window.partitionBy(key, piece).orderBy(ts)
-    per_piece = pieced.groupBy(key, piece).agg(F.max(ts).alias("_last"))
-    w_pieces = Window.partitionBy(key).orderBy(piece)
-    prev_last = per_piece.withColumn("_prev_last", F.lag("_last").over(w_pieces))
-
-    with_prev = (pieced.withColumn("_prev", F.lag(ts).over(w_in))
-                 .join(prev_last.select(key, piece, "_prev_last"), [key, piece], "inner")
-                 .withColumn("_prev", F.coalesce("_prev", "_prev_last")))
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
-
-    # Latest session start at or before each row: inside the piece, else carried from earlier
-    # pieces. A range frame gives rows with equal times the same value whatever their order.
-    running = starts.withColumn("_run", F.max("_start").over(
-        w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    piece_starts = starts.groupBy(key, piece).agg(F.max("_start").alias("_piece_start"))
-    carried = piece_starts.withColumn("_carry", F.max("_piece_start").over(
-        w_pieces.rowsBetween(Window.unboundedPreceding, -1)))
-    out = running.join(carried.select(key, piece, "_carry"), [key, piece], "inner")
-    return (out.withColumn("session_start", F.coalesce("_run", "_carry"))
-            .drop(piece, "_prev", "_prev_last", "_start", "_run", "_carry"))
+    order = Window.partitionBy(key).orderBy(first)
+    pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(order))
+    starts = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int")
+    return pieces.withColumn("session", starts).withColumn("session", F.sum("session").over(order))

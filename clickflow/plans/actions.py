@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import (
     action_day,
+    floor_timestamp,
     is_strict_action_time,
     parse_action_time,
     split_dropping_trailing,
 )
 from clickflow.functions.text import normalised_keyword
 from clickflow.operators.ranking import top_n
-from clickflow.operators.sequences import gap_sessions
+from clickflow.operators.sequences import numbered_sessions
 from clickflow.plans import reference_sql as _r
 from clickflow.plans.clickstream import action_kind, is_click
 from clickflow.session import scratch_dir, ship_package
@@ -126,12 +127,12 @@ def user_daily_activity(actions: DataFrame) -> DataFrame:
 
 def sessionize_by_gap(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions rebuilt per user: a gap of more than ``gap_minutes`` starts a new one."""
-    timed = (actions.where(is_strict_action_time("action_time"))
-             .select("user_id", parse_action_time("action_time").alias("ts"),
-                     F.substring("action_time", 1, 13).alias("_hour")))
-    labelled = gap_sessions(timed, "user_id", "ts", gap_minutes * 60, split=F.col("_hour"))
-    return labelled.groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count("*").alias("actions"))
+    gap = gap_minutes * 60
+    timed = actions.where(is_strict_action_time("action_time")).select("user_id", parse_action_time("action_time").alias("ts"))
+    pieces = timed.groupBy("user_id", floor_timestamp("ts", gap).alias("piece")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("actions"))
+    return numbered_sessions(pieces, "user_id", "first", "last", gap).groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("actions").alias("actions")).drop("session")
 
 
 def sample_sessions(actions: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:

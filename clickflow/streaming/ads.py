@@ -16,13 +16,14 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions.columns import floor_timestamp
+from clickflow.operators.sequences import numbered_sessions
 from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
 from clickflow.session import scratch_dir, ship_package
@@ -321,10 +322,8 @@ def read_user_sessions(spark: SparkSession, store: KeyedStore, gap_seconds: int
 
     Only one row per user and piece is put in order, however many clicks there are.
     """
-    order = Window.partitionBy("user_id").orderBy("piece")
-    pause = F.unix_micros("first_click") - F.unix_micros(F.lag("last_click").over(order))
-    pieces = store.read(spark).withColumn("starts", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
-    sessions = pieces.withColumn("session", F.sum("starts").over(order)).groupBy("user_id", "session").agg(
+    pieces = numbered_sessions(store.read(spark), "user_id", "first_click", "last_click", gap_seconds)
+    sessions = pieces.groupBy("user_id", "session").agg(
         F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"), F.sum("clicks").alias("clicks"),
         F.size(F.array_distinct(F.flatten(F.collect_list("ads")))).cast("bigint").alias("distinct_ads"))
     return sessions.drop("session")

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickflow.operators.sequences import gap_sessions, running_ordinal, with_next
+from clickflow.functions.columns import floor_timestamp
+from clickflow.operators.sequences import numbered_sessions, running_ordinal, with_next
 from clickflow.operators.sketches import heavy_hitters
 
 BASE = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -68,10 +69,12 @@ def _sessions_brute(rows, gap):
 def test_gap_sessions_equal_brute_force(spark, rows):
     data = [(u, BASE + dt.timedelta(seconds=t)) for u, t in rows]
     df = spark.createDataFrame(data, "user_id long, ts timestamp")
-    labelled = gap_sessions(df, "user_id", "ts", 1800, split=F.date_trunc("hour", "ts"))
-    got = sorted((r.user_id, int((r.session_start - BASE).total_seconds()), int((r.session_end - BASE).total_seconds()), r.n)
-                 for r in labelled.groupBy("user_id", "session_start")
-                 .agg(F.max("ts").alias("session_end"), F.count("*").alias("n")).collect())
+    pieces = df.groupBy("user_id", floor_timestamp("ts", 1800).alias("piece")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"))
+    sessions = numbered_sessions(pieces, "user_id", "first", "last", 1800).groupBy("user_id", "session").agg(
+        F.min("first").alias("start"), F.max("last").alias("end"), F.sum("n").alias("n"))
+    got = sorted((r.user_id, int((r.start - BASE).total_seconds()), int((r.end - BASE).total_seconds()), r.n)
+                 for r in sessions.collect())
     assert got == _sessions_brute(rows, 1800)
 
 
