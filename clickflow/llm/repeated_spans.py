@@ -5,7 +5,9 @@ with the smallest hash, their anchor. Anchors are counted over the corpus first.
 occurs again are compared by digest: if all of an anchor are equal, all of it repeats. Only the
 others are sent on, to the task of their anchor, where the suffixes that start in them are
 sorted by their first ``length`` bytes; equal neighbours are repeats. The order of a large group is
-made in runs on disk that a priority queue merges.
+made in runs on disk that a priority queue merges. Anchors with more different stretches than a task
+should sort, such as a passage quoted in ever different surroundings, are divided first: their stretches are
+cut into parts, and parts are compared where the bytes that all their strings share are equal.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ LENGTH = 400
 ANCHOR_BYTES = 200
 #: Suffixes that a task sorts in memory; each holds ``length`` bytes.
 SUFFIXES_AT_ONCE = 50_000
+#: Different stretches of one anchor that a task sorts; the stretches of others are cut into parts.
+STRETCHES_AT_ONCE = 500
+#: Strings that start in one part. Parts of a single string need no sorting, so that no group is left too large.
+PART_STRINGS = (16, 1)
 #: The filter of repeated anchors has 2^22 cells of 64 bits; a fuller one only lets more through.
 FILTER_BITS = 22
 
@@ -104,9 +110,63 @@ def _stretches(known, length: int, contents: bool):
                          pa.array(end - begin + length - 1), pa.array(anchors), pa.array(digests, pa.binary())], ["key1", "key2", "start", "size", "anchor", "digest"])
                 row += piece.rows
             if contents:
-                columns = [(pa.int64(), [k for k, _ in distinct]), (pa.binary(), [d for _, d in distinct]),
-                           (pa.binary(), [t for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
-                yield pa.RecordBatch.from_arrays([pa.array(v, kind) for kind, v in columns], ["anchor", "digest", "content", "n"])
+                yield _contents_batch(distinct)
+
+    return run
+
+
+_CONTENTS = "anchor long, digest binary, content binary, n long"
+
+
+def _contents_batch(distinct: dict) -> pa.RecordBatch:
+    columns = [(pa.int64(), [k for k, _ in distinct]), (pa.binary(), [d for _, d in distinct]),
+               (pa.binary(), [t for t, _ in distinct.values()]), (pa.int64(), [n for _, n in distinct.values()])]
+    return pa.RecordBatch.from_arrays([pa.array(v, kind) for kind, v in columns], ["anchor", "digest", "content", "n"])
+
+
+def _cuts(content: bytes, length: int, strings: int) -> Iterator[tuple[int, int, int]]:
+    """Parts of a stretch as ``(start, end, anchor)``: equal strings lie in parts with equal anchors.
+
+    Strings are told apart by how far behind their start the anchor of the stretch lies, at most ``strings``
+    neighbours to a part. The new anchor is a hash of the bytes that all strings of a full part share.
+    """
+    span = min(ANCHOR_BYTES, length)
+    strings = min(strings, length - span + 1)
+    at = np.arange(len(content) - span + 1)
+    hashes = span_hashes(byte_values(np.frombuffer(content, np.uint8)), at, at + span) | np.uint64(1)
+    places = np.flatnonzero(hashes == hashes.min())
+    starts = at[:len(content) - length + 1]
+    place = places[np.searchsorted(places, starts)]
+    nearest = place - (place - starts) // strings * strings
+    edge = np.flatnonzero(np.concatenate(([True], nearest[1:] != nearest[:-1], [True])))
+    for a, b, last in zip(edge[:-1].tolist(), edge[1:].tolist(), nearest[edge[:-1]].tolist(), strict=True):
+        shared = content[last:last - strings + 1 + length]
+        yield a, b + length - 1, int.from_bytes(hashlib.blake2b(shared, digest_size=8).digest(), "little", signed=True)
+
+
+def _parts(known, length: int, strings: int):
+    """The parts of stretches with a digest of each, or the bytes of those whose anchor is in the filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, distinct = [], {}
+            for _, parent, packed, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                content = zlib.decompress(packed)
+                cuts = list(_cuts(content, length, strings))
+                if known is not None:
+                    listed = _listed(known.value, np.array([key for *_, key in cuts], np.int64).view(np.uint64))
+                    cuts = [cut for cut, here in zip(cuts, listed, strict=True) if here]
+                for start, end, key in cuts:
+                    part = content[start:end]
+                    digest = hashlib.blake2b(part, digest_size=16).digest()
+                    if known is None:
+                        parts.append((parent, start, end - start, key, digest, n))
+                    else:
+                        distinct.setdefault((key, digest), [part, 0])[1] += n
+            if known is None:
+                kinds = {"parent": pa.binary(), "at": pa.int64(), "size": pa.int64(), "anchor": pa.int64(), "digest": pa.binary(), "n": pa.int64()}
+                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in parts], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+            else:
+                yield _contents_batch({key: (zlib.compress(part, 1), n) for key, (part, n) in distinct.items()})
 
     return run
 
@@ -191,19 +251,42 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     anchors = texts.select("text").mapInArrow(_anchor_counts(length), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     schema = "key1 long, key2 long, start long, size long, anchor long, digest binary"
     owners = texts.mapInArrow(_stretches(_filter(anchors), length, False), schema).checkpoint()
-    equal = owners.groupBy("anchor", "digest").agg(F.first("size").alias("size"), F.count("*").alias("n"))
-    anchors = equal.groupBy("anchor").agg(F.count("*").alias("kinds"), F.first("digest").alias("digest"), F.first("size").alias("size"), F.sum("n").alias("n"))
-    copies = F.expr("kinds = 1 AND n > 1")
-    whole = anchors.where(copies).select("digest", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans"))
-    # Equal stretches are counted by the tasks that find them and sorted once, whatever their number.
-    found = texts.mapInArrow(_stretches(_filter(anchors.where(~copies)), length, True), "anchor long, digest binary, content binary, n long")
-    groups = found.repartition("anchor").sortWithinPartitions("anchor", "digest")
-    repeats = groups.mapInArrow(_repeats(length), "digest binary, spans array<struct<start:long,end:long>>").unionByName(whole)
+    repeats = _repeated(owners.withColumn("n", F.lit(1)), lambda known: texts.mapInArrow(_stretches(known, length, True), _CONTENTS), length, PART_STRINGS)
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
     return owners.select("key1", "key2", "start", "digest").distinct().join(repeats, "digest").select("key1", "key2", moved.alias("spans")).groupBy("key1", "key2").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
+def _repeated(stretches: DataFrame, contents, length: int, sizes: tuple[int, ...], parts: bool = False) -> DataFrame:
+    """``(digest, spans)`` of stretches with strings that occur again; a digest may have several rows.
+
+    ``stretches`` are ``(anchor, digest, size, n)``, and ``contents`` gives the bytes of those whose anchor a filter
+    holds. ``sizes`` are the strings a part may have when an anchor must be divided, again and again down to one.
+    """
+    span = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end"))).alias("spans")
+    equal = stretches.groupBy("anchor", "digest").agg(F.first("size").alias("size"), F.sum("n").alias("n"))
+    if not sizes:
+        return equal.where("n > 1").select("digest", span(F.lit(0).cast("long"), F.col("size")))
+    anchors = equal.groupBy("anchor").agg(F.count("*").alias("kinds"), F.first("digest").alias("digest"), F.first("size").alias("size"), F.sum("n").alias("n"))
+    whole = anchors.where("kinds = 1 AND n > 1").select("digest", span(F.lit(0).cast("long"), F.col("size")))
+    # A single stretch can hold a string twice, a part of one can't.
+    differing = anchors.where("kinds > 1" if parts else "kinds > 1 OR n = 1")
+    # Equal stretches are counted by the tasks that find them and sorted once, whatever their number.
+    groups = contents(_filter(differing.where(F.col("kinds") <= STRETCHES_AT_ONCE))).repartition("anchor").sortWithinPartitions("anchor", "digest")
+    repeats = groups.mapInArrow(_repeats(length), "digest binary, spans array<struct<start:long,end:long>>").unionByName(whole)
+    large = differing.where(F.col("kinds") > STRETCHES_AT_ONCE)
+    if large.isEmpty():
+        return repeats
+    held = contents(_filter(large)).checkpoint()
+    cut = held.mapInArrow(_parts(None, length, sizes[0]), "parent binary, at long, size long, anchor long, digest binary, n long").checkpoint()
+    found = _repeated(cut, lambda known: held.mapInArrow(_parts(known, length, sizes[0]), _CONTENTS), length, sizes[1:], True)
+    found = cut.select("parent", "at", "digest").distinct().join(found.select("digest", F.inline("spans")), "digest")
+    # Strings that start less than their length apart overlap, so together they are one span.
+    start, end = F.col("start") + F.col("at"), F.col("end") + F.col("at")
+    found = found.groupBy(F.col("parent").alias("digest"), F.floor(start / length)).agg(F.min(start).alias("start"), F.max(end).alias("end"))
+    return repeats.unionByName(found.select("digest", span(F.col("start"), F.col("end"))))
+
+
 def _filter(anchors: DataFrame):
     """Broadcast bits that are set for all the anchors, and for few others."""
     cell = F.shiftrightunsigned("anchor", 7).bitwiseAND((1 << FILTER_BITS) - 1).alias("cell")
