@@ -85,7 +85,7 @@ def _anchor_counts(length: int):
 def _stretches(known, length: int, contents: bool):
     """Runs of strings that share an anchor of the filter, with their bytes or only a digest of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = known.value
+        cells = _cells(known)
         for batch in batches:
             row, distinct = 0, {}
             for piece in pieces(batch.column(0)):
@@ -147,22 +147,23 @@ def _cuts(content: bytes, length: int, strings: int) -> Iterator[tuple[int, int,
 def _parts(known, length: int, strings: int):
     """The parts of stretches with a digest of each, or the bytes of those whose anchor is in the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = None if known is None else _cells(known)
         for batch in batches:
             parts, distinct = [], {}
             for _, parent, packed, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 content = zlib.decompress(packed)
                 cuts = list(_cuts(content, length, strings))
-                if known is not None:
-                    listed = _listed(known.value, np.array([key for *_, key in cuts], np.int64).view(np.uint64))
+                if cells is not None:
+                    listed = _listed(cells, np.array([key for *_, key in cuts], np.int64).view(np.uint64))
                     cuts = [cut for cut, here in zip(cuts, listed, strict=True) if here]
                 for start, end, key in cuts:
                     part = content[start:end]
                     digest = hashlib.blake2b(part, digest_size=16).digest()
-                    if known is None:
+                    if cells is None:
                         parts.append((parent, start, end - start, key, digest, n))
                     else:
                         distinct.setdefault((key, digest), [part, 0])[1] += n
-            if known is None:
+            if cells is None:
                 kinds = {"parent": pa.binary(), "at": pa.int64(), "size": pa.int64(), "anchor": pa.int64(), "digest": pa.binary(), "n": pa.int64()}
                 yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in parts], kind) for i, kind in enumerate(kinds.values())], list(kinds))
             else:
@@ -291,9 +292,16 @@ def _filter(anchors: DataFrame):
     """Broadcast bits that are set for all the anchors, and for few others."""
     cell = F.shiftrightunsigned("anchor", 7).bitwiseAND((1 << FILTER_BITS) - 1).alias("cell")
     bits = anchors.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, CAST(shiftrightunsigned(anchor, 1) & 63 AS INT)))").alias("bits")).toArrow()
+    # Every executor keeps a copy on disk for its Python workers, so only cells in use are sent.
+    return anchors.sparkSession.sparkContext.broadcast((bits["cell"].to_numpy().astype(np.int32), bits["bits"].to_numpy().view(np.uint64)))
+
+
+def _cells(known) -> np.ndarray:
+    """All cells of a broadcast filter."""
     cells = np.zeros(1 << FILTER_BITS, np.uint64)
-    cells[bits["cell"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return anchors.sparkSession.sparkContext.broadcast(cells)
+    used, bits = known.value
+    cells[used] = bits
+    return cells
 
 
 def _listed(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -304,8 +312,9 @@ def _listed(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _member(known):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cells = _cells(known)
         for keys in batches:
-            yield pa.array(_listed(known.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+            yield pa.array(_listed(cells, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return F.arrow_udf(run, "boolean")
 
