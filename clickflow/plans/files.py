@@ -14,6 +14,10 @@ from clickflow.sinks.files import read_sequence_file, write_sequence_file
 from clickflow.sources.tables import read_table
 
 
+#: Containers written at once where readers don't need a single one.
+CONTAINERS = 32
+
+
 def base_name(path: str = "path") -> F.Column:
     return F.substring_index(F.col(path), "/", -1)
 
@@ -61,8 +65,9 @@ def pack_small_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_packed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the landing files into several containers, written side by side, and list what they hold."""
     target = scratch_dir(spark, "packed_files")
-    pack_small_files(_files(spark, data_dir), target)
+    pack_small_files(_files(spark, data_dir), target, CONTAINERS)
     return container_listing(read_sequence_file(spark, target))
 
 
