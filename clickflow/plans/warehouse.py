@@ -7,9 +7,11 @@ brought before, so neither the order nor the repetition of loads matters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,16 +83,36 @@ class Warehouse:
 def shop_activity_cube(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     """Clicks, orders, payments and users at every level of area, gender, age group and category.
 
-    Columns that a row sums over are null. Actions are first counted per area, category and user, so the levels
-    are made from these few rows, and a very active user is one of them.
+    Columns that a row sums over are null. A user counts once at every level. To see this without a copy of all rows for each
+    level, one row of each user is marked for every set of values; the levels then add up marks of a small table.
     """
     decade = F.when(F.col("age").between(1, 119), (F.floor(F.col("age") / 10) * 10).cast("string")).otherwise("unknown")
-    people = users.select("user_id", normalised_gender().alias("gender"), decade.alias("age_group"))
+    people = users.groupBy("user_id", normalised_gender().alias("gender"), decade.alias("age_group")).agg(F.count("*").alias("copies"))
     events = category_events(clean_detail(actions, cities), keep=("area", "user_id"))
     counts = events.groupBy("area", "category_id", "user_id").agg(*_kind_totals())
-    rows = counts.join(people, "user_id", "left").fillna("unknown", ["gender", "age_group"])
-    totals = [F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
-    return rows.cube("area", "gender", "age_group", "category_id").agg(*totals, F.count_distinct("user_id").alias("users")).where("users > 0")
+    rows = _mark_users(counts, "area", "category_id").join(_mark_users(people, "gender", "age_group"), "user_id", "left")
+    rows = rows.fillna("unknown", ["gender", "age_group"]).fillna(1, ["copies"]).fillna(True)
+    levels, kinds = ("area", "gender", "age_group", "category_id"), ("click_count", "order_count", "pay_count")
+    users = []
+    for level in range(16):  # as grouping_id() numbers them: its bits tell the columns that are summed over
+        over = [c for i, c in enumerate(levels) if level >> (3 - i) & 1]
+        marks = [F.col(_mark(c)) for c in ([c for c in pair if c in over] for pair in (("area", "category_id"), ("gender", "age_group"))) if c]
+        users.append(F.count_if(reduce(Column.__and__, marks, F.col("user_id").isNotNull())).alias(f"users_{level}"))
+    finest = rows.groupBy(*levels).agg(*[F.sum(F.col(c) * F.col("copies")).alias(c) for c in kinds], *users)
+    cube = finest.cube(*levels).agg(F.grouping_id().cast("int").alias("level"), *[F.sum(c).alias(c) for c in kinds],
+                                    F.array(*[F.sum(f"users_{level}") for level in range(16)]).alias("users"))
+    return cube.select(*levels, *kinds, F.get("users", "level").alias("users")).where("users > 0")
+
+
+def _mark(over: Sequence[str]) -> str:
+    return "_".join(["first_over", *over])
+
+
+def _mark_users(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Mark one row of each user, of each user and ``a``, and of each user and ``b``; user, ``a`` and ``b`` together are unique."""
+    for kept, over in (((), (a, b)), ((a,), (b,)), ((b,), (a,))):
+        rows = rows.withColumn(_mark(over), F.row_number().over(Window.partitionBy("user_id", *kept).orderBy(*over)) == 1)
+    return rows
 
 
 def clickstream_warehouse_build_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

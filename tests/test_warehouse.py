@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import tempfile
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.plans.warehouse import Warehouse, clean_detail, daily_summary
-from clickflow.sources.tables import CITY_INFO, USER_VISIT_ACTION
+from clickflow.plans.warehouse import Warehouse, clean_detail, daily_summary, shop_activity_cube
+from clickflow.sources.tables import CITY_INFO, USER_INFO, USER_VISIT_ACTION
 
 
 def _action(load, day, user, category, time="10:00:00"):
@@ -62,3 +63,23 @@ def test_a_day_is_read_from_its_own_folders(spark, cities):
     assert files
     plan = warehouse.detail.read(spark).where(F.col("day") == "2026-03-02")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "write" in plan.split("PartitionFilters")[1]
+
+
+def test_the_cube_counts_each_user_once_at_every_level_without_copying_rows(spark, cities, capsys):
+    rng = random.Random(5)
+    rows = [_action("2026-03-01", "2026-03-01", rng.randrange(9), rng.randrange(4), f"10:{i:02}:00") for i in range(60)]
+    people = [(u, f"u{u}", f"n{u}", age, "x", g) for u, age, g in [(0, 25, "m"), (1, 31, "f"), (2, 38, "f"), (3, None, "m"), (4, 25, "male"), (4, 25, "f"), (4, 25, "m")]]
+    users = spark.createDataFrame(people, USER_INFO)
+    cube = shop_activity_cube(spark.createDataFrame(rows, USER_VISIT_ACTION), users, cities)
+    area, gender = {1: "north", 2: "south"}, {"m": "male", "male": "male", "f": "female"}
+    want = {}
+    for row in rows:
+        found = [(gender[p[5]], str(p[3] // 10 * 10) if p[3] else "unknown") for p in people if p[0] == row[1]] or [("unknown", "unknown")]
+        for sex, age in found:
+            for kept in product((True, False), repeat=4):
+                key = tuple(v if k else None for v, k in zip((area.get(row[12], "unknown"), sex, age, str(row[6])), kept))
+                clicks, who = want.setdefault(key, [0, set()])
+                want[key] = [clicks + 1, who | {row[1]}]
+    assert {tuple(r[:4]): (r.click_count, r.users) for r in cube.collect()} == {k: (n, len(who)) for k, (n, who) in want.items()}
+    cube.explain()
+    assert "count(distinct" not in capsys.readouterr().out
