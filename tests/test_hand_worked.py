@@ -259,3 +259,12 @@ def test_area_names_lose_all_outer_white_space(spark):
 
     rows = spark.createDataFrame([(" North\t",), (" east\n",)], "area string").select(normalised_area().alias("a")).collect()
     assert [r.a for r in rows] == ["north", "east"]
+
+
+def test_repeated_rows_are_told_apart_by_nulls_and_column(spark, capsys):
+    row = ("2026-03-01", 1, "s", 1, "2026-03-01 10:00:00", None, 5, None, "a", None, None, None, 1)  # made up
+    rows = [row, row, row, (*row[:8], None, "a", *row[10:]), (*row[:7], 5, "a", *row[9:]), (*row[:6], None, 5, *row[8:])]
+    report = act.action_quality_report(spark.createDataFrame(rows, USER_VISIT_ACTION))
+    assert {r.check_name: r.bad_rows for r in report.collect()}["repeated_row"] == 2
+    report.explain()
+    assert "keys=[date" not in capsys.readouterr().out  # wide rows aren't kept in memory
