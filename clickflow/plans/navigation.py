@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.operators.sequences import running_ordinal
+from clickflow.functions.columns import row_digest
 from clickflow.plans import reference_sql as _r
 from clickflow.plans.clickstream import DEFAULT_FLOW, sequenced_actions, session_hops
 from clickflow.session import ensure_checkpoint_dir
@@ -131,28 +131,47 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     return rank.select("page_id", "rank_score")
 
 
-def frequent_page_paths(actions: DataFrame, min_percent: float = 1.0) -> DataFrame:
+def frequent_page_paths(actions: DataFrame, min_percent: float = 1.0, reach: int = 16) -> DataFrame:
     """Page sequences that at least ``min_percent`` of all sessions, and two of them, follow without a detour.
 
-    Paths grow by one page in each round. A longer path can only be frequent where the one without its last page and the one
-    without its first page are, so a round joins places of frequent paths with their next place and looks at nothing else. The
-    join key is a single place in a session, so long sessions are spread.
+    The pages of a session are kept in one list per hour, with the ``reach`` pages that come after it, so a very long session is
+    spread. Paths grow by one page in each round, and the lists reach further once paths do. A longer path can
+    only be frequent where the one without its last page and the one without its first page are, so only these are counted.
     """
     ensure_checkpoint_dir(actions.sparkSession)
-    kept = sequenced_actions(actions.distinct()).select("session_id", "action_time", "page_id", F.monotonically_increasing_id().alias("_tie")).checkpoint()
-    places = running_ordinal(kept, ["session_id"], ["action_time", "page_id", "_tie"], split=F.substring("action_time", 1, 13), name="at")
-    runs = places.select("session_id", "at", F.col("page_id").cast("string").alias("path")).checkpoint()
-    sessions, pages, found = runs.select("session_id").distinct().count(), 1, []
+    kept = sequenced_actions(actions).select("session_id", "action_time", "page_id", *row_digest(actions.columns)).distinct()
+    hours = kept.groupBy("session_id", F.substring("action_time", 1, 13).alias("hour")).agg(
+        F.sort_array(F.collect_list(F.struct("action_time", "page_id"))).getField("page_id").alias("pages")).checkpoint()
+    lists = _with_following(hours, reach).checkpoint()
+    sessions, pages, found = hours.select("session_id").distinct().count(), 1, []
     while True:
-        after = runs.select("session_id", (F.col("at") - 1).alias("at"), F.col("path").alias("rest"))
-        longer = runs.join(after, ["session_id", "at"]).select("session_id", "at", F.concat(F.substring_index("path", ",", 1), F.lit(","), "rest").alias("path"))
-        counts = longer.select("session_id", "path").distinct().groupBy("path").agg(F.count("*").alias("sessions"))
         pages += 1
+        if pages > reach + 1:
+            reach *= 2
+            lists = _with_following(hours, reach).checkpoint()
+        starts = F.sequence(F.lit(1), F.least(F.size("pages"), F.size("pages") + F.size("following") - pages + 1))
+        paths = F.transform(starts, lambda i: F.array_join(F.slice(F.concat("pages", "following"), i, pages), ","))
+        rows = lists.where(F.size("pages") + F.size("following") >= pages).select("session_id", F.explode(F.array_distinct(paths)).alias("path"))
+        if found:
+            for part in (pages - 1, 1 - pages):
+                # There are at most 100 / min_percent times as many frequent paths as places in a session on average.
+                rows = rows.join(F.broadcast(frequent.select(F.col("path").alias("part"))), F.substring_index("path", ",", part) == F.col("part"), "left_semi")
+        # Sessions within an hour have no id here: each of their rows is a session of its own.
+        counts = rows.groupBy("path", "session_id").agg(F.count("*").alias("n")).groupBy("path").agg(
+            F.sum(F.when(F.col("session_id").isNull(), F.col("n")).otherwise(1)).alias("sessions"))
         frequent = counts.where((F.col("sessions") >= 2) & (F.col("sessions") * 100 >= F.lit(min_percent * sessions))).checkpoint()
         found.append(frequent.select("path", F.lit(pages).alias("pages"), "sessions", (F.col("sessions") / F.lit(float(sessions))).alias("share")))
         if frequent.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        runs = longer.join(frequent.select("path"), "path", "left_semi").checkpoint()
+
+
+def _with_following(hours: DataFrame, reach: int) -> DataFrame:
+    """Add the ``reach`` pages ``following`` each hour of a session; ``session_id`` stays only where a session has several hours."""
+    session = Window.partitionBy("session_id")
+    heads = hours.select("session_id", "hour", F.slice("pages", 1, reach).alias("head"))
+    later = F.flatten(F.collect_list("head").over(session.orderBy("hour").rowsBetween(1, reach)))
+    heads = heads.select("session_id", "hour", F.slice(later, 1, reach).alias("following"), F.count("*").over(session).alias("hours"))
+    return hours.join(heads, ["session_id", "hour"]).select(F.when(F.col("hours") > 1, F.col("session_id")).alias("session_id"), "pages", "following")
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans import actions as act
-from clickflow.plans import ads, clickstream, files, text, traffic
+from clickflow.plans import ads, clickstream, files, navigation, text, traffic
 from clickflow.sources.tables import AD_CLICK_FEED, USER_VISIT_ACTION
 from clickflow.streaming import ads as sads
 from clickflow.streaming.stores import compact, set_store
@@ -268,3 +268,18 @@ def test_repeated_rows_are_told_apart_by_nulls_and_column(spark, capsys):
     assert {r.check_name: r.bad_rows for r in report.collect()}["repeated_row"] == 2
     report.explain()
     assert "keys=[date" not in capsys.readouterr().out  # wide rows aren't kept in memory
+
+
+def test_frequent_paths_cross_hours_and_reach_beyond_the_lists(spark):
+    pages = [1, 2, 3, 1, 2, 3, 4, 5, 6, 7]
+    visits = [("a", pages, 30), ("b", [9, *pages], 7), ("c", pages[2:9], 1), ("d", [8], 1)]  # made-up sessions: minutes between pages
+    rows = [("2026-03-01", 1, s, p, f"2026-03-01 {i * gap // 60:02}:{i * gap % 60:02}:00", *[None] * 7, 1) for s, path, gap in visits for i, p in enumerate(path)]
+    followers = {}
+    for s, path, _ in visits:
+        for i in range(len(path)):
+            for j in range(i + 2, len(path) + 1):
+                followers.setdefault(",".join(map(str, path[i:j])), set()).add(s)
+    actions = spark.createDataFrame(rows + rows[:4], USER_VISIT_ACTION)
+    for reach in (1, 3, 16):
+        got = navigation.frequent_page_paths(actions, reach=reach).collect()
+        assert {r.path: (r.pages, r.sessions, r.share) for r in got} == {p: (p.count(",") + 1, len(s), len(s) / 4) for p, s in followers.items() if len(s) > 1}
