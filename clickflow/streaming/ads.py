@@ -28,7 +28,7 @@ from clickflow.plans import ads as batch
 from clickflow.plans.ads import POSITION, PARSED_COLUMNS
 from clickflow.session import scratch_dir, ship_package
 from clickflow.sources.tables import read_stream_table
-from clickflow.streaming.stores import COMPACT_EVERY, FIRST, INCREMENT, UPSERT, KeyedStore, counts_store, path_exists, set_store
+from clickflow.streaming.stores import COMPACT_EVERY, FIRST, INCREMENT, UPSERT, KeyedStore, counts_store, make_folder, path_exists, set_store
 
 TOTAL_KEYS = [("day", T.DateType()), ("area", T.StringType()), ("city", T.StringType()),
               ("ad_id", T.StringType())]
@@ -72,6 +72,13 @@ def _start(df: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], N
     return writer.start()
 
 
+def start_click_files(clicks: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream of clicks to Parquet files at ``path``, which other jobs can read as a stream; each click is seen once."""
+    make_folder(clicks.sparkSession, path)
+    return (clicks.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 # --- running totals --------------------------------------------------------------------------
 
 def totals_store(root: str, by_day: bool = False) -> KeyedStore:

@@ -39,18 +39,26 @@ def ad_stores(root: str) -> dict[str, KeyedStore]:
 
 
 def start_ad_jobs(feed: Callable[[], DataFrame], root: str, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start the ad jobs on streams from ``feed()``, each with ``<root>/checkpoints/<job>``.
+    """Start the ad jobs on the stream ``feed()``, each with ``<root>/checkpoints/<job>``.
 
+    The first job, ``clicks``, parses the feed and drops repeated deliveries; the others read the clicks that it has written below
+    ``root``, so positions seen before are remembered once and not by every job.
     ``trigger`` is passed to every query: :data:`EVERY_FIVE_SECONDS` for a long-running
     deployment, ``{"availableNow": True}`` (the default) to process what has arrived and stop.
     """
     s = ad_stores(root)
     cp = f"{root}/checkpoints"
+    trigger = trigger or {"availableNow": True}
+    parsed = ads.click_stream(feed())
+    written = ads.start_click_files(parsed, f"{root}/clicks", f"{cp}/clicks", trigger)
+    if "processingTime" not in trigger:  # the other jobs take what is there when they start
+        _wait_all({"clicks": written})
 
     def clicks() -> DataFrame:
-        return ads.click_stream(feed())
+        return parsed.sparkSession.readStream.schema(parsed.schema).parquet(f"{root}/clicks")
 
     return {
+        "clicks": written,
         "ad_click_totals": ads.start_click_totals(clicks(), s["totals"], f"{cp}/totals", trigger=trigger),
         "ad_click_increments": ads.start_click_increments(clicks(), s["increments"], f"{cp}/increments",
                                                           trigger=trigger),
@@ -91,7 +99,8 @@ def realtime_ad_entry_job(spark: SparkSession, data_dir: str) -> DataFrame:
                  "ad_click_trend": "trend", "ad_blacklist_counters": "blacklist",
                  "ad_blacklist_stateful": "stateful_blacklist"}
     summary = None
-    for job, query in queries.items():
+    for job in job_store:
+        query = queries[job]
         batches = (query.lastProgress or {}).get("batchId", -1) + 1
         rows = (stores[job_store[job]].read(spark).agg(F.count("*").alias("stored_keys"))
                 .select(F.lit(job).alias("job"), F.lit(batches).cast("bigint").alias("batches"),

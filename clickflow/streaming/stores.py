@@ -160,6 +160,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` on its (Hadoop) file system unless it exists."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def compact(spark: SparkSession, store: KeyedStore, upto_batch: int) -> str:
     """Fold batches up to ``upto_batch`` into snapshot ``upto=<upto_batch>``; returns its path.
 

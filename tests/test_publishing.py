@@ -148,3 +148,12 @@ def test_file_sources(spark):
     assert sorted(r.value for r in scan_text(spark, f"{root}/one.txt").collect()) == ["x", "y"]
     found = {os.path.basename(r.path): bytes(r.content) for r in scan_whole_files(spark, root).collect()}
     assert found == {"one.txt": b"x\ny\n", "empty.txt": b"", "two.txt": b"z"}
+
+
+def test_only_one_stream_job_remembers_positions(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="realtime-")
+    queries = runner.start_ad_jobs(lambda: read_stream_table(spark, small_dir, "ad_click_feed"), root)
+    for query in queries.values():
+        query.awaitTermination()
+    deduplicating = {job for job, q in queries.items() for p in q.recentProgress for o in p["stateOperators"] if o["operatorName"] == "dedupe"}
+    assert deduplicating == {"clicks"}
